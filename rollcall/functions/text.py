@@ -44,4 +44,4 @@ def record_id_of(url: Column, host: str = "records.example.org") -> Column:
 def iso_date(text: Column) -> Column:
     """Trimmed ``yyyy-MM-dd`` text as a date; anything else (or an impossible date) gives null."""
     t = utrim(text)
-    return F.when(t.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
