@@ -8,7 +8,7 @@ stays short and a lost executor only repeats the last round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
@@ -38,3 +38,81 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         if not changed:
             break
     return labels
+
+
+def strong_edges(agreement: DataFrame, min_shared: int = 20, min_rate: float = 0.9) -> DataFrame:
+    """(a, b), a < b, for pairs that shared at least ``min_shared`` resolutions and agreed on ``min_rate`` of them."""
+    return (agreement.where((F.col("shared") >= min_shared) & (F.col("agreement_rate") >= min_rate)
+                            & (F.col("country1") < F.col("country2")))
+            .select(F.col("country1").alias("a"), F.col("country2").alias("b")))
+
+
+def alliance_components(edges: DataFrame) -> DataFrame:
+    """(country, component, size): component is the smallest name in the country's connected group."""
+    comp = connected_components(edges, "a", "b")
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).cast("long").alias("size"))
+    return comp.join(sizes, "component").select(F.col("node").alias("country"), "component", "size")
+
+
+def triangles(edges: DataFrame) -> DataFrame:
+    """Every (country_a, country_b, country_c), a < b < c, with all three edges present."""
+    ab = edges.select(F.col("a").alias("country_a"), F.col("b").alias("country_b"))
+    bc = edges.select(F.col("a").alias("country_b"), F.col("b").alias("country_c"))
+    ac = edges.select(F.col("a").alias("country_a"), F.col("b").alias("country_c"))
+    return ab.join(bc, "country_b").join(ac, ["country_a", "country_c"]).select("country_a", "country_b", "country_c")
+
+
+def pagerank(matrix: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 200) -> DataFrame:
+    """(country, score): PageRank of the weighted directed alliance graph, scores summing to 1.
+
+    Power iteration on the edge list: each round joins the scores with the
+    normalised edges and sums per target; it stops when no score moves by more
+    than ``tol``.
+    """
+    out_w = matrix.groupBy("country1").agg(F.sum("alliance").alias("w"))
+    edges = checkpointed(matrix.join(out_w, "country1")
+                         .select(F.col("country1").alias("src"), F.col("country2").alias("dst"),
+                                 (F.col("alliance") / F.col("w")).alias("p")))
+    nodes = checkpointed(matrix.select(F.col("country1").alias("country")).union(
+        matrix.select(F.col("country2").alias("country"))).distinct())
+    n = nodes.count()
+    scores = checkpointed(nodes.withColumn("score", F.lit(1.0 / n)))
+    for _ in range(max_rounds):
+        flow = edges.join(scores.withColumnRenamed("country", "src"), "src").groupBy(F.col("dst").alias("country")).agg(
+            F.sum(F.col("score") * F.col("p")).alias("inflow"))
+        new = checkpointed(nodes.join(flow, "country", "left").select(
+            "country", (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score")))
+        moved = new.join(scores.withColumnRenamed("score", "old"), "country").agg(
+            F.max(F.abs(F.col("score") - F.col("old")))).first()[0]
+        scores = new
+        if moved is None or moved <= tol:
+            break
+    return scores
+
+
+def label_propagation(edges: DataFrame, weight: str = "w", max_rounds: int = 30) -> DataFrame:
+    """(country, bloc, size): weighted label propagation over strong alliance edges.
+
+    Each round every node adopts the label with the largest total edge weight
+    among its neighbours and itself (a node backs its own label with the weight
+    of its strongest edge, which stops two nodes from swapping labels forever);
+    ties go to the smallest label.  It stops when no label changes or after
+    ``max_rounds`` rounds.
+    """
+    both = checkpointed(edges.select(F.col("a").alias("node"), F.col("b").alias("nbr"), F.col(weight).alias("w"))
+                        .unionByName(edges.select(F.col("b").alias("node"), F.col("a").alias("nbr"), F.col(weight).alias("w"))))
+    labels = checkpointed(both.select("node").distinct().withColumn("label", F.col("node")))
+    own = checkpointed(both.groupBy("node").agg(F.max("w").alias("w")))
+    by_node = Window.partitionBy("node").orderBy(F.desc("score"), F.asc("label"))
+    for _ in range(max_rounds):
+        offered = both.join(labels.withColumnRenamed("node", "nbr"), "nbr").select("node", "label", "w")
+        kept = own.join(labels, "node").select("node", "label", "w")
+        votes = offered.unionByName(kept).groupBy("node", "label").agg(F.sum("w").alias("score"))
+        new = checkpointed(votes.withColumn("_r", F.row_number().over(by_node)).where("_r = 1").select("node", "label"))
+        changed = (new.join(labels.withColumnRenamed("label", "_old"), "node")
+                   .where(F.col("label") != F.col("_old")).limit(1).count())
+        labels = new
+        if not changed:
+            break
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("long").alias("size"))
+    return labels.join(sizes, "label").select(F.col("node").alias("country"), F.col("label").alias("bloc"), "size")
