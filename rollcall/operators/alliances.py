@@ -18,18 +18,22 @@ from pyspark.sql import functions as F
 from .pairs import block_masks, common, pair_counts
 
 
-def decisive_marks(vote: DataFrame, group: DataFrame | None = None, group_cols: Sequence[str] = ()) -> DataFrame:
+def decisive_marks(vote: DataFrame, group: DataFrame | None = None, group_cols: Sequence[str] = (),
+                   distinct: bool = True) -> DataFrame:
     """Distinct (group..., resolution_id, country, yes) of vote rows with yes or no set.
 
     ``group`` optionally maps resolution ids to group values (a year, an agenda): it
     holds ``resolution_id`` and the group columns, and an id in several groups
     counts in each.  The distinct runs as a partial aggregate before its shuffle, so
     a resolution appended many times over shrinks to one row per country early.
+    With ``distinct=False`` repeats are left in, for consumers (the bitmap masks)
+    that ignore them anyway.
     """
     marks = vote.where(F.col("yes") | F.col("no")).select("resolution_id", "country", "yes")
     if group is not None:
         marks = marks.join(group.select("resolution_id", *group_cols).distinct(), "resolution_id")
-    return marks.select(*group_cols, "resolution_id", "country", "yes").distinct()
+    marks = marks.select(*group_cols, "resolution_id", "country", "yes")
+    return marks.distinct() if distinct else marks
 
 
 def abstentions(vote: DataFrame) -> DataFrame:
@@ -62,7 +66,7 @@ def pair_agreement(marks: DataFrame, group_cols: Sequence[str] = ()) -> DataFram
 
 def alliance_matrix(vote: DataFrame) -> DataFrame:
     """(country1, country2, alliance) for every ordered pair that agreed at least once."""
-    masks = _decisive_masks(decisive_marks(vote))
+    masks = _decisive_masks(decisive_marks(vote, distinct=False))
     counts = pair_counts(masks, {"alliance": _alliance})
     return counts.where(F.col("alliance") > 0).select("country1", "country2", "alliance")
 
@@ -104,7 +108,7 @@ def resolution_years(resolution: DataFrame) -> DataFrame:
 
 
 def alliance_matrix_by_year(vote: DataFrame, resolution: DataFrame) -> DataFrame:
-    marks = decisive_marks(vote, resolution_years(resolution), ["year"])
+    marks = decisive_marks(vote, resolution_years(resolution), ["year"], distinct=False)
     counts = pair_counts(_decisive_masks(marks, ["year"]), {"alliance": _alliance}, ["year"])
     return counts.where(F.col("alliance") > 0).select("year", "country1", "country2", "alliance")
 
@@ -116,7 +120,7 @@ def alliance_matrix_by_agenda(vote: DataFrame, resolution: DataFrame) -> DataFra
                       F.coalesce(F.col("agenda_id"), F.lit(0)).alias("agenda_key"),
                       F.col("agenda_id").isNull().alias("agenda_null")).distinct())
     cols = ["agenda_key", "agenda_null"]
-    marks = decisive_marks(vote, groups, cols)
+    marks = decisive_marks(vote, groups, cols, distinct=False)
     counts = pair_counts(_decisive_masks(marks, cols), {"alliance": _alliance}, cols)
     return counts.where(F.col("alliance") > 0).select(
         F.when(~F.col("agenda_null"), F.col("agenda_key")).cast("long").alias("agenda_id"),
@@ -124,14 +128,14 @@ def alliance_matrix_by_agenda(vote: DataFrame, resolution: DataFrame) -> DataFra
 
 
 def agreement_rate_matrix(vote: DataFrame) -> DataFrame:
-    stats = pair_agreement(decisive_marks(vote))
+    stats = pair_agreement(decisive_marks(vote, distinct=False))
     return stats.where(F.col("shared") > 0).select(
         "country1", "country2", "alliance", "shared",
         (F.col("alliance") / F.col("shared")).cast("double").alias("agreement_rate"))
 
 
 def disagreement_matrix(vote: DataFrame) -> DataFrame:
-    masks = _decisive_masks(decisive_marks(vote))
+    masks = _decisive_masks(decisive_marks(vote, distinct=False))
     counts = pair_counts(masks, {"opposed": _opposed})
     return counts.where(F.col("opposed") > 0).select("country1", "country2", "opposed")
 
@@ -160,7 +164,7 @@ def rolling_alliance(vote: DataFrame, resolution: DataFrame, width: int = 3) ->
     end_years = dated.select(F.col("year").alias("end_year")).distinct()
     windows = (years.select("resolution_id", F.explode(F.sequence(F.col("year"), F.col("year") + (width - 1))).alias("end_year"))
                .join(end_years, "end_year", "left_semi"))
-    marks = decisive_marks(vote, windows, ["end_year"])
+    marks = decisive_marks(vote, windows, ["end_year"], distinct=False)
     counts = pair_counts(_decisive_masks(marks, ["end_year"]), {"alliance": _alliance}, ["end_year"])
     return counts.where(F.col("alliance") > 0).select(
         F.col("end_year").cast("int").alias("end_year"), "country1", "country2", "alliance")
@@ -171,10 +175,35 @@ def alliance_shift(vote: DataFrame, resolution: DataFrame, split: dt.date = dt.d
     periods = (resolution.where(F.col("vote_date").isNotNull() & F.col("id").isNotNull())
                .select(F.col("id").alias("resolution_id"),
                        (F.col("vote_date") >= F.lit(split)).alias("after")).distinct())
-    marks = decisive_marks(vote, periods, ["after"])
+    marks = decisive_marks(vote, periods, ["after"], distinct=False)
     stats = pair_agreement(marks, ["after"]).where(F.col("shared") > 0)
     rate = (F.col("alliance") / F.col("shared")).cast("double")
     before = stats.where(~F.col("after")).select("country1", "country2", rate.alias("rate_before"))
     after = stats.where(F.col("after")).select("country1", "country2", rate.alias("rate_after"))
     return (before.join(after, ["country1", "country2"])
             .withColumn("shift", F.col("rate_after") - F.col("rate_before")))
+
+
+def agenda_polarisation(vote: DataFrame, resolution: DataFrame, agenda: DataFrame) -> DataFrame:
+    """Per agenda item: how often pairs of countries that both decided a resolution voted opposite.
+
+    disagreement_rate = sum of opposed / sum of shared over all ordered pairs, from
+    the same by-agenda bitmap counts as ``alliance_matrix_by_agenda``.
+    """
+    groups = (resolution.where(F.col("id").isNotNull())
+              .select(F.col("id").alias("resolution_id"),
+                      F.coalesce(F.col("agenda_id"), F.lit(0)).alias("agenda_key"),
+                      F.col("agenda_id").isNull().alias("agenda_null")).distinct())
+    cols = ["agenda_key", "agenda_null"]
+    marks = decisive_marks(vote, groups, cols)
+    stats = pair_agreement(marks, cols).groupBy(*cols).agg(
+        F.sum("opposed").alias("opposed"), F.sum("shared").alias("shared"), F.count(F.lit(1)).alias("n_pairs"))
+    n_res = marks.select(*cols, "resolution_id").distinct().groupBy(*cols).agg(
+        F.count(F.lit(1)).cast("long").alias("n_resolutions"))
+    titles = agenda.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("agenda_id")).agg(F.min("title").alias("title"))
+    out = stats.join(n_res, cols).select(
+        F.when(~F.col("agenda_null"), F.col("agenda_key")).cast("long").alias("agenda_id"), "n_resolutions",
+        F.col("n_pairs").cast("long").alias("n_pairs"),
+        (F.col("opposed") / F.col("shared")).cast("double").alias("disagreement_rate"))
+    return out.join(titles, "agenda_id", "left").select("agenda_id", "title", "n_resolutions", "n_pairs",
+                                                        "disagreement_rate")

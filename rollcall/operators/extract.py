@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from ..functions import html as H
 from ..functions.text import iso_date, record_id_of
+from ..session import work_partitions
 
 HOST = "records.example.org"
 
@@ -46,13 +47,17 @@ def usable_pages(pages: DataFrame, host: str = HOST) -> DataFrame:
     return identify_records(pages, host).where(F.col("reason").isNull()).drop("reason")
 
 
-def winning_pages(pages: DataFrame, host: str = HOST) -> DataFrame:
+def winning_pages(pages: DataFrame, host: str = HOST, record_ids: DataFrame | None = None) -> DataFrame:
     """One usable page per record_id: the smallest (url, html).
 
     A partial ``min`` aggregate, so a record fetched over and over shrinks on the
-    map side before its shuffle.
+    map side before its shuffle.  ``record_ids`` (a frame with a record_id column)
+    restricts the pages before anything is shuffled or parsed.
     """
-    best = usable_pages(pages, host).groupBy("record_id").agg(F.min(F.struct("url", "html")).alias("w"))
+    usable = usable_pages(pages, host)
+    if record_ids is not None:
+        usable = usable.join(record_ids.select("record_id").distinct(), "record_id", "left_semi")
+    best = usable.groupBy("record_id").agg(F.min(F.struct("url", "html")).alias("w"))
     return best.select("record_id", F.col("w.url").alias("url"), F.col("w.html").alias("html"))
 
 
@@ -73,7 +78,12 @@ def _arrow_type(dt: T.DataType) -> pa.DataType:
 
 
 def _map_html(df: DataFrame, fields: list[T.StructField], reader) -> DataFrame:
-    """Replace the ``html`` column by the fields ``reader(html)`` returns, in one Arrow pass."""
+    """Replace the ``html`` column by the fields ``reader(html)`` returns, in one Arrow pass.
+
+    Pages are first spread evenly over a fixed number of partitions: parsing is
+    CPU-bound, and size-based partition merging would otherwise leave it in a few tasks.
+    """
+    df = df.repartition(work_partitions(df.sparkSession))
     keep = [f for f in df.schema.fields if f.name != "html"]
     schema = T.StructType(keep + fields)
     arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in schema.fields])
@@ -108,9 +118,13 @@ def typed_records(parsed: DataFrame) -> DataFrame:
         "reason", F.when(F.col("agenda").isNull(), "no_agenda").when(F.col("vote_date").isNull(), "bad_date"))
 
 
-def parse_archive(pages: DataFrame, host: str = HOST) -> DataFrame:
-    """One parsed record per record_id from its winning page, ballots included."""
-    return typed_records(read_records(winning_pages(pages, host)))
+def parse_archive(pages: DataFrame, host: str = HOST, record_ids: DataFrame | None = None) -> DataFrame:
+    """One parsed record per record_id from its winning page, ballots included.
+
+    ``record_ids`` limits the parse to those records (the parse itself is opaque to
+    Catalyst, so the filter must come first).
+    """
+    return typed_records(read_records(winning_pages(pages, host, record_ids)))
 
 
 def record_rows(parsed: DataFrame) -> DataFrame:

@@ -21,15 +21,21 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import work_partitions
+
 BLOCK_BITS = 64
 IDS_PER_BUCKET = 4096
+# The block index (one row per resolution and group) is broadcast to the mask
+# aggregation only below this many rows, about 100 MB; above it the join is a
+# sort-merge join, where adaptive execution splits a skewed resolution.
+BROADCAST_INDEX_ROWS = 4_000_000
 
 
-def _bucket_count(keys: DataFrame, group_cols: Sequence[str]) -> int:
-    """Hash buckets per group so that a bucket holds about IDS_PER_BUCKET resolutions.
+def _key_counts(keys: DataFrame, group_cols: Sequence[str]) -> tuple[int, int]:
+    """(estimated distinct keys, hash buckets per group) from one cheap aggregate.
 
-    One cheap aggregate over the distinct keys; it keeps the numbering windows small
-    at any scale without a global sort.
+    Buckets are sized so that one holds about IDS_PER_BUCKET resolutions, which
+    keeps the numbering windows small at any scale without a global sort.
     """
     aggs = [F.approx_count_distinct(F.struct(*group_cols, "resolution_id"), 0.05).alias("n")]
     if group_cols:
@@ -37,7 +43,11 @@ def _bucket_count(keys: DataFrame, group_cols: Sequence[str]) -> int:
     row = keys.agg(*aggs).first()
     n = row["n"] or 0
     groups = (row["g"] or 1) if group_cols else 1
-    return max(1, math.ceil(n / groups / IDS_PER_BUCKET))
+    return n, max(1, math.ceil(n / groups / IDS_PER_BUCKET))
+
+
+def _bucket_count(keys: DataFrame, group_cols: Sequence[str]) -> int:
+    return _key_counts(keys, group_cols)[1]
 
 
 def block_index(keys: DataFrame, group_cols: Sequence[str] = (), n_buckets: int | None = None) -> DataFrame:
@@ -68,11 +78,18 @@ def block_masks(items: DataFrame, channels: Mapping[str, Column], group_cols: Se
 
     ``items`` holds group cols, ``resolution_id``, ``country`` and whatever the channel
     conditions read; bit b of channel c is set when some item of that resolution
-    satisfies c.
+    satisfies c.  Items may repeat: ``bit_or`` ignores repeats, and its partial
+    aggregate drops them on the map side.
     """
     group_cols = list(group_cols)
+    n_ids = None
     if index is None:
-        index = block_index(items, group_cols, n_buckets)
+        keys = items.select(*group_cols, "resolution_id").distinct()
+        if n_buckets is None:
+            n_ids, n_buckets = _key_counts(keys, group_cols)
+        index = block_index(keys, group_cols, n_buckets)
+    if n_ids is not None and n_ids <= BROADCAST_INDEX_ROWS:
+        index = F.broadcast(index)
     joined = items.join(index, on=[*group_cols, "resolution_id"], how="inner")
     one = F.expr("shiftleft(1L, bit)")
     aggs = [F.bit_or(F.when(cond, one).otherwise(F.lit(0).cast("long"))).alias(name)
@@ -93,6 +110,10 @@ def pair_counts(masks: DataFrame, measures: Mapping[str, PairMeasure], group_col
     group_cols = list(group_cols)
     key = [*group_cols, "bucket", "blk"]
     channels = [c for c in masks.columns if c not in (*key, "country")]
+    # Masks are small in bytes but the join multiplies them by the countries per
+    # block; hash them by block into a fixed number of partitions so the join and
+    # the partial aggregate after it run on every core.
+    masks = masks.repartition(work_partitions(masks.sparkSession), *key)
     left = masks.select(*key, F.col("country").alias("country1"), *[F.col(c).alias(f"a_{c}") for c in channels])
     right = masks.select(*key, F.col("country").alias("country2"), *[F.col(c).alias(f"b_{c}") for c in channels])
     joined = left.join(right, on=key, how="inner").where(F.col("country1") != F.col("country2"))

@@ -165,3 +165,31 @@ def rolling_alliance(spark: SparkSession, root: str) -> DataFrame:
 def alliance_shift(spark: SparkSession, root: str, split: dt.date = dt.date(1991, 1, 1)) -> DataFrame:
     vote, resolution = tables(spark, root, "vote", "resolution")
     return al.alliance_shift(vote, resolution, split)
+
+
+AGENDA_POLARISATION_SQL = """
+WITH g AS (SELECT DISTINCT id AS resolution_id, agenda_id FROM resolution WHERE id IS NOT NULL),
+m AS (SELECT DISTINCT g.agenda_id, v.resolution_id, v.country, v.yes FROM vote v JOIN g USING (resolution_id)
+      WHERE v.yes OR v.no),
+r AS (SELECT DISTINCT agenda_id, resolution_id, country FROM m),
+sh AS (SELECT a.agenda_id, a.country AS c1, b.country AS c2, count(*) AS shared
+       FROM r a JOIN r b ON a.agenda_id IS NOT DISTINCT FROM b.agenda_id AND a.resolution_id = b.resolution_id
+                        AND a.country <> b.country GROUP BY 1, 2, 3),
+op AS (SELECT a.agenda_id, a.country AS c1, b.country AS c2, count(*) AS opposed
+       FROM m a JOIN m b ON a.agenda_id IS NOT DISTINCT FROM b.agenda_id AND a.resolution_id = b.resolution_id
+                        AND a.yes <> b.yes AND a.country <> b.country GROUP BY 1, 2, 3),
+p AS (SELECT sh.agenda_id, sum(sh.shared) AS shared, sum(coalesce(op.opposed, 0)) AS opposed, count(*) AS n_pairs
+      FROM sh LEFT JOIN op ON sh.agenda_id IS NOT DISTINCT FROM op.agenda_id AND sh.c1 = op.c1 AND sh.c2 = op.c2
+      GROUP BY sh.agenda_id),
+n AS (SELECT agenda_id, count(DISTINCT resolution_id) AS n_resolutions FROM m GROUP BY agenda_id),
+t AS (SELECT id, min(title) AS title FROM agenda WHERE id IS NOT NULL GROUP BY id)
+SELECT p.agenda_id, t.title, CAST(n.n_resolutions AS BIGINT) AS n_resolutions, CAST(p.n_pairs AS BIGINT) AS n_pairs,
+       CAST(p.opposed AS DOUBLE) / p.shared AS disagreement_rate
+FROM p JOIN n ON p.agenda_id IS NOT DISTINCT FROM n.agenda_id LEFT JOIN t ON t.id = p.agenda_id
+"""
+
+
+def agenda_polarisation(spark: SparkSession, root: str) -> DataFrame:
+    """Per agenda item, the share of commonly decided pairs that voted opposite: the most divisive topics."""
+    vote, resolution, agenda = tables(spark, root, "vote", "resolution", "agenda")
+    return al.agenda_polarisation(vote, resolution, agenda)

@@ -51,13 +51,16 @@ def identify_records(spark: SparkSession, root: str, quarantine: str | None = No
 
 
 def parsed_records(spark: SparkSession, root: str, staging: str | None = None,
-                   quarantine: str | None = None) -> DataFrame:
-    """Parse every record's winning page once into a staging table (ballots included) and return it."""
+                   quarantine: str | None = None, record_ids: DataFrame | None = None) -> DataFrame:
+    """Parse every record's winning page once into a staging table (ballots included) and return it.
+
+    ``record_ids`` restricts the parse to those records.
+    """
     (pages,) = tables(spark, root, "record_pages")
     ident = ex.identify_records(pages.select("url", "status", "fetched_at"))
     write_table(ident.where(F.col("reason").isNotNull()).select("url", "status", "reason"),
                 quarantine or new_work_dir(spark, "record_page_quarantine"))
-    return materialize(spark, ex.parse_archive(pages), "parsed_records", staging)
+    return materialize(spark, ex.parse_archive(pages, record_ids=record_ids), "parsed_records", staging)
 
 
 def parse_record_pages(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..operators import discover as dc
 from ..operators import extract as ex
 from ..operators import load as ld
+from ..functions.text import record_id_of
 from ..operators.incremental import AllianceMatrixStore
 from ..session import new_work_dir
 from ..sources.store import TableStore
@@ -28,10 +29,10 @@ def seed_store(spark: SparkSession, root: str, dest: str | None = None) -> Table
 
 
 def linked_records(spark: SparkSession, root: str, first_year: int, last_year: int) -> DataFrame:
-    """Discovered links of the years ``first_year`` to ``last_year``."""
+    """Discovered links of the years ``first_year`` to ``last_year``, stored once so later steps reuse them."""
     (listings,) = tables(spark, root, "listing_pages")
-    parsed = materialize(spark, dc.parsed_listings(listings), "parsed_listings")
-    return dc.discover_links(parsed).where(F.col("year").between(first_year, last_year))
+    parsed = dc.parsed_listings(listings)
+    return materialize(spark, dc.discover_links(parsed).where(F.col("year").between(first_year, last_year)), "links")
 
 
 def _page_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -45,7 +46,11 @@ def run_load(spark: SparkSession, root: str, store: TableStore, links: DataFrame
 
     ``parsed`` may hold an already parsed archive (see ``parsed_records``) to share one parse between loads.
     """
-    parsed = parsed if parsed is not None else parsed_records(spark, root)
+    if parsed is None:
+        ids = None
+        if links is not None:
+            ids = links.select(record_id_of(F.col("url")).alias("record_id")).where("record_id is not null")
+        parsed = parsed_records(spark, root, record_ids=ids)
     staged = ld.stage(spark, lambda: ld.plan_load(links, parsed, _page_ids(spark, root), store), staging)
     ld.append_staged(store, staged, append_tables)
     return staged

@@ -60,3 +60,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable: register the shared root when none is set."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/checkpoints")
+
+
+def work_partitions(spark: SparkSession) -> int:
+    """Partitions for CPU-heavy steps whose input is small in bytes (page parsing, block self-joins).
+
+    Adaptive execution merges shuffle partitions by size, which would leave such a
+    step in one task; an explicit count keeps every core busy.  It follows the
+    cluster's own parallelism and shuffle settings.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(spark.sparkContext.defaultParallelism * 2, shuffle)

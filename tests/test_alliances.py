@@ -73,7 +73,7 @@ def test_matrix_laws_on_odd_tables(spark, odd):
 @pytest.mark.parametrize("name", [
     "alliance_matrix", "rank_alliances", "alliance_matrix_by_year", "alliance_matrix_by_agenda",
     "agreement_rate_matrix", "disagreement_matrix", "co_abstention_matrix", "top_allies",
-    "rolling_alliance", "alliance_shift",
+    "rolling_alliance", "alliance_shift", "agenda_polarisation",
 ])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_jobs_match_reference_sql(spark, name, folder, request):

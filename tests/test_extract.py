@@ -175,3 +175,21 @@ def test_changed_records_flags(spark):
             ("https://records.example.org/record/7?x", b, 200, None), ("https://records.example.org/record/8", a, 200, None)]
     got = [tuple(r) for r in ex.changed_records(spark.createDataFrame(rows, RECORD_PAGES)).collect()]
     assert got == [("7", 3, 2, False, False, True, False)]
+
+
+def test_scan_pages_from_loose_files(spark, tmp_dir):
+    from rollcall.sources.pages import scan_pages
+    import json
+    page_dir = os.path.join(tmp_dir, "pages")
+    os.makedirs(page_dir)
+    record = {"title": "T", "agenda": "Item 1", "date": "2001-01-01", "ballots": ["Y ÉTAT", "N B"]}
+    with open(os.path.join(page_dir, "a.html"), "w", encoding="utf-8") as f:
+        f.write(render(record))
+    with open(os.path.join(tmp_dir, "manifest.json"), "w") as f:
+        f.write(json.dumps({"path": "file:" + os.path.join(page_dir, "a.html"), "url": "https://records.example.org/record/9"}))
+    pages = scan_pages(spark, page_dir, "html", os.path.join(tmp_dir, "manifest.json"))
+    parsed = ex.parse_archive(pages).collect()
+    assert [(p.record_id, p.title, p.agenda) for p in parsed] == [("9", "T", "Item 1")]
+    jsonl = os.path.join(tmp_dir, "pages.json")
+    pages.write.json(jsonl)
+    assert scan_pages(spark, jsonl, "json").count() == 1
