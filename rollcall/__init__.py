@@ -11,7 +11,7 @@ Sub-packages:
 * ``sources``   - fixed schemas, table readers, the writable table store.
 * ``functions`` - column expressions and small per-row helpers (HTML reading).
 * ``operators`` - the jobs: extraction, discovery, loading, integrity, analytics.
-* ``plans``     - named jobs over a folder of tables, with their reference SQL.
+* ``plans``     - named jobs over a folder of tables, with their plain SQL.
 * ``streaming`` - Structured Streaming versions of the incremental jobs.
 """
 

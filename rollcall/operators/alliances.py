@@ -196,7 +196,7 @@ def agenda_polarisation(vote: DataFrame, resolution: DataFrame, agenda: DataFram
                       F.col("agenda_id").isNull().alias("agenda_null")).distinct())
     cols = ["agenda_key", "agenda_null"]
     marks = decisive_marks(vote, groups, cols)
-    stats = pair_agreement(marks, cols).groupBy(*cols).agg(
+    stats = pair_agreement(marks, cols).where(F.col("shared") > 0).groupBy(*cols).agg(
         F.sum("opposed").alias("opposed"), F.sum("shared").alias("shared"), F.count(F.lit(1)).alias("n_pairs"))
     n_res = marks.select(*cols, "resolution_id").distinct().groupBy(*cols).agg(
         F.count(F.lit(1)).cast("long").alias("n_resolutions"))

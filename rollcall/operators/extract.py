@@ -204,13 +204,15 @@ def duplicate_fetch_report(pages: DataFrame, host: str = HOST) -> DataFrame:
 
 
 def changed_records(pages: DataFrame, host: str = HOST) -> DataFrame:
-    """Records whose usable pages, each parsed on its own, disagree on content."""
-    parsed = typed_records(read_records(usable_pages(pages, host).select("record_id", "html")))
-    versions = parsed.select(
-        "record_id", "title", "agenda", "vote_date",
-        F.struct("has_vote", "ballots").alias("bv"))
-    # Distinct versions first, so a page fetched many times with one body collapses early.
-    per_version = versions.groupBy("record_id", "title", "agenda", "vote_date", "bv").agg(F.count(F.lit(1)).alias("n"))
+    """Records whose usable pages, each parsed on its own, disagree on content.
+
+    Identical bodies of one record are parsed once (with their page count), so a
+    record fetched over and over costs one parse per distinct body.
+    """
+    bodies = usable_pages(pages, host).groupBy("record_id", "html").agg(F.count(F.lit(1)).alias("n"))
+    parsed = typed_records(read_records(bodies))
+    per_version = parsed.groupBy(
+        "record_id", "title", "agenda", "vote_date", F.struct("has_vote", "ballots").alias("bv")).agg(F.sum("n").alias("n"))
     out = per_version.groupBy("record_id").agg(
         F.sum("n").cast("long").alias("n_pages"), F.count(F.lit(1)).cast("long").alias("n_versions"),
         (F.count_distinct(F.coalesce(F.col("title"), F.lit("\u0000null"))) > 1).alias("title_differs"),

@@ -1,4 +1,4 @@
-"""Named report jobs over the stored tables and the record catalog, with reference SQL."""
+"""Named report jobs over the stored tables and the record catalog, with plain SQL."""
 
 from __future__ import annotations
 

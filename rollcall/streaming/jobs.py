@@ -180,7 +180,7 @@ def stream_record_ingest(spark: SparkSession, root: str, store: TableStore | Non
                     f"{work}/quarantine/batch={bid}")
 
         def plan():
-            usable = ident.where(F.col("reason").isNull()).select("record_id", "url", "html")
+            usable = ident.where(F.col("reason").isNull()).select("record_id", "url", "html").distinct()
             parsed = ex.typed_records(ex.read_records(usable))
             loadable = parsed.where(F.col("reason").isNull())
             pick = loadable.groupBy("record_id").agg(F.min(F.struct("url", "title", "agenda", "date_text", "vote_date",

@@ -76,7 +76,7 @@ def test_matrix_laws_on_odd_tables(spark, odd):
     "rolling_alliance", "alliance_shift", "agenda_polarisation",
 ])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_jobs_match_reference_sql(spark, name, folder, request):
+def test_jobs_match_sql(spark, name, folder, request):
     root = request.getfixturevalue(folder)
     df = getattr(jobs, name)(spark, root)
     assert_same_rows(df, root, getattr(jobs, f"{name.upper()}_SQL"), ordered=(name == "rank_alliances"))

@@ -13,7 +13,7 @@ from rollcall.sources.tables import LISTING_PAGES
 
 
 def crawl_by_hand(listings: pd.DataFrame):
-    """Walk each year's pages one by one, as a crawler would: the reference for the chain jobs."""
+    """Walk each year's pages one by one, as a crawler would: the yardstick for the chain jobs."""
     pages = {}
     for row in listings.itertuples():
         y = re.search(r"[?&]fct__3=([^&#]*)", row.url)
@@ -88,7 +88,7 @@ def test_chain_stops_at_gap_and_missing_marker(spark):
 
 @pytest.mark.parametrize("name", ["select_records", "paginate_records", "catalog_reconciliation"])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_jobs_match_reference_sql(spark, name, folder, request):
+def test_jobs_match_sql(spark, name, folder, request):
     root = request.getfixturevalue(folder)
     assert_same_rows(getattr(jobs, name)(spark, root), root, getattr(jobs, f"{name.upper()}_SQL"))
 

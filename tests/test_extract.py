@@ -152,7 +152,7 @@ def test_shared_pages_table_yields_no_records(spark):
 
 @pytest.mark.parametrize("name", ["identify_records", "duplicate_fetch_report", "late_arrivals"])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_jobs_match_reference_sql(spark, name, folder, request):
+def test_jobs_match_sql(spark, name, folder, request):
     root = request.getfixturevalue(folder)
     con = connect(root)
     con.execute(f"SET VARIABLE record_pages_path = '{os.path.join(root, 'record_pages.parquet')}'")

@@ -52,7 +52,7 @@ def test_components_on_made_up_edges(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_triangles_match_reference_sql(spark, folder, request):
+def test_triangles_match_sql(spark, folder, request):
     root = request.getfixturevalue(folder)
     assert_same_rows(jobs.strong_alliance_triangles(spark, root), root, jobs.STRONG_ALLIANCE_TRIANGLES_SQL)
 

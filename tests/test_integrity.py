@@ -17,7 +17,7 @@ from rollcall.sources.tables import AGENDA, RESOLUTION, RESOLUTION_FIXES, VOTE
     "cascade_update_agendas", "dedupe_vote_table", "merge_duplicate_resolutions", "compact_resolution_ids",
 ])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_jobs_match_reference_sql(spark, name, folder, request, tmp_dir):
+def test_jobs_match_sql(spark, name, folder, request, tmp_dir):
     root = request.getfixturevalue(folder)
     df = getattr(jobs, name)(spark, root, out=os.path.join(tmp_dir, name))
     assert_same_rows(df, root, getattr(jobs, f"{name.upper()}_SQL"))
@@ -44,7 +44,7 @@ def test_clean_tables_give_no_violations(spark):
 
 
 def replay_by_hand(fixes: pd.DataFrame, res: pd.DataFrame, vote: pd.DataFrame):
-    """Apply requests one at a time to whole tables: the reference for the component replay."""
+    """Apply requests one at a time to whole tables: the yardstick for the component replay."""
     res = res.copy()
     vote = vote.copy()
     report = {}

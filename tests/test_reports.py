@@ -15,7 +15,7 @@ WITH_SQL = [
 
 @pytest.mark.parametrize("name", WITH_SQL)
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_reports_match_reference_sql(spark, name, folder, request):
+def test_reports_match_sql(spark, name, folder, request):
     root = request.getfixturevalue(folder)
     assert_same_rows(getattr(jobs, name)(spark, root), root, getattr(jobs, f"{name.upper()}_SQL"),
                      ordered=(name == "close_votes"))
