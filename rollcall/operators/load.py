@@ -30,6 +30,7 @@ from ..sources import fs
 from ..sources.store import TableStore
 from ..sources.tables import REJECTS, STORED_TABLES, write_table
 from .extract import HOST, explode_ballots, first_ballots
+from .graph import checkpointed
 
 STAGED = ("agenda", "resolution", "vote", "rejects", "loaded")
 
@@ -112,17 +113,20 @@ def plan_load(links: DataFrame | None, parsed: DataFrame, pages_ident: DataFrame
     rejects.append(_reject(good.where(~F.col("has_vote")), F.col("url"), F.col("record_id"), F.lit("no_vote"),
                            F.lit("the page has no Vote label")))
 
-    added_agenda = new_agendas(good, agenda)
+    added_agenda = checkpointed(new_agendas(good, agenda))
     lookup = agenda_lookup(agenda).unionByName(added_agenda.select("title", F.col("id").alias("agenda_id")))
     res_ids = number_new_keys(good.select("record_id"), ["record_id"], max_id(resolution), out="id")
-    new_res = (good.join(res_ids, "record_id").join(lookup.withColumnRenamed("title", "agenda"), "agenda", "left")
-               .select("id", "title", "agenda_id", F.col("record_id").alias("resolution_name"), "vote_date",
-                       "agenda", "url"))
-    ballots = explode_ballots(good.select("record_id", "has_vote", "ballots"))
+    # Every staged table reads these two; checkpointing them keeps the staging
+    # writes from re-running the joins above once per table.
+    new_res = checkpointed(
+        good.join(res_ids, "record_id").join(lookup.withColumnRenamed("title", "agenda"), "agenda", "left")
+        .select("id", "title", "agenda_id", F.col("record_id").alias("resolution_name"), "vote_date", "agenda", "url"))
+    ballots = checkpointed(explode_ballots(good.select("record_id", "has_vote", "ballots")))
     first, repeats = first_ballots(ballots)
     rejects.append(_reject(repeats.join(urls, "record_id", "left"), F.col("url"), F.col("record_id"),
                            F.lit("repeated_country"), F.concat(F.lit("pos "), F.col("pos").cast("string"), F.lit(": "), F.col("ballot"))))
-    new_vote = first.join(res_ids, "record_id").select(F.col("id").alias("resolution_id"), "country", "yes", "no", "absent")
+    new_vote = first.join(new_res.select(F.col("resolution_name").alias("record_id"), "id"), "record_id").select(
+        F.col("id").alias("resolution_id"), "country", "yes", "no", "absent")
     loaded = (new_res.join(new_vote.groupBy("resolution_id").agg(F.count(F.lit(1)).alias("n")),
                            new_res["id"] == F.col("resolution_id"), "left")
               .select("resolution_name", "title", "agenda", "vote_date", F.coalesce("n", F.lit(0)).cast("long").alias("n_votes")))
