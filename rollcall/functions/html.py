@@ -216,3 +216,34 @@ def read_listing_page(source: str | None, link_text: str = "Detailed record", ne
                     has_next = any("rec-navigation" in up.classes for up in anchors[k + 1:])
                     break
     return (hrefs, has_next)
+
+
+def read_fields(source: str | None, split_labels: tuple[str, ...] = ("Vote",)):
+    """(title, fields) of one record page, fields in document order.
+
+    Each field is (label, text, first_child, pieces): the trimmed label, the value
+    element's text, the text of its first child element ('' without one) and, for
+    labels in ``split_labels``, its ballot pieces.  A label with no value element
+    gives '' texts and no pieces.
+    """
+    if source is None:
+        return ("", [])
+    root = parse(source)
+    title_parts, fields, seen = [], [], set()
+    for el in root.elements():
+        if "two-row-metadata" in el.classes and "value" in el.classes:
+            title_parts.append(el.text())
+        if "metadata-row" in el.classes:
+            for t in el.elements():
+                if "title" not in t.classes or id(t) in seen:
+                    continue
+                seen.add(id(t))
+                label = utrim(t.text())
+                value = t.next_element()
+                if value is None:
+                    fields.append((label, "", "", []))
+                    continue
+                kids = value.child_elements()
+                pieces = ballot_pieces(inner_html(value, source)) if label in split_labels else []
+                fields.append((label, value.text(), kids[0].text() if kids else "", pieces))
+    return (utrim("".join(title_parts)), fields)

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from ..functions import html as H
 from ..functions.text import iso_date, record_id_of
 from ..session import work_partitions
+from .graph import checkpointed
 
 HOST = "records.example.org"
 
@@ -74,6 +75,8 @@ def _arrow_type(dt: T.DataType) -> pa.DataType:
         return pa.timestamp("us")
     if isinstance(dt, T.ArrayType):
         return pa.list_(_arrow_type(dt.elementType))
+    if isinstance(dt, T.StructType):
+        return pa.struct([pa.field(f.name, _arrow_type(f.dataType)) for f in dt.fields])
     raise TypeError(f"no Arrow type for {dt}")
 
 
@@ -112,6 +115,56 @@ def read_listings(pages: DataFrame) -> DataFrame:
     return _map_html(pages, LISTING_FIELDS, H.read_listing_page)
 
 
+FIELD = T.StructType([
+    T.StructField("label", T.StringType()),
+    T.StructField("text", T.StringType()),
+    T.StructField("first_child", T.StringType()),
+    T.StructField("pieces", T.ArrayType(T.StringType())),
+])
+FIELDS_FIELDS = [T.StructField("title", T.StringType()), T.StructField("fields", T.ArrayType(FIELD))]
+RECORD_LABELS = ("Agenda", "Vote date", "Vote")
+
+
+def extract_fields(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(titles, fields) of record pages from one Arrow pass.
+
+    titles: (record_id, title).  fields: (record_id, pos, label, value) with value a
+    struct of the value element's text, first child text and ballot pieces; pos
+    numbers a page's labelled rows from 0 in document order.
+    """
+    # Both outputs read the parse, so it is materialised once.
+    read = checkpointed(_map_html(pages.select("record_id", "html"), FIELDS_FIELDS, _fields_row))
+    titles = read.select("record_id", "title")
+    fields = read.select("record_id", F.posexplode("fields").alias("pos", "f")).select(
+        "record_id", F.col("pos").cast("long").alias("pos"), F.col("f.label").alias("label"),
+        F.struct(F.col("f.text").alias("text"), F.col("f.first_child").alias("first_child"),
+                 F.col("f.pieces").alias("pieces")).alias("value"))
+    return titles, fields
+
+
+def _fields_row(html):
+    title, fields = H.read_fields(html)
+    return (title, [{"label": a, "text": b, "first_child": c, "pieces": d} for a, b, c, d in fields])
+
+
+def assemble_records(titles: DataFrame, fields: DataFrame, labels=RECORD_LABELS) -> DataFrame:
+    """Pivot the labelled fields into records; the last repeat of a label wins.
+
+    agenda is the Agenda value's first child text, date_text the Vote date text,
+    ballots the Vote pieces; has_vote tells whether a Vote label exists.  Other
+    labels are ignored.  Same columns as :func:`read_records`.
+    """
+    wanted = fields.where(F.col("label").isin(*labels))
+    pivoted = wanted.groupBy("record_id").pivot("label", list(labels)).agg(F.max_by("value", "pos"))
+    agenda, date, vote = labels
+    return titles.join(pivoted, "record_id", "left").select(
+        "record_id", "title",
+        F.col(f"`{agenda}`.first_child").alias("agenda"),
+        F.col(f"`{date}`.text").alias("date_text"),
+        F.col(f"`{vote}`").isNotNull().alias("has_vote"),
+        F.coalesce(F.col(f"`{vote}`.pieces"), F.array().cast("array<string>")).alias("ballots"))
+
+
 def typed_records(parsed: DataFrame) -> DataFrame:
     """Add vote_date (valid ISO date or null) and reason: no_agenda, else bad_date, else null."""
     return parsed.withColumn("vote_date", iso_date(F.col("date_text"))).withColumn(

@@ -193,3 +193,19 @@ def test_scan_pages_from_loose_files(spark, tmp_dir):
     jsonl = os.path.join(tmp_dir, "pages.json")
     pages.write.json(jsonl)
     assert scan_pages(spark, jsonl, "json").count() == 1
+
+
+def test_fields_and_pivot_equal_the_direct_parse(spark, sf01):
+    from rollcall.sources.tables import scan_table
+    pages = ex.winning_pages(scan_table(spark, sf01, "record_pages"))
+    titles, fields = ex.extract_fields(pages)
+    assembled = ex.assemble_records(titles, fields)
+    direct = ex.read_records(pages).drop("url")
+    cols = ["record_id", "title", "agenda", "date_text", "has_vote", "ballots"]
+    a = sorted(map(tuple, assembled.select(*cols).collect()), key=str)
+    b = sorted(map(tuple, direct.select(*cols).collect()), key=str)
+    assert a == b and len(a) > 0
+    again = PAGE + '<div class="metadata-row"><span class="title">Vote date</span><span>2002-01-05</span></div>'
+    one = spark.createDataFrame([("1", again)], "record_id string, html string")
+    t, f = ex.extract_fields(one)
+    assert ex.assemble_records(t, f).collect()[0].date_text == "2002-01-05"
