@@ -209,3 +209,26 @@ def test_fields_and_pivot_equal_the_direct_parse(spark, sf01):
     one = spark.createDataFrame([("1", again)], "record_id string, html string")
     t, f = ex.extract_fields(one)
     assert ex.assemble_records(t, f).collect()[0].date_text == "2002-01-05"
+
+
+def test_reject_summary_and_codes_agree_with_the_parse(spark, sf01):
+    ident = jobs.identify_records(spark, sf01).toPandas()
+    recs = jobs.parse_record_pages(spark, sf01).toPandas()
+    balls = jobs.extract_ballots(spark, sf01).toPandas()
+    got = {r.reason: (r.unit, r.n) for r in jobs.reject_summary(spark, sf01).collect()}
+    with_id = ident[ident.record_id.notna()]
+    ok = with_id.groupby("record_id").status.apply(lambda s: (s == 200).any())
+    expected = {
+        "bad_url": ("page", int((ident.reason == "bad_url").sum())),
+        "unavailable": ("record", int((~ok).sum())),
+        "no_agenda": ("record", int((recs.reason == "no_agenda").sum())),
+        "bad_date": ("record", int((recs.reason == "bad_date").sum())),
+        "no_vote": ("record", int((~recs.has_vote).sum())),
+        "repeated_country": ("ballot", int(len(balls) - len(balls.drop_duplicates(["record_id", "country"])))),
+    }
+    assert got == {k: v for k, v in expected.items() if v[1] > 0}
+    codes = balls.ballot.str.split(" ").str[0]
+    unknown = balls[(codes.str.len() <= 1) & ~codes.isin(["Y", "N", "A"])].assign(code=codes)
+    want = {c: (len(g), g.record_id.nunique()) for c, g in unknown.groupby("code")}
+    got_codes = {r.code: (r.n_ballots, r.n_records) for r in jobs.unknown_vote_codes(spark, sf01).collect()}
+    assert got_codes == want
