@@ -69,16 +69,26 @@ def listing_keys(listings: DataFrame) -> DataFrame:
     return keyed.where(F.col("year").isNotNull() & F.col("page_offset").isNotNull())
 
 
-def winning_listings(listings: DataFrame) -> DataFrame:
-    """The latest fetch of each (year, page_offset), ties by smallest html, as one partial aggregate."""
+def winning_listings(listings: DataFrame, years: tuple[int, int] | None = None) -> DataFrame:
+    """The latest fetch of each (year, page_offset), ties by smallest html, as one partial aggregate.
+
+    ``years`` (first, last) keeps only those years' pages.
+    """
     age = F.expr("timestampdiff(MICROSECOND, fetched_at, TIMESTAMP_NTZ'2400-01-01 00:00:00')")
-    best = listing_keys(listings).groupBy("year", "page_offset").agg(F.min(F.struct(age.alias("age"), "html")).alias("w"))
+    keyed = listing_keys(listings)
+    if years is not None:
+        keyed = keyed.where(F.col("year").between(*years))
+    best = keyed.groupBy("year", "page_offset").agg(F.min(F.struct(age.alias("age"), "html")).alias("w"))
     return best.select("year", "page_offset", F.col("w.html").alias("html"))
 
 
-def parsed_listings(listings: DataFrame) -> DataFrame:
-    """(year, page_offset, hrefs, has_next) of every winning listing page."""
-    return read_listings(winning_listings(listings))
+def parsed_listings(listings: DataFrame, years: tuple[int, int] | None = None) -> DataFrame:
+    """(year, page_offset, hrefs, has_next) of every winning listing page (of ``years`` when given).
+
+    A year's chain only reads that year's pages, so filtering by year before the
+    parse changes no link.
+    """
+    return read_listings(winning_listings(listings, years))
 
 
 def _link_url(href: Column, root_url: str) -> Column:

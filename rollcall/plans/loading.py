@@ -31,8 +31,8 @@ def seed_store(spark: SparkSession, root: str, dest: str | None = None) -> Table
 def linked_records(spark: SparkSession, root: str, first_year: int, last_year: int) -> DataFrame:
     """Discovered links of the years ``first_year`` to ``last_year``, stored once so later steps reuse them."""
     (listings,) = tables(spark, root, "listing_pages")
-    parsed = dc.parsed_listings(listings)
-    return materialize(spark, dc.discover_links(parsed).where(F.col("year").between(first_year, last_year)), "links")
+    parsed = dc.parsed_listings(listings, (first_year, last_year))
+    return materialize(spark, dc.discover_links(parsed), "links")
 
 
 def _page_ids(spark: SparkSession, root: str) -> DataFrame:

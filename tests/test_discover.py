@@ -100,3 +100,11 @@ def test_progress_and_refetch_agree_with_links(spark, sf01):
     assert all(r.n_left == r.n_found - r.n_loaded and r.n_loaded <= r.n_found for r in prog)
     reasons = {r.reason for r in jobs.refetch_list(spark, sf01).collect()}
     assert reasons <= {"bad_url", "unavailable", "missing"}
+
+
+def test_year_filter_before_parse_keeps_links(spark, sf01):
+    from rollcall.sources.tables import scan_table
+    listings = scan_table(spark, sf01, "listing_pages")
+    everything = dc.discover_links(dc.parsed_listings(listings)).where("year between 1995 and 2001")
+    filtered = dc.discover_links(dc.parsed_listings(listings, (1995, 2001)))
+    assert sorted(map(tuple, everything.collect())) == sorted(map(tuple, filtered.collect()))
