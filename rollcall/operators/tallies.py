@@ -152,24 +152,65 @@ def yes_share_rollup(vote: DataFrame, resolution: DataFrame) -> DataFrame:
 
 
 def country_yes_streaks(vote: DataFrame, resolution: DataFrame) -> DataFrame:
-    """Longest run of consecutive yes decisions per country, in (vote date, resolution id) order."""
+    """Longest run of consecutive yes decisions per country, in (vote date, resolution id) order.
+
+    A country's history is cut into (country, year) chunks, so every window holds
+    one chunk, not a whole history.  Inside a chunk, islands of yes decisions give
+    its runs, its yes prefix and its yes suffix.  Runs that cross chunks are a
+    suffix, then all-yes chunks, then a prefix; they are stitched with windows over
+    the chunks of a country (one row per year).  Positions are (date, id) structs,
+    so ties go to the earliest run exactly.
+    """
     dates = (resolution.where(F.col("id").isNotNull() & F.col("vote_date").isNotNull())
              .groupBy(F.col("id").alias("resolution_id")).agg(F.min("vote_date").alias("d")))
     decisions = (vote.where(F.col("yes") | F.col("no")).groupBy("country", "resolution_id")
                  .agg(F.bool_and(F.col("yes") & ~F.col("no")).alias("is_yes"))
-                 .join(dates, "resolution_id"))
-    by_country = Window.partitionBy("country").orderBy("d", "resolution_id")
-    numbered = decisions.withColumn("rn", F.row_number().over(by_country))
-    decided = numbered.groupBy("country").agg(F.count(F.lit(1)).cast("long").alias("n_decided"))
-    yes_rows = numbered.where("is_yes").withColumn(
-        "run", F.col("rn") - F.row_number().over(Window.partitionBy("country").orderBy("d", "resolution_id")))
-    runs = yes_rows.groupBy("country", "run").agg(
-        F.count(F.lit(1)).cast("long").alias("len"),
-        F.min(F.struct("d", "resolution_id")).alias("first"), F.max(F.struct("d", "resolution_id")).alias("last"))
+                 .join(dates, "resolution_id")
+                 .withColumn("chunk", F.year("d"))
+                 .withColumn("at", F.struct("d", "resolution_id")))
+    in_chunk = Window.partitionBy("country", "chunk").orderBy("at")
+    numbered = decisions.withColumn("rn", F.row_number().over(in_chunk))
+    runs = (numbered.where("is_yes")
+            .withColumn("grp", F.col("rn") - F.row_number().over(in_chunk))
+            .groupBy("country", "chunk", "grp")
+            .agg(F.count(F.lit(1)).alias("len"), F.min("at").alias("first"), F.max("at").alias("last"),
+                 F.min("rn").alias("rn_first"), F.max("rn").alias("rn_last")))
+    chunks = numbered.groupBy("country", "chunk").agg(
+        F.count(F.lit(1)).alias("n"), F.min("at").alias("c_first"), F.max("at").alias("c_last"))
+    prefix = runs.where("rn_first = 1").select("country", "chunk", F.col("len").alias("p_len"),
+                                               F.col("last").alias("p_last"))
+    suffix = (runs.join(chunks.select("country", "chunk", "n"), ["country", "chunk"])
+              .where(F.col("rn_last") == F.col("n"))
+              .select("country", "chunk", F.col("len").alias("s_len"), F.col("first").alias("s_first")))
+    info = (chunks.join(prefix, ["country", "chunk"], "left").join(suffix, ["country", "chunk"], "left")
+            .fillna(0, ["p_len", "s_len"])
+            .withColumn("all_yes", F.col("p_len") == F.col("n")))
+    # Group g: a chunk that is not all yes opens group g; all-yes chunks after it join it.
+    by_year = Window.partitionBy("country").orderBy("chunk").rowsBetween(Window.unboundedPreceding, 0)
+    info = info.withColumn("g", F.sum(F.when(F.col("all_yes"), 0).otherwise(1)).over(by_year))
+    opener = info.where(~F.col("all_yes")).select("country", "g", "s_len", "s_first", "p_len", "p_last")
+    middle = info.where("all_yes").groupBy("country", "g").agg(
+        F.sum("n").alias("m_len"), F.min("c_first").alias("m_first"), F.max("c_last").alias("m_last"))
+    closer = opener.select("country", (F.col("g") - 1).alias("g"), F.col("p_len").alias("x_len"),
+                           F.col("p_last").alias("x_last"))
+    groups = (info.select("country", "g").distinct()
+              .join(opener.select("country", "g", "s_len", "s_first"), ["country", "g"], "left")
+              .join(middle, ["country", "g"], "left").join(closer, ["country", "g"], "left")
+              .fillna(0, ["s_len", "m_len", "x_len"]))
+    crossing = groups.select(
+        "country", (F.col("s_len") + F.col("m_len") + F.col("x_len")).alias("len"),
+        F.when(F.col("s_len") > 0, F.col("s_first")).when(F.col("m_len") > 0, F.col("m_first"))
+        .otherwise(None).alias("first"),
+        F.when(F.col("x_len") > 0, F.col("x_last")).when(F.col("m_len") > 0, F.col("m_last"))
+        .otherwise(None).alias("last"))
+    crossing = crossing.withColumn("first", F.coalesce("first", F.col("last"))).where(F.col("len") > 0)
+    candidates = runs.select("country", "len", "first", "last").unionByName(
+        crossing.where(F.col("first").isNotNull()).select("country", "len", "first", "last"))
     best_w = Window.partitionBy("country").orderBy(F.desc("len"), F.asc("first"))
-    best = (runs.withColumn("_r", F.row_number().over(best_w)).where("_r = 1")
+    best = (candidates.withColumn("_r", F.row_number().over(best_w)).where("_r = 1")
             .select("country", F.col("len").alias("longest_run"), F.col("first.d").alias("start_date"),
                     F.col("last.d").alias("end_date")))
+    decided = chunks.groupBy("country").agg(F.sum("n").cast("long").alias("n_decided"))
     return (decided.join(best, "country", "left")
             .select("country", "n_decided", F.coalesce("longest_run", F.lit(0)).cast("long").alias("longest_run"),
                     "start_date", "end_date"))

@@ -75,3 +75,41 @@ def test_rollup_year_rows_sum_their_agendas(spark, odd):
     per_year = df.where("level = 'year'").select("year", "n_yes", "n_no")
     sums = df.where("level = 'year_agenda'").groupBy("year").agg(F.sum("n_yes").alias("n_yes"), F.sum("n_no").alias("n_no"))
     assert sorted(map(tuple, per_year.collect())) == sorted(map(tuple, sums.collect()))
+
+
+def streaks_by_hand(decisions):
+    """Walk each country's decisions in (date, id) order: the yardstick for the chunked job."""
+    out = {}
+    for country in sorted({c for c, *_ in decisions}):
+        seq = sorted((d, rid, y) for c, rid, d, y in decisions if c == country)
+        best, run_start, run_len = (0, None, None), None, 0
+        for i, (d, rid, y) in enumerate(seq):
+            if y:
+                run_start = (d, rid) if run_len == 0 else run_start
+                run_len += 1
+                if run_len > best[0]:
+                    best = (run_len, run_start[0], d)
+            else:
+                run_len = 0
+        out[country] = (len(seq),) + best
+    return out
+
+
+def test_streaks_across_years_equal_a_walk(spark):
+    import datetime as dt
+    import random
+    from rollcall.sources.tables import RESOLUTION
+    rng = random.Random(7)
+    res, rows, decisions = [], [], []
+    for rid in range(1, 241):
+        d = dt.date(2000 + rid // 40, 1 + (rid * 7) % 12, 1 + rid % 27)
+        res.append((rid, "", None, str(rid), d))
+        for c in ("P", "Q", "R"):
+            p_yes = {"P": 0.93, "Q": 0.6, "R": 0.99}[c]
+            y = rng.random() < p_yes
+            rows.append((rid, c, y, not y, False))
+            decisions.append((c, rid, d, y))
+    got = {r.country: (r.n_decided, r.longest_run, r.start_date, r.end_date)
+           for r in tl.country_yes_streaks(spark.createDataFrame(rows, VOTE), spark.createDataFrame(res, RESOLUTION)).collect()}
+    want = streaks_by_hand(decisions)
+    assert got == want
