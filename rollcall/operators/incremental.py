@@ -31,12 +31,28 @@ MARK_SCHEMA = T.StructType([
 ])
 
 
+ROW_BUCKETS = 256
+
+
 class MaintainedResult:
-    """Covered input rows, versioned result values and commit markers under one root."""
+    """Covered input rows, versioned result values and commit markers under one root.
+
+    With a ``bucket_key`` the covered rows are written partitioned by a hash bucket
+    of that column, so a batch can read back only the buckets its new rows touch.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, row_schema: T.StructType, value_schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, row_schema: T.StructType, value_schema: T.StructType,
+                 bucket_key: str | None = None):
         self.spark, self.root = spark, root.rstrip("/")
         self.row_schema, self.value_schema = row_schema, value_schema
+        self.bucket_key = bucket_key
+
+    def bucket_of(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("bucket", F.pmod(F.xxhash64(self.bucket_key), F.lit(ROW_BUCKETS)).cast("int"))
+
+    def touched_buckets(self, new_rows: DataFrame) -> list[int]:
+        """The distinct buckets of ``new_rows`` (at most ROW_BUCKETS small integers)."""
+        return [r.bucket for r in self.bucket_of(new_rows).select("bucket").distinct().collect()]
 
     def committed(self) -> list[int]:
         path = f"{self.root}/commits"
@@ -44,12 +60,18 @@ class MaintainedResult:
             return []
         return sorted(r.batch for r in self.spark.read.parquet(path).select("batch").distinct().collect())
 
-    def covered(self, batches: list[int]) -> DataFrame:
+    def covered(self, batches: list[int], buckets: list[int] | None = None) -> DataFrame:
+        """Covered rows of the given committed batches (only ``buckets`` when given)."""
         if not batches:
             return self.spark.createDataFrame([], self.row_schema)
-        with_batch = T.StructType(list(self.row_schema.fields) + [T.StructField("batch", T.LongType())])
-        rows = self.spark.read.schema(with_batch).parquet(f"{self.root}/rows")
-        return rows.where(F.col("batch").isin(batches)).drop("batch")
+        extra = [T.StructField("batch", T.LongType())]
+        if self.bucket_key is not None:
+            extra.append(T.StructField("bucket", T.IntegerType()))
+        with_batch = T.StructType(list(self.row_schema.fields) + extra)
+        rows = self.spark.read.schema(with_batch).parquet(f"{self.root}/rows").where(F.col("batch").isin(batches))
+        if self.bucket_key is not None and buckets is not None:
+            rows = rows.where(F.col("bucket").isin(buckets))
+        return rows.drop("batch", "bucket")
 
     def value(self, batches: list[int] | None = None) -> DataFrame:
         batches = self.committed() if batches is None else batches
@@ -59,7 +81,11 @@ class MaintainedResult:
 
     def commit(self, batch: int, new_rows: DataFrame, new_value: DataFrame) -> None:
         write_table(new_value, f"{self.root}/value/v={batch}")
-        write_table(new_rows, f"{self.root}/rows/batch={batch}")
+        if self.bucket_key is not None:
+            self.bucket_of(new_rows).write.mode("overwrite").option("compression", "zstd").partitionBy(
+                "bucket").parquet(f"{self.root}/rows/batch={batch}")
+        else:
+            write_table(new_rows, f"{self.root}/rows/batch={batch}")
         write_table(self.spark.createDataFrame([(batch,)], "batch long"), f"{self.root}/commits/batch={batch}")
 
 
@@ -77,15 +103,18 @@ class AllianceMatrixStore(MaintainedResult):
     def __init__(self, spark: SparkSession, root: str):
         value = T.StructType([T.StructField("country1", T.StringType()), T.StructField("country2", T.StringType()),
                               T.StructField("alliance", T.LongType())])
-        super().__init__(spark, root, MARK_SCHEMA, value)
+        super().__init__(spark, root, MARK_SCHEMA, value, bucket_key="resolution_id")
 
     def apply(self, vote_rows: DataFrame, batch: int) -> None:
-        """Merge the effect of ``vote_rows`` (any vote rows, repeats welcome) as batch ``batch``."""
+        """Merge the effect of ``vote_rows`` (any vote rows, repeats welcome) as batch ``batch``.
+
+        Only the covered marks in the hash buckets of the batch's resolutions are read.
+        """
         done = self.committed()
         if batch in done:
             return
-        covered = self.covered(done)
-        marks = decisive_marks(vote_rows)
+        marks = decisive_marks(vote_rows).cache()
+        covered = self.covered(done, self.touched_buckets(marks) if done else None)
         new = marks.join(covered, ["resolution_id", "country", "yes"], "left_anti")
         new = new.cache()
         try:
@@ -106,6 +135,7 @@ class AllianceMatrixStore(MaintainedResult):
             self.commit(batch, new, value)
         finally:
             new.unpersist()
+            marks.unpersist()
 
 
 class VoteTallyStore(MaintainedResult):
@@ -114,15 +144,17 @@ class VoteTallyStore(MaintainedResult):
     def __init__(self, spark: SparkSession, root: str):
         value = T.StructType([T.StructField(n, T.LongType()) for n in
                               ("resolution_id", "n_yes", "n_no", "n_abstain", "n_nonvote", "n_countries")])
-        super().__init__(spark, root, VOTE, value)
+        super().__init__(spark, root, VOTE, value, bucket_key="resolution_id")
 
     def apply(self, vote_rows: DataFrame, batch: int) -> None:
+        """Merge ``vote_rows`` as batch ``batch``, reading only the covered rows of touched buckets."""
         done = self.committed()
         if batch in done:
             return
         cols = ["resolution_id", "country", "yes", "no", "absent"]
-        covered = self.covered(done)
-        new = _null_safe_anti(vote_rows.select(*cols).distinct(), covered, cols).cache()
+        rows_in = vote_rows.select(*cols).distinct().cache()
+        covered = self.covered(done, self.touched_buckets(rows_in) if done else None)
+        new = _null_safe_anti(rows_in, covered, cols).cache()
         try:
             touched = new.select("resolution_id").distinct()
             rows = covered.join(touched, "resolution_id", "left_semi").unionByName(new)
@@ -131,3 +163,4 @@ class VoteTallyStore(MaintainedResult):
             self.commit(batch, new, untouched.unionByName(fresh))
         finally:
             new.unpersist()
+            rows_in.unpersist()
