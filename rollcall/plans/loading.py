@@ -120,3 +120,15 @@ def refresh_alliance_matrix(spark: SparkSession, root: str, year: int = 2009) ->
     matrix.apply(store.vote, 1)
     return matrix.value()
 
+
+
+def ingest_rejects_report(spark: SparkSession, root: str, year: int = 2009) -> DataFrame:
+    """What a year ingest set aside, and why: its rejects (url, record_id, reason, detail).
+
+    Reasons: bad_url, unavailable, no_agenda, bad_date, no_vote, repeated_country.
+    Runs the ingest into a new store and returns the staged rejects table.
+    """
+    year = ld.validate_year(year)
+    store = seed_store(spark, root)
+    staging = new_work_dir(spark, f"ingest-{year}")
+    return run_load(spark, root, store, linked_records(spark, root, year, year), staging).rejects

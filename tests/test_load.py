@@ -88,3 +88,23 @@ def test_replace_year_keeps_other_years(spark, sf01, tmp_dir):
     out = jobs.replace_year(spark, sf01, 2009, store).collect()
     assert all(r.vote_date.year == 2009 for r in out)
     assert other_before > 0
+
+
+def test_rejects_report_agrees_with_the_parse(spark, sf01):
+    from rollcall.functions.text import record_id_of
+    from rollcall.operators import extract as ex
+    from rollcall.sources.tables import scan_table
+    rejects = jobs.ingest_rejects_report(spark, sf01, 2009).toPandas()
+    assert set(rejects.reason) <= {"bad_url", "unavailable", "no_agenda", "bad_date", "no_vote", "repeated_country"}
+    assert rejects[rejects.reason == "bad_url"].record_id.isna().all()
+    links = jobs.linked_records(spark, sf01, 2009, 2009)
+    ids = links.select(record_id_of(F.col("url")).alias("record_id")).where("record_id is not null").distinct()
+    parsed = ex.parse_archive(scan_table(spark, sf01, "record_pages"), record_ids=ids)
+    stored = scan_table(spark, sf01, "resolution").select(F.col("resolution_name").alias("record_id"))
+    fresh = parsed.join(stored, "record_id", "left_anti")
+    bad = {r.reason: r["count"] for r in fresh.where("reason is not null").groupBy("reason").count().collect()}
+    for reason, n in bad.items():
+        assert (rejects.reason == reason).sum() == n
+    _, repeats = ex.first_ballots(ex.explode_ballots(fresh.where("reason is null")))
+    assert (rejects.reason == "repeated_country").sum() == repeats.count()
+    assert (rejects.reason == "bad_url").sum() == links.where(record_id_of(F.col("url")).isNull()).count()
