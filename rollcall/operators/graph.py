@@ -116,3 +116,23 @@ def label_propagation(edges: DataFrame, weight: str = "w", max_rounds: int = 30)
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("long").alias("size"))
     return labels.join(sizes, "label").select(F.col("node").alias("country"), F.col("label").alias("bloc"), "size")
+
+
+def bloc_alignment(marks: DataFrame, blocs: DataFrame, years: DataFrame) -> DataFrame:
+    """Per (country, year): how often its decisive marks match its bloc's majority.
+
+    ``marks`` are distinct (resolution_id, country, yes); ``blocs`` maps country to
+    component; ``years`` maps resolution_id to year.  A bloc's majority on a
+    resolution is yes when its members cast more yes marks than no marks there,
+    no when fewer; ties are left out.
+    """
+    member = marks.join(blocs.select("country", "component"), "country")
+    majority = (member.groupBy("component", "resolution_id")
+                .agg(F.count_if("yes").alias("y"), F.count_if(~F.col("yes")).alias("n"))
+                .where(F.col("y") != F.col("n"))
+                .select("component", "resolution_id", (F.col("y") > F.col("n")).alias("majority")))
+    scored = member.join(majority, ["component", "resolution_id"]).join(years, "resolution_id")
+    out = scored.groupBy("country", "component", "year").agg(
+        F.count(F.lit(1)).cast("long").alias("n_decisive"),
+        F.count_if(F.col("yes") == F.col("majority")).cast("long").alias("n_with"))
+    return out.withColumn("share", (F.col("n_with") / F.col("n_decisive")).cast("double"))

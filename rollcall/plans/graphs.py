@@ -74,3 +74,15 @@ def bloc_clustering(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 def ideal_points(spark: SparkSession, root: str) -> DataFrame:
     (vote,) = tables(spark, root, "vote")
     return md.ideal_points(vote)
+
+
+def country_alignment_with_bloc(spark: SparkSession, root: str, min_shared: int = 20,
+                                min_rate: float = 0.9) -> DataFrame:
+    """Per country and year, the share of its decisive votes that match its voting bloc's majority.
+
+    Blocs are the connected groups of ``alliance_components``; countries outside any
+    bloc give no rows.  A falling share shows a country drifting away from its bloc.
+    """
+    vote, resolution = tables(spark, root, "vote", "resolution")
+    blocs = gr.alliance_components(_strong(vote, min_shared, min_rate))
+    return gr.bloc_alignment(al.decisive_marks(vote), blocs, al.resolution_years(resolution))

@@ -137,3 +137,28 @@ def test_ideal_points_order_a_spectrum(spark):
     order = [c for c, _ in sorted(got.items(), key=lambda kv: kv[1])]
     assert order == [f"C{k}" for k in range(9, 0, -1)] or order == [f"C{k}" for k in range(1, 10)]
     assert abs(sum(got.values())) < 1e-6
+
+
+def test_bloc_alignment_by_hand(spark):
+    import datetime as dt
+    from rollcall.operators.alliances import decisive_marks, resolution_years
+    from rollcall.sources.tables import RESOLUTION
+    # Made-up bloc of three; Z drifts away in the second year.
+    rows, res = [], []
+    for rid in range(1, 41):
+        year = 2000 if rid <= 20 else 2001
+        res.append((rid, "", None, str(rid), dt.date(year, 1, 1 + rid % 20)))
+        rows += [(rid, "X", True, False, False), (rid, "Y", True, False, False),
+                 (rid, "Z", year == 2000 or rid % 4 == 0, not (year == 2000 or rid % 4 == 0), False)]
+    vote = spark.createDataFrame(rows, VOTE)
+    blocs = spark.createDataFrame([("X", "X"), ("Y", "X"), ("Z", "X")], "country string, component string")
+    got = {(r.country, r.year): (r.n_decisive, r.n_with) for r in gr.bloc_alignment(
+        decisive_marks(vote), blocs, resolution_years(spark.createDataFrame(res, RESOLUTION))).collect()}
+    assert got[("Z", 2000)] == (20, 20) and got[("Z", 2001)] == (20, 5)
+    assert got[("X", 2001)] == (20, 20)
+
+
+def test_alignment_job_runs_over_the_tables(spark, sf01):
+    df = jobs.country_alignment_with_bloc(spark, sf01)
+    assert df.columns == ["country", "component", "year", "n_decisive", "n_with", "share"]
+    assert df.where("share < 0 or share > 1 or n_with > n_decisive").count() == 0
