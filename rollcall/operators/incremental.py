@@ -80,13 +80,14 @@ class MaintainedResult:
         return self.spark.read.schema(self.value_schema).parquet(f"{self.root}/value/v={max(batches)}")
 
     def commit(self, batch: int, new_rows: DataFrame, new_value: DataFrame) -> None:
-        write_table(new_value, f"{self.root}/value/v={batch}")
+        write_table(new_value, f"{self.root}/value/v={batch}", mode="overwrite")
         if self.bucket_key is not None:
             self.bucket_of(new_rows).write.mode("overwrite").option("compression", "zstd").partitionBy(
                 "bucket").parquet(f"{self.root}/rows/batch={batch}")
         else:
-            write_table(new_rows, f"{self.root}/rows/batch={batch}")
-        write_table(self.spark.createDataFrame([(batch,)], "batch long"), f"{self.root}/commits/batch={batch}")
+            write_table(new_rows, f"{self.root}/rows/batch={batch}", mode="overwrite")
+        write_table(self.spark.createDataFrame([(batch,)], "batch long"), f"{self.root}/commits/batch={batch}",
+                    mode="overwrite")
 
 
 def _null_safe_anti(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:

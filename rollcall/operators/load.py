@@ -152,8 +152,8 @@ def stage(spark: SparkSession, plan, staging: str) -> StagedLoad:
     if not fs.is_complete(spark, marker):
         rows = plan()
         for name in STAGED:
-            write_table(rows[name], f"{staging}/{name}")
-        write_table(spark.createDataFrame([("staged",)], "state string"), marker)
+            write_table(rows[name], f"{staging}/{name}", mode="overwrite")
+        write_table(spark.createDataFrame([("staged",)], "state string"), marker, mode="overwrite")
     read = {name: spark.read.parquet(f"{staging}/{name}") for name in STAGED}
     return StagedLoad(**read)
 

@@ -49,10 +49,14 @@ class TableStore:
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, agenda: DataFrame, resolution: DataFrame,
-               vote: DataFrame) -> "TableStore":
-        """Write a new store at ``root`` holding the given rows (parents first)."""
+               vote: DataFrame, mode: str = "errorifexists") -> "TableStore":
+        """Write a new store at ``root`` holding the given rows (parents first).
+
+        An existing store at ``root`` is an error unless ``mode="overwrite"``, which
+        a job uses only to redo a store it began itself and never completed.
+        """
         store = cls(spark, root)
         for name, df in (("agenda", agenda), ("resolution", resolution), ("vote", vote)):
             cols = [f.name for f in tb.SCHEMAS[name].fields]
-            tb.write_table(df.select(*cols), store.path(name))
+            tb.write_table(df.select(*cols), store.path(name), mode=mode)
         return store

@@ -124,6 +124,11 @@ def scan_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     return spark.read.schema(schema).parquet(path)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a DataFrame as Parquet; the one place jobs choose compression and layout."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a DataFrame as Parquet; the one place jobs choose compression and layout.
+
+    By default an existing path is an error, so no job ever replaces files it did
+    not write.  ``mode="overwrite"`` is used only for a job's own batch and staging
+    folders, which a replay after a crash must rewrite.
+    """
     df.write.mode(mode).option("compression", "zstd").parquet(path)

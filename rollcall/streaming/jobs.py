@@ -128,8 +128,8 @@ def stream_dedupe_pages(spark: SparkSession, root: str, work: str | None = None)
         better = (cand.join(have, ["url", "h"], "left")
                   .where(F.col("old").isNull() | (F.struct(F.col("fetched_at").isNull(), "fetched_at", "status") < F.col("old")))
                   .select("url", "html", "status", "fetched_at", "h"))
-        write_table(better, f"{kept}/rows/batch={bid}")
-        write_table(spark.createDataFrame([(bid,)], "batch long"), f"{kept}/commits/batch={bid}")
+        write_table(better, f"{kept}/rows/batch={bid}", mode="overwrite")
+        write_table(spark.createDataFrame([(bid,)], "batch long"), f"{kept}/commits/batch={bid}", mode="overwrite")
 
     run_batches(read_stream(spark, root, "record_pages", RECORD_PAGES), f"{work}/checkpoint", merge)
     return _best_fetch(table.covered(table.committed()).drop("h"))
@@ -171,13 +171,14 @@ def stream_record_ingest(spark: SparkSession, root: str, store: TableStore | Non
     if store is None:
         store = TableStore(spark, f"{work}/store")
         if not all(fs.is_complete(spark, store.path(n)) for n in ("agenda", "resolution", "vote")):
-            TableStore.create(spark, store.root, *(scan_table(spark, root, n) for n in ("agenda", "resolution", "vote")))
+            TableStore.create(spark, store.root, *(scan_table(spark, root, n) for n in ("agenda", "resolution", "vote")),
+                              mode="overwrite")
 
     def load(df: DataFrame, bid: int) -> None:
         staging = f"{work}/staging/batch={bid}"
         ident = ex.identify_records(df)
         write_table(ident.where(F.col("reason").isNotNull()).select("url", "status", "reason"),
-                    f"{work}/quarantine/batch={bid}")
+                    f"{work}/quarantine/batch={bid}", mode="overwrite")
 
         def plan():
             usable = ident.where(F.col("reason").isNull()).select("record_id", "url", "html").distinct()
