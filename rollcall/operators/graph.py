@@ -20,24 +20,31 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) where component is the smallest node of the node's connected component.
 
-    Min-label propagation: each round every node takes the smallest label among
-    itself and its neighbours, until no label changes.
+    Alternating star contraction: each round links every node's larger neighbours
+    to its smallest one, then every node's smaller neighbours likewise, so paths
+    shorten by a constant factor a round and each component ends as one star.  It
+    runs until a round changes nothing; edges with a null end are ignored.
     """
-    both = checkpointed(edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-                        .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))).distinct())
-    labels = checkpointed(both.select(F.col("a").alias("node")).distinct().withColumn("component", F.col("node")))
-    for _ in range(max_rounds):
-        offered = both.join(labels, both["b"] == labels["node"]).select(F.col("a").alias("node"), "component")
-        new = checkpointed(labels.unionByName(offered).groupBy("node").agg(F.min("component").alias("component")))
-        changed = (new.join(labels.withColumnRenamed("component", "_old"), "node")
-                   .where(F.col("component") != F.col("_old")).limit(1).count())
-        labels = new
-        if not changed:
+    given = checkpointed(edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).dropna().distinct())
+    links = given.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+    before = None
+    while True:
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        nearest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        outer = both.join(nearest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        smallest = outer.groupBy("u").agg(F.min("v").alias("m"))
+        inner = outer.join(smallest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        links = checkpointed(inner.unionByName(smallest.withColumnRenamed("m", "v")).distinct())
+        now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if now == before:
             break
-    return labels
+        before = now
+    nodes = given.select(F.col("u").alias("node")).union(given.select("v")).distinct()
+    return (nodes.join(links.withColumnRenamed("u", "node"), "node", "left")
+            .select("node", F.coalesce("v", "node").alias("component")))
 
 
 def strong_edges(agreement: DataFrame, min_shared: int = 20, min_rate: float = 0.9) -> DataFrame:
