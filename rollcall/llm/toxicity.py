@@ -23,11 +23,11 @@ from .common import staged
 
 #: Insulting words by kind, one voter each.
 LEXICONS = {
-    "stupidity": "stupid idiot idiots idiotic moron morons moronic dumb imbecile fool fools cretin dimwit halfwit brainless",
+    "stupidity": "stupid idiot idiots idiotic moron morons moronic dumb imbecile fools cretin dimwit halfwit brainless",
     "contempt": "pathetic loser losers worthless useless clown clowns failure coward nobody laughable",
     "disgust": "disgusting scum trash garbage filth filthy vermin vile repulsive revolting parasite",
-    "abuse": "bastard bitch asshole fuck fucking shit bullshit slut whore dick prick cunt",
-    "threats": "kill die hurt murder strangle beat burn destroy",
+    "abuse": "bastard bitch asshole fuck fucking shit bullshit slut whore prick cunt",
+    "threats": "kill murder strangle",
 }
 #: Labelled rows that stems are learned from, at most; the rows with the smallest hashes are taken.
 LABELLED_ROWS = 20_000
