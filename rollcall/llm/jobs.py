@@ -57,7 +57,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words the training mix takes from every document, and where its first use stands in training."""
     return mix_documents(read(spark, folder, "documents"), keep=["doc_id"]).select(
-        "doc.doc_id", "size", "source_size", "target", "taken", F.get("passes", F.lit(0))["position"].alias("position")).orderBy("position")
+        "doc.doc_id", "size", "source_size", "target", "taken", F.get("passes", F.lit(0))["position"].alias("position")).orderBy("position", "doc_id")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
