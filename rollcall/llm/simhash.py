@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
-from .common import staged
+from .common import shuffle_partitions, staged
 
 HASH_SEED = 42
 BYTES = 8
@@ -85,7 +85,9 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MOST_BITS) -> DataFrame
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     keys = F.array(*[F.struct(F.lit(k).alias("slot"), F.col("fp").bitwiseAND(F.lit(m)).alias("bytes"))
                      for k, m in enumerate(signed)])
-    postings = prints.select("fp", F.explode(keys).alias("key")).groupBy("key").agg(F.collect_list("fp").alias("fps"))
+    # Each row becomes twenty, so the rows are spread before that and not by their own small size.
+    spread = prints.repartition(shuffle_partitions(prints.sparkSession), "fp")
+    postings = spread.select("fp", F.explode(keys).alias("key")).groupBy("key").agg(F.collect_list("fp").alias("fps"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

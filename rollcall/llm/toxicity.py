@@ -88,10 +88,12 @@ def label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray, prior:
 
     Expectation maximisation over how often each voter fires on toxic and on other
     texts.  ``known`` has the labelled (other, toxic) texts of each row, which stay as
-    labelled.  Voters that fire together more than their accuracy explains share their weight.
+    labelled.  At first a text counts as the more toxic the more and the rarer the voters
+    that fire on it.  Voters that fire together more than their accuracy explains share their weight.
     """
     free = np.maximum(counts - known.sum(axis=1), 0)
-    belief = np.where(votes.any(axis=1), 0.7, 0.02)
+    rarity = votes @ -np.log((counts @ votes + 0.5) / (counts.sum() + 1))
+    belief = 0.98 * rarity / max(rarity.max(), 1e-9) + 0.01
     share, weight = prior, np.ones(votes.shape[1])
     for _ in range(rounds):
         toxic, other = known[:, 1] + free * belief, known[:, 0] + free * (1 - belief)
