@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +27,8 @@ from .common import row_key, staged
 #: Bytes of context, and the most distinct contexts with their next byte that the trie may hold; it is less deep if there are more.
 ORDER = 5
 TRIE_ENTRIES = 2_000_000
+#: Probabilities that each trie remembers, at most.
+REMEMBERED = 1_000_000
 HASH_SEED = 42
 #: Kinds with a model of their own, the most frequent ones; all others share one more.
 KINDS = 7
@@ -41,28 +45,32 @@ def byte_grams(word: bytes, order: int) -> Iterator[bytes]:
     return (padded[i:i + order + 1] for i in range(len(word) + 1))
 
 
-class ByteTrie:
-    """Byte contexts of every length up to ``order`` with the counts of what follows them."""
+class ByteTrie(dict):
+    """log10 of the probability of a gram's last byte after those before it.
 
-    def __init__(self, grams: dict[bytes, int], order: int) -> None:
+    Built from the counts of the longest grams, which give those of all shorter
+    contexts.  Probabilities are worked out when first asked for.
+    """
+
+    def __init__(self, grams: Iterable[tuple[bytes, int]], order: int) -> None:
+        super().__init__()
         self.order = order
-        self.next: dict[bytes, dict[int, int]] = defaultdict(dict)
-        for gram, n in grams.items():
+        self.after: dict[bytes, dict[int, int]] = defaultdict(dict)
+        for gram, n in grams:
             for i in range(order + 1):
-                after = self.next[gram[i:-1]]
+                after = self.after[gram[i:-1]]
                 after[gram[-1]] = after.get(gram[-1], 0) + n
-        self.known: dict[bytes, float] = {}
 
-    def log10(self, gram: bytes) -> float:
-        """log10 of the probability of the last byte after those before it."""
-        if gram not in self.known:
-            self.known[gram] = self._log10(gram)
-        return self.known[gram]
+    def __missing__(self, gram: bytes) -> float:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[gram] = value = self._log10(gram)
+        return value
 
     def _log10(self, gram: bytes) -> float:
         p, excluded, symbol = 1.0, frozenset(), gram[-1]
         for i in range(len(gram)):
-            after = self.next.get(gram[i:-1])
+            after = self.after.get(gram[i:-1])
             if not after:
                 continue
             open_ = {s: n for s, n in after.items() if s not in excluded} if excluded else after
@@ -76,7 +84,19 @@ class ByteTrie:
         return math.log10(p / (256 - len(excluded)))
 
 
-def _tries(words: DataFrame, kinds: int, order: int, most: int) -> list[ByteTrie]:
+class Tries:
+    """The tries of all kinds, sent to the executors as counts and built there when first used."""
+
+    def __init__(self, grams: pa.Table, kinds: int, order: int) -> None:
+        self.grams, self.kinds, self.order = grams, kinds, order
+
+    @cached_property
+    def models(self) -> list[ByteTrie]:
+        parts = (self.grams.filter(pc.field("kind") == kind) for kind in range(self.kinds))
+        return [ByteTrie(zip(p["gram"].to_pylist(), p["n"].to_pylist()), self.order) for p in parts]
+
+
+def _tries(words: DataFrame, kinds: int, order: int, most: int) -> Tries:
     """Count the byte grams of the distinct trained words of each kind and gather them, as deep as ``most`` entries allow."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,10 +112,7 @@ def _tries(words: DataFrame, kinds: int, order: int, most: int) -> list[ByteTrie
     while order and grams.count() > most:
         order -= 1
         grams = grams.groupBy("kind", F.expr("substring(gram, 2)").alias("gram")).agg(F.sum("n").alias("n"))
-    counts: list[dict[bytes, int]] = [{} for _ in range(kinds)]
-    for r in grams.toLocalIterator():
-        counts[r["kind"]][bytes(r["gram"])] = r["n"]
-    return [ByteTrie(c, order) for c in counts]
+    return Tries(grams.toArrow(), kinds, order)
 
 
 def score_documents(docs: DataFrame, train: Column, text: str = "text", doc_id: str = "doc_id", kind: str | None = "lang",
@@ -113,9 +130,9 @@ def score_documents(docs: DataFrame, train: Column, text: str = "text", doc_id:
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("doc"), row_key(doc_id, text).alias("key"),
                        F.coalesce(train, F.lit(False)).alias("train"), F.col(text).cast("binary").alias("body"),
                        (F.col(kind).cast("string") if kind else F.lit(None).cast("string")).alias("kind"))
-    shares = rows.where("train").groupBy("kind").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "kind").limit(KINDS).collect()
-    named = {r["kind"]: i for i, r in enumerate(shares)}
-    kinds = len(named) + 1
+    shares = rows.where("train").groupBy("kind").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "kind").limit(KINDS + 1).collect()
+    named = {r["kind"]: i for i, r in enumerate(shares[:KINDS])}
+    kinds = max(1, len(shares))
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,14 +170,14 @@ def score_documents(docs: DataFrame, train: Column, text: str = "text", doc_id:
     tries = spark.sparkContext.broadcast(_tries(words.where(F.octet_length("word") > 0), kinds, order, trie_entries))
 
     def score_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = tries.value
+        models = tries.value.models
         for batch in batches:
             scores = []
             for word, counts in zip(batch["word"].to_pylist(), batch["c"].to_pylist()):
                 grams = list(byte_grams(word, models[0].order))
                 row = []
                 for c, (held, distinct), model in zip(counts, sizes, models):
-                    spelled = 10 ** sum(map(model.log10, grams))
+                    spelled = 10 ** sum(map(model.__getitem__, grams))
                     seen = (c - DISCOUNT) / held if c else 0.0
                     row.append(math.log10(max(seen + (DISCOUNT * distinct / held if held else 1.0) * spelled, 1e-300)))
                 scores.append(row)
@@ -177,8 +194,7 @@ def score_documents(docs: DataFrame, train: Column, text: str = "text", doc_id:
         F.sum(F.when(F.col("h") == F.xxhash64(F.lit(END)), F.col("n")).otherwise(0)).alias("copies"))
     # Equal rows share a key and were summed together.
     each = lambda c: F.col(c) / F.col("copies")
-    # The share of a kind that has no training text is as if it had half of one.
-    texts = [r["n"] for r in shares] + [0.5]
+    texts = [r["n"] for r in shares] or [1]
     joint = [each(f"s{i}") + math.log10(t / sum(texts)) for i, t in enumerate(texts)]
     best = F.array_max(F.array(*joint))
     mixed = best + F.log10(sum((F.pow(F.lit(10.0), j - best) for j in joint), F.lit(0.0)))

@@ -28,9 +28,9 @@ def test_base_score_and_held_out_gain(spark, sf01):
 
 def test_trie_is_a_distribution():
     grams = Counter(g for w in (b"banana", b"band", b"ban", b"cab") for g in byte_grams(w, 3))
-    trie = ByteTrie(grams, 3)
+    trie = ByteTrie(grams.items(), 3)
     for context in (b"   ", b"ban", b"xan", b"zzz", b"ana"):
-        assert sum(10 ** trie.log10(context + bytes([b])) for b in range(256)) == pytest.approx(1)
+        assert sum(10 ** trie[context + bytes([b])] for b in range(256)) == pytest.approx(1)
 
 
 def test_odd_rows(odd_documents, no_documents):
