@@ -76,7 +76,7 @@ def pagerank(matrix: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_r
     normalised edges and sums per target; it stops when no score moves by more
     than ``tol``.
     """
-    out_w = matrix.groupBy("country1").agg(F.sum("alliance").alias("w"))
+    out_w = matrix.groupBy("country1").agg(F.sum("alliance").alias("w")).where("w > 0")
     edges = checkpointed(matrix.join(out_w, "country1")
                          .select(F.col("country1").alias("src"), F.col("country2").alias("dst"),
                                  (F.col("alliance") / F.col("w")).alias("p")))
@@ -93,8 +93,8 @@ def pagerank(matrix: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_r
             F.max(F.abs(F.col("score") - F.col("old")))).first()[0]
         scores = new
         if moved is None or moved <= tol:
-            break
-    return scores
+            return scores
+    raise RuntimeError(f"PageRank did not settle within {max_rounds} rounds")
 
 
 def label_propagation(edges: DataFrame, weight: str = "w", max_rounds: int = 30) -> DataFrame:

@@ -165,7 +165,12 @@ def append_staged(store: TableStore, staged: StagedLoad, tables=STORED_TABLES) -
         if name not in tables:
             continue
         rows = getattr(staged, name)
-        existing = store.read(name).select(*keys[name]).where(
+        stored = store.read(name)
+        if name == "vote":
+            # New resolutions have new ids, so only a repeated append finds any of them stored.
+            first, last = rows.agg(F.min("resolution_id"), F.max("resolution_id")).first()
+            stored = stored.where(F.col("resolution_id").between(first, last))
+        existing = stored.select(*keys[name]).where(
             " and ".join(f"{k} is not null" for k in keys[name])).distinct()
         store.append(name, rows.join(existing, keys[name], "left_anti"))
 

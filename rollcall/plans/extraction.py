@@ -95,7 +95,7 @@ def duplicate_fetch_report(spark: SparkSession, root: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """How far fetch times run behind the rows stored before them, in lag buckets."""
-    pages = (spark.read.schema(RECORD_PAGES).parquet(table_path(root, "record_pages"))
+    pages = (spark.read.schema(RECORD_PAGES).parquet(table_path(spark, root, "record_pages"))
              .select("fetched_at", F.col("_metadata.file_path").alias("file"),
                      F.col("_metadata.row_index").alias("row_index")))
     return ex.late_arrivals(pages)

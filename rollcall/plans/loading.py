@@ -18,13 +18,14 @@ from ..functions.text import record_id_of
 from ..operators.incremental import AllianceMatrixStore
 from ..session import new_work_dir
 from ..sources.store import TableStore
+from ..sources.tables import scan_table
 from .common import materialize, tables
 from .extraction import parsed_records
 
 
 def seed_store(spark: SparkSession, root: str, dest: str | None = None) -> TableStore:
     """Copy the stored agenda, resolution and vote tables of ``root`` into a new writable store."""
-    agenda, resolution, vote = tables(spark, root, "agenda", "resolution", "vote")
+    agenda, resolution, vote = (scan_table(spark, root, n, optional=True) for n in ("agenda", "resolution", "vote"))
     return TableStore.create(spark, dest or new_work_dir(spark, "store"), agenda, resolution, vote)
 
 
@@ -46,12 +47,16 @@ def run_load(spark: SparkSession, root: str, store: TableStore, links: DataFrame
 
     ``parsed`` may hold an already parsed archive (see ``parsed_records``) to share one parse between loads.
     """
-    if parsed is None:
-        ids = None
-        if links is not None:
-            ids = links.select(record_id_of(F.col("url")).alias("record_id")).where("record_id is not null")
-        parsed = parsed_records(spark, root, record_ids=ids)
-    staged = ld.stage(spark, lambda: ld.plan_load(links, parsed, _page_ids(spark, root), store), staging)
+    def plan() -> dict[str, DataFrame]:
+        records = parsed
+        if records is None:
+            ids = None
+            if links is not None:
+                ids = links.select(record_id_of(F.col("url")).alias("record_id")).where("record_id is not null")
+            records = parsed_records(spark, root, record_ids=ids)
+        return ld.plan_load(links, records, _page_ids(spark, root), store)
+
+    staged = ld.stage(spark, plan, staging)
     ld.append_staged(store, staged, append_tables)
     return staged
 
@@ -98,17 +103,22 @@ def replace_year(spark: SparkSession, root: str, year: int = 2009, store: TableS
     keep_res = res.where(~F.coalesce(F.year("vote_date") == year, F.lit(False)))
     reduced = TableStore.create(spark, new_work_dir(spark, f"store-without-{year}"), store.agenda, keep_res,
                                 store.vote.join(ids, "resolution_id", "left_anti"))
-    ingest_year(spark, root, year, reduced)
-    return stored_year(reduced, year)
+    return stored_year(reduced, year, ingest_year(spark, root, year, reduced))
 
 
-def stored_year(store: TableStore, year: int) -> DataFrame:
-    """Every stored resolution dated in ``year``, with its agenda text and stored ballot count."""
+def stored_year(store: TableStore, year: int, loaded: DataFrame) -> DataFrame:
+    """Every stored resolution dated in ``year``, with its agenda text and stored ballot count.
+
+    Records in ``loaded`` keep the agenda text of their page; an agenda id alone may
+    stand for more than one title.
+    """
     res = store.resolution.where(F.year("vote_date") == year)
     titles = ld.agenda_lookup(store.agenda).groupBy("agenda_id").agg(F.min("title").alias("agenda"))
     counts = store.vote.groupBy("resolution_id").agg(F.count(F.lit(1)).alias("n"))
+    texts = loaded.select("resolution_name", F.col("agenda").alias("page_agenda")).distinct()
     return (res.join(titles, "agenda_id", "left").join(counts, res["id"] == counts["resolution_id"], "left")
-            .select("resolution_name", "title", "agenda", "vote_date", F.coalesce("n", F.lit(0)).cast("long").alias("n_votes")))
+            .join(texts, "resolution_name", "left")
+            .select("resolution_name", "title", F.coalesce("page_agenda", "agenda").alias("agenda"), "vote_date", F.coalesce("n", F.lit(0)).cast("long").alias("n_votes")))
 
 
 def refresh_alliance_matrix(spark: SparkSession, root: str, year: int = 2009) -> DataFrame:

@@ -45,6 +45,8 @@ def shared_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if _LOCAL_WORK_ROOT is None:
         _LOCAL_WORK_ROOT = tempfile.mkdtemp(prefix="rollcall-work-")
         spark.sparkContext.setCheckpointDir(os.path.join(_LOCAL_WORK_ROOT, "checkpoints"))

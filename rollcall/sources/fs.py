@@ -19,3 +19,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Parquet folder was fully written (Spark's _SUCCESS marker is present)."""
     return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a single file, not a folder."""
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())

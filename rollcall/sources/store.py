@@ -7,11 +7,11 @@ location, so a reader always sees a consistent set of files.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from . import fs
 from . import tables as tb
 
 
@@ -24,7 +24,10 @@ class TableStore:
         return f"{self.root.rstrip('/')}/{name}"
 
     def read(self, name: str) -> DataFrame:
-        return tb.scan_table(self.spark, self.root, name)
+        """The rows of one table; none before the first load."""
+        if not fs.exists(self.spark, self.path(name)):
+            return self.spark.createDataFrame([], tb.SCHEMAS[name])
+        return self.spark.read.schema(tb.SCHEMAS[name]).parquet(self.path(name))
 
     @property
     def agenda(self) -> DataFrame:
@@ -44,8 +47,7 @@ class TableStore:
         tb.write_table(rows.select(*cols), self.path(name), mode="append")
 
     def exists(self) -> bool:
-        local = self.root[5:] if self.root.startswith("file:") else self.root
-        return "://" in self.root or os.path.isdir(local)
+        return fs.exists(self.spark, self.root)
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, agenda: DataFrame, resolution: DataFrame,

@@ -6,11 +6,11 @@ declared constraints are checked by :mod:`rollcall.operators.integrity` instead.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from . import fs
+
 AGENDA = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("title", T.StringType()),
@@ -104,24 +104,21 @@ SCHEMAS: dict[str, T.StructType] = {
 STORED_TABLES = ("agenda", "resolution", "vote")
 
 
-def table_path(root: str, name: str) -> str:
-    """Path of table ``name`` under ``root``: ``<root>/<name>.parquet`` when it exists, else ``<root>/<name>``."""
-    root = root.rstrip("/")
-    candidate = f"{root}/{name}.parquet"
-    if "://" in root and not root.startswith("file:"):
-        return candidate
-    local = candidate[5:] if candidate.startswith("file:") else candidate
-    return candidate if os.path.exists(local) else f"{root}/{name}"
-
-
-def scan_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read one table with its fixed schema (no inference), or an empty frame if it does not exist yet."""
-    schema = schema or SCHEMAS[name]
-    path = table_path(root, name)
-    local = path[5:] if path.startswith("file:") else path
-    if "://" not in path and not os.path.exists(local):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """Path of table ``name`` under ``root``: ``<root>/<name>`` when only that exists, else ``<root>/<name>.parquet``."""
+    plain = f"{root.rstrip('/')}/{name}"
+    return plain if not fs.exists(spark, f"{plain}.parquet") and fs.exists(spark, plain) else f"{plain}.parquet"
+
+
+def scan_table(spark: SparkSession, root: str, name: str, optional: bool = False) -> DataFrame:
+    """Read one table with its fixed schema (no inference).
+
+    A missing table is an error, unless it is ``optional``: then it reads as empty.
+    """
+    path = table_path(spark, root, name)
+    if optional and not fs.exists(spark, path):
+        return spark.createDataFrame([], SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

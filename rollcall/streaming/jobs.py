@@ -11,8 +11,6 @@ jobs run with ``availableNow`` triggers: process everything present, then stop.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,18 +25,21 @@ from ..sources.store import TableStore
 from ..sources.tables import LISTING_PAGES, RECORD_PAGES, VOTE, scan_table, table_path, write_table
 
 
-def stream_path(root: str, name: str) -> str:
+#: New files that one micro-batch takes, at most.
+FILES_PER_BATCH = 100
+
+
+def stream_path(spark: SparkSession, root: str, name: str) -> str:
     """A path the file stream source accepts: the table folder, or an exact glob for a single file."""
-    path = table_path(root, name)
-    local = path[5:] if path.startswith("file:") else path
-    if "://" not in path and os.path.isfile(local):
+    path = table_path(spark, root, name)
+    if fs.is_file(spark, path):
         return f"{path[:-1]}[{path[-1]}]"
     return path
 
 
-def read_stream(spark: SparkSession, root: str, name: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, root: str, name: str, schema: T.StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(stream_path(root, name)))
+            .parquet(stream_path(spark, root, name)))
 
 
 def run_batches(stream: DataFrame, checkpoint: str, fn) -> None:
@@ -171,7 +172,7 @@ def stream_record_ingest(spark: SparkSession, root: str, store: TableStore | Non
     if store is None:
         store = TableStore(spark, f"{work}/store")
         if not all(fs.is_complete(spark, store.path(n)) for n in ("agenda", "resolution", "vote")):
-            TableStore.create(spark, store.root, *(scan_table(spark, root, n) for n in ("agenda", "resolution", "vote")),
+            TableStore.create(spark, store.root, *(scan_table(spark, root, n, optional=True) for n in ("agenda", "resolution", "vote")),
                               mode="overwrite")
 
     def load(df: DataFrame, bid: int) -> None:
