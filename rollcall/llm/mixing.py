@@ -70,6 +70,7 @@ def mix_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", s
     key = row_key(doc_id, text)
     rows = staged(docs.select(
         F.struct(*[F.col(f"`{c}`") for c in columns]).alias("doc"), F.col(source).alias("source"), key.alias("key"),
+        F.col(source).isNull().alias("unnamed"), F.coalesce(F.col(source).cast("string"), F.lit("")).alias("name"),
         F.shiftrightunsigned(key, 64 - SLICE_BITS).alias("slice"),
         F.regexp_count(text_of(text), F.lit(WORD)).cast("long").alias("size")), "mix-sizes")
     slices = staged(rows.groupBy("source", "slice").agg(F.sum("size").alias("slice_size")), "mix-slices")
@@ -77,10 +78,12 @@ def mix_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", s
     before = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = slices.select("source", "slice", F.coalesce(F.sum("slice_size").over(before), F.lit(0)).alias("slice_start"))
     plan = starts.alias("a").join(targets.alias("b"), F.expr("a.source <=> b.source")).select(
-        F.col("a.source").alias("plan_source"), F.col("slice").alias("plan_slice"), "slice_start", "source_size", "place", "target")
-    within = Window.partitionBy("source", "slice").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
+        F.col("a.source").isNull().alias("unnamed"), F.coalesce(F.col("a.source").cast("string"), F.lit("")).alias("name"),
+        "slice", "slice_start", "source_size", "place", "target")
+    # The window and the join share their keys, so the texts are shuffled once for both.
+    within = Window.partitionBy("unnamed", "name", "slice").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
     placed = (rows.withColumn("start", F.coalesce(F.sum("size").over(within), F.lit(0)))
-              .join(plan, F.expr("source <=> plan_source AND slice = plan_slice"))
+              .join(plan, ["unnamed", "name", "slice"])
               .withColumn("start", F.col("start") + F.col("slice_start")))
     whole = F.round("target").cast("long")
     from_rate = _cycle([a for a, _ in schedules], F.col("place"))

@@ -100,35 +100,48 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MOST_BITS) -> DataFrame
     return postings.where(F.size("fps") > 1).select("fps").mapInArrow(search, "a long, b long").distinct()
 
 
-def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle: int = 4,
-                    max_bits: int = MOST_BITS, keep: list[str] | None = None) -> DataFrame:
-    """``doc``, ``row``, ``fingerprint`` (long), ``component`` and ``component_id`` for every row of ``docs``.
-
-    Rows whose fingerprints differ in at most ``max_bits`` bits are linked; a
-    component is what links connect, named by its smallest document id (null if it
-    has none).  ``doc`` holds the columns named in ``keep``, all when not given;
-    ``row`` is unique, also for repeated rows.  Texts without words, null included,
-    have fingerprint 0 and are linked like any other.
-    """
+def _fingerprinted(docs: DataFrame, text: str, doc_id: str, shingle: int, columns: list[str]) -> DataFrame:
+    """``doc``, ``id``, a unique ``row`` and ``fingerprint`` for every row of ``docs``, as a stored table."""
     @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(t.as_py(), shingle) for t in texts], pa.int64())
 
-    columns = docs.columns if keep is None else keep
-    rows = staged(docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("doc"), F.col(doc_id).alias("id"),
+    return staged(docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("doc"), F.col(doc_id).alias("id"),
                               F.monotonically_increasing_id().alias("row"),
                               fingerprints(F.col(text).cast("binary")).alias("fingerprint")), "fingerprints")
+
+
+def _groups(rows: DataFrame, max_bits: int) -> DataFrame:
+    """(fingerprint, component, component_id) for every distinct fingerprint of ``rows``."""
     prints = rows.groupBy(F.col("fingerprint").alias("fp")).agg(F.min("id").alias("id"))
     linked = connected_components(fingerprint_links(prints, max_bits), "a", "b")
     members = staged(prints.join(linked, F.col("fp") == F.col("node"), "left").select(
         "fp", "id", F.coalesce("component", "fp").alias("component")), "fingerprint-components")
     names = members.groupBy("component").agg(F.min("id").alias("component_id"))
-    groups = members.select(F.col("fp").alias("fingerprint"), "component").join(names, "component")
-    return rows.join(groups, "fingerprint").select("doc", "id", "row", "fingerprint", "component", "component_id")
+    return members.select(F.col("fp").alias("fingerprint"), "component").join(names, "component")
+
 
+def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle: int = 4,
+                    max_bits: int = MOST_BITS, keep: list[str] | None = None) -> DataFrame:
+    """``doc``, ``fingerprint`` (long), ``component`` and ``component_id`` for every row of ``docs``.
 
-def first_of_each_group(grouped: DataFrame) -> DataFrame:
-    """The input rows of ``near_duplicates``, one for each component: that with the smallest id."""
+    Rows whose fingerprints differ in at most ``max_bits`` bits are linked; a
+    component is what links connect, named by its smallest document id (null if it
+    has none).  ``doc`` holds the columns named in ``keep``, all when not given.
+    Texts without words, null included, have fingerprint 0 and are linked like any other.
+    """
+    rows = _fingerprinted(docs, text, doc_id, shingle, docs.columns if keep is None else keep)
+    return rows.join(_groups(rows, max_bits), "fingerprint").select("doc", "fingerprint", "component", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle: int = 4,
+                         max_bits: int = MOST_BITS) -> DataFrame:
+    """The rows of ``docs``, one for each component of ``near_duplicates``: that with the smallest id.
+
+    A row without an id stays only if no row of its component has one; of equal rows one stays.
+    """
+    rows = _fingerprinted(docs, text, doc_id, shingle, docs.columns)
     order = F.struct(F.col("id").isNull(), "id", "row")
-    first = grouped.groupBy("component").agg(F.min(order).alias("first")).select(F.col("first.row").alias("row"))
-    return grouped.join(first, "row", "left_semi").select("doc.*")
+    first = rows.select("id", "row", "fingerprint").join(_groups(rows, max_bits), "fingerprint").groupBy("component").agg(
+        F.min(order).alias("first")).select(F.col("first.row").alias("row"))
+    return rows.join(first, "row", "left_semi").select("doc.*")

@@ -5,7 +5,7 @@ import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rollcall.llm.simhash import byte_triples, fingerprint, first_of_each_group, linked_pairs, near_duplicates
+from rollcall.llm.simhash import byte_triples, drop_near_duplicates, fingerprint, linked_pairs, near_duplicates
 
 
 def slow_fingerprint(text):
@@ -89,8 +89,8 @@ def test_odd_rows(odd_documents, no_documents):
     found = near_duplicates(odd_documents).select("doc.doc_id", "component_id", "fingerprint").collect()
     assert len(found) == odd_documents.count()
     assert {r["component_id"] for r in found if r["fingerprint"] == 0} == {3}
-    kept = first_of_each_group(near_duplicates(odd_documents))
+    kept = drop_near_duplicates(odd_documents)
     assert kept.columns == odd_documents.columns
     ids = [r["doc_id"] for r in kept.collect()]
     assert ids.count(1) == 1 and ids.count(2) == 0 and ids.count(3) == 1 and 4 not in ids
-    assert first_of_each_group(near_duplicates(no_documents)).isEmpty()
+    assert drop_near_duplicates(no_documents).isEmpty()
