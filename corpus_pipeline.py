@@ -14,7 +14,7 @@ from rollcall.llm.decontaminate import find_benchmark_text
 from rollcall.llm.mixing import mix_documents, training_stream
 from rollcall.llm.quality import judge_documents
 from rollcall.llm.sharding import shard_documents
-from rollcall.llm.simhash import first_of_each_group, near_duplicates
+from rollcall.llm.simhash import drop_near_duplicates
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -24,7 +24,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group whose fingerprints differ in at most four bits."""
-    return first_of_each_group(near_duplicates(docs, shingle=4, max_bits=4))
+    return drop_near_duplicates(docs, shingle=4, max_bits=4)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
