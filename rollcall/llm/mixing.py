@@ -68,11 +68,13 @@ def mix_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", s
     """
     columns = docs.columns if keep is None else keep
     key = row_key(doc_id, text)
-    rows = staged(docs.select(
+    rows = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in columns]).alias("doc"), F.col(source).alias("source"), key.alias("key"),
         F.col(source).isNull().alias("unnamed"), F.coalesce(F.col(source).cast("string"), F.lit("")).alias("name"),
         F.shiftrightunsigned(key, 64 - SLICE_BITS).alias("slice"),
-        F.regexp_count(text_of(text), F.lit(WORD)).cast("long").alias("size")), "mix-sizes")
+        F.regexp_count(text_of(text), F.lit(WORD)).cast("long").alias("size"))
+    # Whole texts are not stored once more; their words are counted again instead.
+    rows = rows if keep is None else staged(rows, "mix-sizes")
     slices = staged(rows.groupBy("source", "slice").agg(F.sum("size").alias("slice_size")), "mix-slices")
     targets = source_targets(slices.groupBy("source").agg(F.sum("slice_size").alias("source_size")), weights, share, max_passes)
     before = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)

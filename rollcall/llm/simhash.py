@@ -16,11 +16,11 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
-from .common import shuffle_partitions, staged
+from .common import row_key, shuffle_partitions, staged
 
 HASH_SEED = 42
 BYTES = 8
@@ -101,13 +101,13 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MOST_BITS) -> DataFrame
 
 
 def _fingerprinted(docs: DataFrame, text: str, doc_id: str, shingle: int, columns: list[str]) -> DataFrame:
-    """``doc``, ``id``, a unique ``row`` and ``fingerprint`` for every row of ``docs``, as a stored table."""
+    """``doc``, ``id``, ``key`` and ``fingerprint`` for every row of ``docs``, as a stored table."""
     @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(t.as_py(), shingle) for t in texts], pa.int64())
 
-    return staged(docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("doc"), F.col(doc_id).alias("id"),
-                              F.monotonically_increasing_id().alias("row"),
+    return staged(docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("doc") if columns else F.lit(0).alias("doc"), F.col(doc_id).alias("id"),
+                              row_key(doc_id, text).alias("key"),
                               fingerprints(F.col(text).cast("binary")).alias("fingerprint")), "fingerprints")
 
 
@@ -140,8 +140,10 @@ def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc
 
     A row without an id stays only if no row of its component has one; of equal rows one stays.
     """
-    rows = _fingerprinted(docs, text, doc_id, shingle, docs.columns)
-    order = F.struct(F.col("id").isNull(), "id", "row")
-    first = rows.select("id", "row", "fingerprint").join(_groups(rows, max_bits), "fingerprint").groupBy("component").agg(
-        F.min(order).alias("first")).select(F.col("first.row").alias("row"))
-    return rows.join(first, "row", "left_semi").select("doc.*")
+    rows = _fingerprinted(docs, text, doc_id, shingle, [])
+    order = F.struct(F.col("id").isNull(), "id", "key")
+    first = rows.join(_groups(rows, max_bits), "fingerprint").groupBy("component").agg(
+        F.min(order).alias("first")).select(F.col("first.key").alias("key"))
+    kept = docs.select(F.struct("*").alias("doc"), row_key(doc_id, text).alias("key")).join(first, "key", "left_semi")
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    return kept.withColumn("copy", copy).where("copy = 1").select("doc.*")
