@@ -94,9 +94,8 @@ def judge_documents(docs: DataFrame, text: str = "text", host: str = "source", k
     stats = document_rules(text_statistics(docs, text)).withColumn("host", F.col(f"doc.{host}"))
     if keep is not None:
         stats = stats.withColumn("doc", F.struct(*[F.col(f"doc.{c}") for c in keep]))
-    # Whole texts are not stored once more: only the verdicts are, and the rules run again below.
-    judged = stats if keep is None else staged(stats, "document-rules")
-    seen = staged(stats.select("host", "failed"), "host-failures") if keep is None else judged
-    bad = host_verdicts(seen).where("distrusted").select("host", F.lit(True).alias("distrusted"))
+    # Stored, so that no filter on the verdict is pushed below the rules and runs them many times over.
+    judged = staged(stats, "document-rules")
+    bad = host_verdicts(judged).where("distrusted").select("host", F.lit(True).alias("distrusted"))
     verdict = ~F.col("base_failed") & ~(F.coalesce("distrusted", F.lit(False)) & F.col("failed"))
     return judged.join(bad, "host", "left").withColumn("kept", verdict).drop("distrusted", "failed", "host")
