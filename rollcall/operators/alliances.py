@@ -15,25 +15,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .pairs import block_masks, common, pair_counts
+from .pairs import block_masks, common, group_masks, pair_counts
 
 
-def decisive_marks(vote: DataFrame, group: DataFrame | None = None, group_cols: Sequence[str] = (),
-                   distinct: bool = True) -> DataFrame:
-    """Distinct (group..., resolution_id, country, yes) of vote rows with yes or no set.
+def decisive_marks(vote: DataFrame) -> DataFrame:
+    """Distinct (resolution_id, country, yes) of vote rows with yes or no set.
 
-    ``group`` optionally maps resolution ids to group values (a year, an agenda): it
-    holds ``resolution_id`` and the group columns, and an id in several groups
-    counts in each.  The distinct runs as a partial aggregate before its shuffle, so
-    a resolution appended many times over shrinks to one row per country early.
-    With ``distinct=False`` repeats are left in, for consumers (the bitmap masks)
-    that ignore them anyway.
+    The distinct runs as a partial aggregate before its shuffle, so a resolution
+    appended many times over shrinks to one row per country early.
     """
-    marks = vote.where(F.col("yes") | F.col("no")).select("resolution_id", "country", "yes")
-    if group is not None:
-        marks = marks.join(group.select("resolution_id", *group_cols).distinct(), "resolution_id")
-    marks = marks.select(*group_cols, "resolution_id", "country", "yes")
-    return marks.distinct() if distinct else marks
+    return vote.where(F.col("yes") | F.col("no")).select("resolution_id", "country", "yes").distinct()
 
 
 def abstentions(vote: DataFrame) -> DataFrame:
@@ -42,8 +33,15 @@ def abstentions(vote: DataFrame) -> DataFrame:
             .select("resolution_id", "country").distinct())
 
 
-def _decisive_masks(marks: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
-    return block_masks(marks, {"y": F.col("yes"), "n": ~F.col("yes")}, group_cols)
+def decisive_masks(vote: DataFrame, groups: DataFrame | None = None, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Bitmaps of the resolutions each country voted yes (``y``) and no (``n``) on.
+
+    ``groups`` optionally maps resolution ids to group values (a year, an agenda): it
+    holds ``resolution_id`` and the group columns, and an id in several groups
+    counts in each.
+    """
+    masks = block_masks(vote.where(F.col("yes") | F.col("no")), {"y": F.col("yes"), "n": ~F.col("yes")})
+    return masks if groups is None else group_masks(masks, groups, group_cols)
 
 
 def _alliance(a, b):
@@ -58,16 +56,14 @@ def _opposed(a, b):
     return common(a("y"), b("n")) + common(a("n"), b("y"))
 
 
-def pair_agreement(marks: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+def pair_agreement(masks: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """alliance, shared and opposed for every ordered pair sharing a decided resolution."""
-    masks = _decisive_masks(marks, group_cols)
     return pair_counts(masks, {"alliance": _alliance, "shared": _shared, "opposed": _opposed}, group_cols)
 
 
 def alliance_matrix(vote: DataFrame) -> DataFrame:
     """(country1, country2, alliance) for every ordered pair that agreed at least once."""
-    masks = _decisive_masks(decisive_marks(vote, distinct=False))
-    counts = pair_counts(masks, {"alliance": _alliance})
+    counts = pair_counts(decisive_masks(vote), {"alliance": _alliance})
     return counts.where(F.col("alliance") > 0).select("country1", "country2", "alliance")
 
 
@@ -108,8 +104,8 @@ def resolution_years(resolution: DataFrame) -> DataFrame:
 
 
 def alliance_matrix_by_year(vote: DataFrame, resolution: DataFrame) -> DataFrame:
-    marks = decisive_marks(vote, resolution_years(resolution), ["year"], distinct=False)
-    counts = pair_counts(_decisive_masks(marks, ["year"]), {"alliance": _alliance}, ["year"])
+    masks = decisive_masks(vote, resolution_years(resolution), ["year"])
+    counts = pair_counts(masks, {"alliance": _alliance}, ["year"])
     return counts.where(F.col("alliance") > 0).select("year", "country1", "country2", "alliance")
 
 
@@ -120,23 +116,21 @@ def alliance_matrix_by_agenda(vote: DataFrame, resolution: DataFrame) -> DataFra
                       F.coalesce(F.col("agenda_id"), F.lit(0)).alias("agenda_key"),
                       F.col("agenda_id").isNull().alias("agenda_null")).distinct())
     cols = ["agenda_key", "agenda_null"]
-    marks = decisive_marks(vote, groups, cols, distinct=False)
-    counts = pair_counts(_decisive_masks(marks, cols), {"alliance": _alliance}, cols)
+    counts = pair_counts(decisive_masks(vote, groups, cols), {"alliance": _alliance}, cols)
     return counts.where(F.col("alliance") > 0).select(
         F.when(~F.col("agenda_null"), F.col("agenda_key")).cast("long").alias("agenda_id"),
         "country1", "country2", "alliance")
 
 
 def agreement_rate_matrix(vote: DataFrame) -> DataFrame:
-    stats = pair_agreement(decisive_marks(vote, distinct=False))
+    stats = pair_agreement(decisive_masks(vote))
     return stats.where(F.col("shared") > 0).select(
         "country1", "country2", "alliance", "shared",
         (F.col("alliance") / F.col("shared")).cast("double").alias("agreement_rate"))
 
 
 def disagreement_matrix(vote: DataFrame) -> DataFrame:
-    masks = _decisive_masks(decisive_marks(vote, distinct=False))
-    counts = pair_counts(masks, {"opposed": _opposed})
+    counts = pair_counts(decisive_masks(vote), {"opposed": _opposed})
     return counts.where(F.col("opposed") > 0).select("country1", "country2", "opposed")
 
 
@@ -164,8 +158,8 @@ def rolling_alliance(vote: DataFrame, resolution: DataFrame, width: int = 3) ->
     end_years = dated.select(F.col("year").alias("end_year")).distinct()
     windows = (years.select("resolution_id", F.explode(F.sequence(F.col("year"), F.col("year") + (width - 1))).alias("end_year"))
                .join(end_years, "end_year", "left_semi"))
-    marks = decisive_marks(vote, windows, ["end_year"], distinct=False)
-    counts = pair_counts(_decisive_masks(marks, ["end_year"]), {"alliance": _alliance}, ["end_year"])
+    masks = decisive_masks(vote, windows, ["end_year"])
+    counts = pair_counts(masks, {"alliance": _alliance}, ["end_year"])
     return counts.where(F.col("alliance") > 0).select(
         F.col("end_year").cast("int").alias("end_year"), "country1", "country2", "alliance")
 
@@ -175,8 +169,7 @@ def alliance_shift(vote: DataFrame, resolution: DataFrame, split: dt.date = dt.d
     periods = (resolution.where(F.col("vote_date").isNotNull() & F.col("id").isNotNull())
                .select(F.col("id").alias("resolution_id"),
                        (F.col("vote_date") >= F.lit(split)).alias("after")).distinct())
-    marks = decisive_marks(vote, periods, ["after"], distinct=False)
-    stats = pair_agreement(marks, ["after"]).where(F.col("shared") > 0)
+    stats = pair_agreement(decisive_masks(vote, periods, ["after"]), ["after"]).where(F.col("shared") > 0)
     rate = (F.col("alliance") / F.col("shared")).cast("double")
     before = stats.where(~F.col("after")).select("country1", "country2", rate.alias("rate_before"))
     after = stats.where(F.col("after")).select("country1", "country2", rate.alias("rate_after"))
@@ -195,11 +188,11 @@ def agenda_polarisation(vote: DataFrame, resolution: DataFrame, agenda: DataFram
                       F.coalesce(F.col("agenda_id"), F.lit(0)).alias("agenda_key"),
                       F.col("agenda_id").isNull().alias("agenda_null")).distinct())
     cols = ["agenda_key", "agenda_null"]
-    marks = decisive_marks(vote, groups, cols)
-    stats = pair_agreement(marks, cols).where(F.col("shared") > 0).groupBy(*cols).agg(
+    masks = decisive_masks(vote, groups, cols)
+    stats = pair_agreement(masks, cols).where(F.col("shared") > 0).groupBy(*cols).agg(
         F.sum("opposed").alias("opposed"), F.sum("shared").alias("shared"), F.count(F.lit(1)).alias("n_pairs"))
-    n_res = marks.select(*cols, "resolution_id").distinct().groupBy(*cols).agg(
-        F.count(F.lit(1)).cast("long").alias("n_resolutions"))
+    decided = masks.groupBy(*cols, "blk").agg(F.bit_or(F.col("y").bitwiseOR(F.col("n"))).alias("any"))
+    n_res = decided.groupBy(*cols).agg(F.sum(F.bit_count("any")).cast("long").alias("n_resolutions"))
     titles = agenda.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("agenda_id")).agg(F.min("title").alias("title"))
     out = stats.join(n_res, cols).select(
         F.when(~F.col("agenda_null"), F.col("agenda_key")).cast("long").alias("agenda_id"), "n_resolutions",

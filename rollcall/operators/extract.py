@@ -10,7 +10,7 @@ Catalyst cannot see inside it.
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,7 +45,7 @@ def identify_records(pages: DataFrame, host: str = HOST) -> DataFrame:
 
 def usable_pages(pages: DataFrame, host: str = HOST) -> DataFrame:
     """Pages with status 200 and a valid record url, with their record_id."""
-    return identify_records(pages, host).where(F.col("reason").isNull()).drop("reason")
+    return identify_records(pages.where(F.col("status") == 200), host).where(F.col("reason").isNull()).drop("reason")
 
 
 def winning_pages(pages: DataFrame, host: str = HOST, record_ids: DataFrame | None = None) -> DataFrame:
@@ -184,6 +184,11 @@ def record_rows(parsed: DataFrame) -> DataFrame:
     return parsed.select("record_id", "title", "agenda", "vote_date", "has_vote", "reason")
 
 
+def _ballot_country(ballot: Column) -> Column:
+    voter = F.length(F.substring_index(ballot, " ", 1)) <= 1
+    return F.when(voter, ballot.substr(F.lit(3), F.length(ballot))).otherwise(ballot)
+
+
 def decode_ballots(ballots: DataFrame, col: str = "ballot") -> DataFrame:
     """Add code, country, yes, no and absent from each ballot string.
 
@@ -197,7 +202,7 @@ def decode_ballots(ballots: DataFrame, col: str = "ballot") -> DataFrame:
     return ballots.select(
         "*",
         code.alias("code"),
-        F.when(voter, F.expr(f"substring({col}, 3)")).otherwise(b).alias("country"),
+        _ballot_country(b).alias("country"),
         (voter & (code == "Y")).alias("yes"),
         (voter & (code == "N")).alias("no"),
         (voter & (code == "A")).alias("absent"),
@@ -232,16 +237,17 @@ def reject_summary(pages: DataFrame, host: str = HOST) -> DataFrame:
         F.bool_or(F.col("status") == 200).alias("ok"))
     unavailable = per_record.where(~F.col("ok")).agg(F.count(F.lit(1)).alias("n")).select(
         F.lit("unavailable").alias("reason"), F.lit("record").alias("unit"), "n")
-    parsed = parse_archive(pages, host)
-    recs = parsed.select("reason", "has_vote")
-    by_reason = recs.where(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("n")).select(
-        "reason", F.lit("record").alias("unit"), "n")
-    no_vote = recs.where(~F.col("has_vote")).agg(F.count(F.lit(1)).alias("n")).select(
-        F.lit("no_vote").alias("reason"), F.lit("record").alias("unit"), "n")
-    _, repeats = first_ballots(explode_ballots(parsed))
-    repeated = repeats.agg(F.count(F.lit(1)).alias("n")).select(
-        F.lit("repeated_country").alias("reason"), F.lit("ballot").alias("unit"), "n")
-    out = bad_url.unionByName(unavailable).unionByName(by_reason).unionByName(no_vote).unionByName(repeated)
+    # All counts of parsed records come from one aggregate, so every page is parsed once.
+    countries = F.transform("ballots", _ballot_country)
+    repeats = F.when(F.col("has_vote"), F.size("ballots") - F.size(F.array_distinct(countries))).otherwise(0)
+    totals = parse_archive(pages, host).agg(
+        F.count_if(F.col("reason") == "no_agenda").alias("no_agenda"), F.count_if(F.col("reason") == "bad_date").alias("bad_date"),
+        F.count_if(~F.col("has_vote")).alias("no_vote"), F.coalesce(F.sum(repeats), F.lit(0)).alias("repeated_country"))
+    units = {"no_agenda": "record", "bad_date": "record", "no_vote": "record", "repeated_country": "ballot"}
+    counts = totals.select(F.inline(F.array(*[
+        F.struct(F.lit(reason).alias("reason"), F.lit(unit).alias("unit"), F.col(reason).cast("long").alias("n"))
+        for reason, unit in units.items()])))
+    out = bad_url.unionByName(unavailable).unionByName(counts)
     return out.where(F.col("n") > 0).select("reason", "unit", F.col("n").cast("long").alias("n"))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .alliances import decisive_marks, pair_agreement
+from .alliances import decisive_marks, decisive_masks, pair_agreement
 from .graph import checkpointed
 from .pairs import block_masks, common
 
@@ -53,9 +53,9 @@ def similar_pairs(vote: DataFrame, threshold: float = 0.9, n_hashes: int = 128,
              .select("country1", "country2").distinct())
     masks = block_masks(sets.withColumn("yes", F.lit(True)), {"y": F.col("yes")})
     sizes = sets.groupBy("country").agg(F.count(F.lit(1)).alias("n"))
-    m1 = masks.select("bucket", "blk", F.col("country").alias("country1"), F.col("y").alias("y1"))
-    m2 = masks.select("bucket", "blk", F.col("country").alias("country2"), F.col("y").alias("y2"))
-    inter = (cands.join(m1, "country1").join(m2, ["country2", "bucket", "blk"])
+    m1 = masks.select("blk", F.col("country").alias("country1"), F.col("y").alias("y1"))
+    m2 = masks.select("blk", F.col("country").alias("country2"), F.col("y").alias("y2"))
+    inter = (cands.join(m1, "country1").join(m2, ["country2", "blk"])
              .groupBy("country1", "country2").agg(F.sum(common(F.col("y1"), F.col("y2"))).alias("i")))
     scored = (inter.join(sizes.select(F.col("country").alias("country1"), F.col("n").alias("n1")), "country1")
               .join(sizes.select(F.col("country").alias("country2"), F.col("n").alias("n2")), "country2")
@@ -123,7 +123,7 @@ def ideal_points(vote: DataFrame, rounds: int = 60, tol: float = 1e-9) -> DataFr
     (mean 0, unit variance) and oriented so that frequent yes voters score positive.
     """
     values = checkpointed(vote_values(vote))
-    pairs = pair_agreement(decisive_marks(vote)).select(
+    pairs = pair_agreement(decisive_masks(vote)).select(
         F.col("country1").alias("c1"), F.col("country2").alias("c2"),
         (F.col("alliance") - F.col("opposed")).cast("double").alias("g"))
     diagonal = values.where(F.col("v") != 0).groupBy("country").agg(F.count(F.lit(1)).cast("double").alias("g")).select(

@@ -5,17 +5,16 @@ which both hold some mark (both yes, both no, both abstained, ...).  The plain w
 a self-join of marks on the resolution, which emits y(y-1) + n(n-1) rows per
 resolution and grows with the square of the number of voters.
 
-Here resolutions are first numbered densely inside hash buckets and cut into
-blocks of 64.  Each (block, country) becomes one row holding a 64-bit mask per mark
-channel, and the self-join runs on the block: one joined row covers 64 resolutions,
-and ``bit_count(a & b)`` counts the shared ones.  The join stays an ordinary
-shuffle join on the block key, every aggregate is partial before its shuffle, and
-no group is bounded by anything but the number of countries.
+Here 64 neighbouring resolution ids form a block.  Each (block, country) becomes one
+row holding a 64-bit mask per mark channel, straight from one scan of the items, and
+the self-join runs on the block: one joined row covers 64 resolutions, and
+``bit_count(a & b)`` counts the shared ones.  Counts by group (a year, an agenda) start
+from the same masks, whose bits move to blocks of their group, so the items themselves
+are never joined.  Sparse ids stay right but fill their blocks poorly.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,78 +22,52 @@ from pyspark.sql import functions as F
 
 from ..session import work_partitions
 
-BLOCK_BITS = 64
-IDS_PER_BUCKET = 4096
-# The block index (one row per resolution and group) is broadcast to the mask
-# aggregation only below this many rows, about 100 MB; above it the join is a
-# sort-merge join, where adaptive execution splits a skewed resolution.
-BROADCAST_INDEX_ROWS = 4_000_000
+#: A block holds 2^6 ids, one for each bit of a mask.
+BLOCK_BITS = 6
+#: Ids of a group are numbered within ranges of 2^16 ids, so no window grows with the data.
+RANGE_BITS = 16
 
 
-def _key_counts(keys: DataFrame, group_cols: Sequence[str]) -> tuple[int, int]:
-    """(estimated distinct keys, hash buckets per group) from one cheap aggregate.
+def _bit(place: Column) -> Column:
+    return (place.bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))).cast("int")
 
-    Buckets are sized so that one holds about IDS_PER_BUCKET resolutions, which
-    keeps the numbering windows small at any scale without a global sort.
-    """
-    aggs = [F.approx_count_distinct(F.struct(*group_cols, "resolution_id"), 0.05).alias("n")]
-    if group_cols:
-        aggs.append(F.approx_count_distinct(F.struct(*group_cols), 0.05).alias("g"))
-    row = keys.agg(*aggs).first()
-    n = row["n"] or 0
-    groups = (row["g"] or 1) if group_cols else 1
-    return n, max(1, math.ceil(n / groups / IDS_PER_BUCKET))
 
+def block_masks(items: DataFrame, channels: Mapping[str, Column]) -> DataFrame:
+    """One row per (blk, country) with a 64-bit mask per channel.
 
-def _bucket_count(keys: DataFrame, group_cols: Sequence[str]) -> int:
-    return _key_counts(keys, group_cols)[1]
+    ``items`` holds ``resolution_id``, ``country`` and whatever the channel conditions
+    read; bit b of channel c is set when some item of that resolution satisfies c.
+    Items may repeat: ``bit_or`` ignores repeats, and its partial aggregate drops them
+    on the map side.  Items without a resolution are left out.
+    """
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), _bit(F.col("resolution_id")))
+    aggs = [F.bit_or(F.when(cond, one).otherwise(F.lit(0).cast("long"))).alias(name) for name, cond in channels.items()]
+    return items.where(F.col("resolution_id").isNotNull()).groupBy(
+        F.shiftright("resolution_id", BLOCK_BITS).alias("blk"), "country").agg(*aggs)
 
 
-def block_index(keys: DataFrame, group_cols: Sequence[str] = (), n_buckets: int | None = None) -> DataFrame:
-    """Give each distinct (group, resolution_id) a block and a bit.
+def group_masks(masks: DataFrame, groups: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """The masks of :func:`block_masks` once for each group, as (group cols, blk, country, channels).
 
-    Returns group cols, ``resolution_id``, ``bucket``, ``blk`` and ``bit``.  Inside a
-    (group, bucket) resolutions are numbered in id order, so blocks are full except
-    the last one of each bucket.
-    """
-    group_cols = list(group_cols)
-    keys = keys.select(*group_cols, "resolution_id").distinct()
-    if n_buckets is None:
-        n_buckets = _bucket_count(keys, group_cols)
-    bucket = F.pmod(F.xxhash64(*group_cols, "resolution_id"), F.lit(n_buckets)) if n_buckets > 1 else F.lit(0).cast("long")
-    keyed = keys.withColumn("bucket", bucket)
-    order = Window.partitionBy(*group_cols, "bucket").orderBy("resolution_id")
-    numbered = keyed.withColumn("_rn", F.row_number().over(order) - 1)
-    return numbered.select(
-        *group_cols, "resolution_id", "bucket",
-        F.floor(F.col("_rn") / BLOCK_BITS).cast("long").alias("blk"),
-        (F.col("_rn") % BLOCK_BITS).cast("int").alias("bit"),
-    )
-
-
-def block_masks(items: DataFrame, channels: Mapping[str, Column], group_cols: Sequence[str] = (),
-                index: DataFrame | None = None, n_buckets: int | None = None) -> DataFrame:
-    """One row per (group, bucket, blk, country) with a 64-bit mask per channel.
-
-    ``items`` holds group cols, ``resolution_id``, ``country`` and whatever the channel
-    conditions read; bit b of channel c is set when some item of that resolution
-    satisfies c.  Items may repeat: ``bit_or`` ignores repeats, and its partial
-    aggregate drops them on the map side.
+    ``groups`` maps ``resolution_id`` to the group columns; an id in several groups
+    counts in each.  The ids of a group are numbered anew, so that its blocks are full
+    even where its ids lie far apart.
     """
-    group_cols = list(group_cols)
-    n_ids = None
-    if index is None:
-        keys = items.select(*group_cols, "resolution_id").distinct()
-        if n_buckets is None:
-            n_ids, n_buckets = _key_counts(keys, group_cols)
-        index = block_index(keys, group_cols, n_buckets)
-    if n_ids is not None and n_ids <= BROADCAST_INDEX_ROWS:
-        index = F.broadcast(index)
-    joined = items.join(index, on=[*group_cols, "resolution_id"], how="inner")
-    one = F.expr("shiftleft(1L, bit)")
-    aggs = [F.bit_or(F.when(cond, one).otherwise(F.lit(0).cast("long"))).alias(name)
-            for name, cond in channels.items()]
-    return joined.groupBy(*group_cols, "bucket", "blk", "country").agg(*aggs)
+    channels = [c for c in masks.columns if c not in ("blk", "country")]
+    ids = groups.where(F.col("resolution_id").isNotNull()).select(*group_cols, "resolution_id").distinct()
+    ids = ids.withColumn("_range", F.shiftright("resolution_id", RANGE_BITS))
+    place = (F.row_number().over(Window.partitionBy(*group_cols, "_range").orderBy("resolution_id")) - 1).cast("long")
+    index = ids.withColumn("_place", place).select(
+        *group_cols, F.shiftright("resolution_id", BLOCK_BITS).alias("blk"), _bit(F.col("resolution_id")).alias("_from"),
+        (F.shiftleft("_range", RANGE_BITS - BLOCK_BITS) + F.shiftright("_place", BLOCK_BITS)).alias("_blk"),
+        _bit(F.col("_place")).alias("_to"))
+
+    def moved(channel: str) -> Column:
+        return F.expr(f"shiftleft(shiftright(`{channel}`, _from) & 1L, _to)").alias(channel)
+
+    marks = masks.join(index, "blk").select(*group_cols, F.col("_blk").alias("blk"), "country", *map(moved, channels))
+    marked = F.greatest(*[F.col(c) != 0 for c in channels], F.lit(False))
+    return marks.where(marked).groupBy(*group_cols, "blk", "country").agg(*[F.bit_or(c).alias(c) for c in channels])
 
 
 PairMeasure = Callable[[Callable[[str], Column], Callable[[str], Column]], Column]
@@ -108,7 +81,7 @@ def pair_counts(masks: DataFrame, measures: Mapping[str, PairMeasure], group_col
     ``country2`` and one bigint per measure; pairs sharing no block give no row.
     """
     group_cols = list(group_cols)
-    key = [*group_cols, "bucket", "blk"]
+    key = [*group_cols, "blk"]
     channels = [c for c in masks.columns if c not in (*key, "country")]
     # Masks are small in bytes but the join multiplies them by the countries per
     # block; hash them by block into a fixed number of partitions so the join and

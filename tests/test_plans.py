@@ -7,6 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from rollcall.operators import alliances as al
+from rollcall.operators.extract import reject_summary
 from rollcall.sources.tables import VOTE, scan_table
 
 
@@ -37,6 +38,20 @@ def test_scan_prunes_columns_and_pushes_the_filter(spark, sf001):
     assert "PushedFilters: [Or(EqualTo(yes,true),EqualTo(no,true))" in text
 
 
+def test_votes_are_scanned_once_and_joined_only_as_masks(spark, sf001):
+    vote, resolution = (scan_table(spark, sf001, name) for name in ("vote", "resolution"))
+    masks = al.decisive_masks(vote)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in masks and masks.count("Relation") == 1
+    by_year = al.decisive_masks(vote, al.resolution_years(resolution), ["year"])._jdf.queryExecution().optimizedPlan().toString()
+    assert by_year.count("Join") == 1 and "bit_or" in by_year.split("Join")[1]
+
+
+def test_reject_summary_parses_pages_once_and_pushes_the_status(spark, sf001):
+    text = reject_summary(scan_table(spark, sf001, "record_pages"))._jdf.queryExecution().executedPlan().toString()
+    assert text.count("MapInArrow") == 1
+    assert "EqualTo(status,200)" in text
+
+
 ballots = st.lists(st.tuples(st.integers(1, 140), st.sampled_from(["A", "B", "C", "D", " A", ""]),
                              st.sampled_from(["Y", "N", "A", "-", "YN"])), min_size=0, max_size=120)
 
