@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.extract import HOST
 from ..session import new_work_dir
+from ..sources.pages import scan_crawl
 from ..sources.tables import scan_table, write_table
 
 
@@ -22,3 +26,27 @@ def materialize(spark: SparkSession, df: DataFrame, name: str, path: str | None
     path = path or new_work_dir(spark, name)
     write_table(df, path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@dataclass(frozen=True)
+class Archive:
+    """Fetched listing and record pages of the site at ``host``."""
+
+    listings: DataFrame
+    pages: DataFrame
+    host: str = HOST
+
+    @property
+    def root_url(self) -> str:
+        return f"https://{self.host}"
+
+
+def table_archive(spark: SparkSession, root: str, host: str = HOST) -> Archive:
+    """The archive kept as the tables listing_pages and record_pages of a folder."""
+    return Archive(*tables(spark, root, "listing_pages", "record_pages"), host)
+
+
+def crawl_archive(spark: SparkSession, folder: str, host: str) -> Archive:
+    """The archive kept as loose files with a manifest; they are read once, into a table."""
+    pages = materialize(spark, scan_crawl(spark, folder), "crawl")
+    return Archive(pages.where("status is null").drop("status"), pages.where("status is not null"), host)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import extract as ex
 from ..session import new_work_dir
 from ..sources.tables import RECORD_PAGES, table_path, write_table
-from .common import materialize, tables
+from .common import Archive, materialize, table_archive, tables
 
 URL_RULE = r"'(?s)^.+records\.example\.org/record/([0-9]+)'"
 
@@ -51,16 +51,18 @@ def identify_records(spark: SparkSession, root: str, quarantine: str | None = No
 
 
 def parsed_records(spark: SparkSession, root: str, staging: str | None = None,
-                   quarantine: str | None = None, record_ids: DataFrame | None = None) -> DataFrame:
+                   quarantine: str | None = None, record_ids: DataFrame | None = None,
+                   archive: Archive | None = None) -> DataFrame:
     """Parse every record's winning page once into a staging table (ballots included) and return it.
 
-    ``record_ids`` restricts the parse to those records.
+    ``record_ids`` restricts the parse to those records; ``archive`` takes the place of
+    the folder's own pages.
     """
-    (pages,) = tables(spark, root, "record_pages")
-    ident = ex.identify_records(pages.select("url", "status", "fetched_at"))
+    archive = archive or table_archive(spark, root)
+    ident = ex.identify_records(archive.pages.select("url", "status", "fetched_at"), archive.host)
     write_table(ident.where(F.col("reason").isNotNull()).select("url", "status", "reason"),
                 quarantine or new_work_dir(spark, "record_page_quarantine"))
-    return materialize(spark, ex.parse_archive(pages, record_ids=record_ids), "parsed_records", staging)
+    return materialize(spark, ex.parse_archive(archive.pages, archive.host, record_ids), "parsed_records", staging)
 
 
 def parse_record_pages(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ from ..operators.incremental import AllianceMatrixStore
 from ..session import new_work_dir
 from ..sources.store import TableStore
 from ..sources.tables import scan_table
-from .common import materialize, tables
+from .common import Archive, crawl_archive, materialize, table_archive
 from .extraction import parsed_records
 
 
@@ -29,32 +29,31 @@ def seed_store(spark: SparkSession, root: str, dest: str | None = None) -> Table
     return TableStore.create(spark, dest or new_work_dir(spark, "store"), agenda, resolution, vote)
 
 
-def linked_records(spark: SparkSession, root: str, first_year: int, last_year: int) -> DataFrame:
+def linked_records(spark: SparkSession, root: str, first_year: int, last_year: int, archive: Archive | None = None) -> DataFrame:
     """Discovered links of the years ``first_year`` to ``last_year``, stored once so later steps reuse them."""
-    (listings,) = tables(spark, root, "listing_pages")
-    parsed = dc.parsed_listings(listings, (first_year, last_year))
-    return materialize(spark, dc.discover_links(parsed), "links")
-
-
-def _page_ids(spark: SparkSession, root: str) -> DataFrame:
-    (pages,) = tables(spark, root, "record_pages")
-    return ex.identify_records(pages.select("url", "status", "fetched_at"))
+    archive = archive or table_archive(spark, root)
+    parsed = dc.parsed_listings(archive.listings, (first_year, last_year))
+    return materialize(spark, dc.discover_links(parsed, archive.root_url), "links")
 
 
 def run_load(spark: SparkSession, root: str, store: TableStore, links: DataFrame | None, staging: str,
-             append_tables=("agenda", "resolution", "vote"), parsed: DataFrame | None = None) -> ld.StagedLoad:
+             append_tables=("agenda", "resolution", "vote"), parsed: DataFrame | None = None,
+             archive: Archive | None = None) -> ld.StagedLoad:
     """Stage a load (once) and append it; returns the staged rows.
 
     ``parsed`` may hold an already parsed archive (see ``parsed_records``) to share one parse between loads.
     """
+    archive = archive or table_archive(spark, root)
+
     def plan() -> dict[str, DataFrame]:
         records = parsed
         if records is None:
             ids = None
             if links is not None:
-                ids = links.select(record_id_of(F.col("url")).alias("record_id")).where("record_id is not null")
-            records = parsed_records(spark, root, record_ids=ids)
-        return ld.plan_load(links, records, _page_ids(spark, root), store)
+                ids = links.select(record_id_of(F.col("url"), archive.host).alias("record_id")).where("record_id is not null")
+            records = parsed_records(spark, root, record_ids=ids, archive=archive)
+        page_ids = ex.identify_records(archive.pages.select("url", "status", "fetched_at"), archive.host)
+        return ld.plan_load(links, records, page_ids, store, archive.host)
 
     staged = ld.stage(spark, plan, staging)
     ld.append_staged(store, staged, append_tables)
@@ -63,17 +62,25 @@ def run_load(spark: SparkSession, root: str, store: TableStore, links: DataFrame
 
 def ingest_year(spark: SparkSession, root: str, year: int = 2009, store: TableStore | None = None,
                 staging: str | None = None, parsed: DataFrame | None = None,
-                links: DataFrame | None = None) -> DataFrame:
+                links: DataFrame | None = None, archive: Archive | None = None) -> DataFrame:
     """Load one year's linked records into the store; rejects are kept in the staging folder.
 
     ``links`` may hold already discovered links of any years; only ``year``'s are used.
+    ``archive`` takes the place of the folder's own pages.
     """
     year = ld.validate_year(year)
     store = store or seed_store(spark, root)
     staging = staging or new_work_dir(spark, f"ingest-{year}")
     year_links = (links.where(F.col("year") == year) if links is not None
-                  else linked_records(spark, root, year, year))
-    return run_load(spark, root, store, year_links, staging, parsed=parsed).loaded
+                  else linked_records(spark, root, year, year, archive))
+    return run_load(spark, root, store, year_links, staging, parsed=parsed, archive=archive).loaded
+
+
+def load_crawler_archive(spark: SparkSession, folder: str, store: TableStore, year: int, host: str,
+                         staging: str | None = None) -> DataFrame:
+    """Load one year from the loose page files of a crawl of the site at ``host``."""
+    year = ld.validate_year(year)
+    return ingest_year(spark, folder, year, store, staging, archive=crawl_archive(spark, folder, host))
 
 
 def backfill_all_years(spark: SparkSession, root: str, first_year: int = dc.FIRST_YEAR, last_year: int = dc.LAST_YEAR,

@@ -40,3 +40,20 @@ def scan_pages(spark: SparkSession, path: str, format: str = "parquet", manifest
     else:
         files = files.withColumn("url", F.col("path"))
     return files.select("url", "html", F.lit(200).alias("status"), "fetched_at")
+
+
+CRAWL_MANIFEST = T.StructType([T.StructField(name, kind) for name, kind in (
+    ("file", T.StringType()), ("url", T.StringType()), ("status", T.IntegerType()), ("fetched_at", T.StringType()))])
+
+
+def scan_crawl(spark: SparkSession, folder: str) -> DataFrame:
+    """(url, html, status, fetched_at) of a crawl: loose files under ``pages`` and JSON lines under ``manifest``.
+
+    The manifest gives each file's name, url, HTTP status (none for listing pages) and
+    fetch time.  Texts are not changed, but for bytes that are no UTF-8; files that the
+    manifest does not name are left out.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{folder.rstrip('/')}/pages").select(
+        F.substring_index("path", "/", -1).alias("file"), F.make_valid_utf8(F.col("content").cast("string")).alias("html"))
+    manifest = spark.read.schema(CRAWL_MANIFEST).json(f"{folder.rstrip('/')}/manifest")
+    return files.join(manifest, "file").select("url", "html", "status", F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"))

@@ -1,11 +1,14 @@
+import json
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from rollcall import load_year
 from rollcall.operators import load as ld
 from rollcall.operators.alliances import alliance_matrix
 from rollcall.plans import loading as jobs
+from rollcall.sources.store import TableStore
 
 
 def snapshot(store):
@@ -108,3 +111,29 @@ def test_rejects_report_agrees_with_the_parse(spark, sf01):
     _, repeats = ex.first_ballots(ex.explode_ballots(fresh.where("reason is null")))
     assert (rejects.reason == "repeated_country").sum() == repeats.count()
     assert (rejects.reason == "bad_url").sum() == links.where(record_id_of(F.col("url")).isNull()).count()
+
+
+def test_year_loads_from_loose_files_of_another_site(spark, tmp_dir):
+    # The pages of this site are made up for the test.
+    host = "votes.example.com"
+    record = ("<div class='two-row-metadata value'>Title é</div>"
+              "<div class='metadata-row'><span class='title'>Agenda</span><span class='value'><a>Item 1</a></span></div>"
+              "<div class='metadata-row'><span class='title'>Vote date</span><span class='value'>2009-05-06</span></div>"
+              "<div class='metadata-row'><span class='title'>Vote</span><span class='value'>Y AA<br>N BB</span></div>")
+    files = {"a.html": (f"https://{host}/search?fct__3=2009&jrec=1", None, "<a class='moreinfo' href='/record/12?ln=en'>Detailed record</a>"),
+             "b.html": (f"https://{host}/record/12?ln=en", 200, record),
+             "c.html": ("https://records.example.org/record/13?ln=en", 200, record)}
+    os.makedirs(f"{tmp_dir}/crawl/pages")
+    os.makedirs(f"{tmp_dir}/crawl/manifest")
+    with open(f"{tmp_dir}/crawl/manifest/pages.json", "w") as manifest:
+        for name, (url, status, html) in files.items():
+            with open(f"{tmp_dir}/crawl/pages/{name}", "w", encoding="utf-8") as page:
+                page.write(html)
+            manifest.write(json.dumps({"file": name, "url": url, "status": status, "fetched_at": "2026-01-05 01:02:03.000004"}) + "\n")
+    arguments = ["--year", "2009", "--host", host, "--archive", f"{tmp_dir}/crawl", "--store", f"{tmp_dir}/store"]
+    assert [load_year.main(arguments), load_year.main(arguments)] == [1, 0]
+    stored = TableStore(spark, f"{tmp_dir}/store")
+    assert [(r.resolution_name, r.title) for r in stored.resolution.collect()] == [("12", "Title é")]
+    assert sorted((r.country, r.yes) for r in stored.vote.collect()) == [("AA", True), ("BB", False)]
+    with pytest.raises(SystemExit):
+        load_year.main(["--year", "209", *arguments[2:]])
