@@ -7,9 +7,11 @@ row or one task; iterative ones checkpoint their small state every round.
 
 from __future__ import annotations
 
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.keys import dense_rank_ids
 from .alliances import decisive_marks, decisive_masks, pair_agreement
 from .graph import checkpointed
 from .pairs import block_masks, common
@@ -155,3 +157,30 @@ def ideal_points(vote: DataFrame, rounds: int = 60, tol: float = 1e-9) -> DataFr
     sd = moments["sd"] or 1.0
     return scored.select("country", (F.lit(sign) * (F.col("x") - F.lit(moments["mu"])) / F.lit(sd)).alias("position"),
                          "n_votes")
+
+
+def predict_missing_votes(vote: DataFrame, rank: int = 8, rounds: int = 8, penalty: float = 0.05, folds: int = 10, seed: int = 7) -> DataFrame:
+    """resolution_id, country, withheld, yes_probability and ``decided`` (null if the country did not decide).
+
+    Countries and resolutions get a few factors each, fitted by alternating least
+    squares to the decided votes, so that allies come to lie close together.  One in
+    ``folds`` decided votes is withheld from the fit to measure it.  A resolution
+    without any vote to learn from takes the share of yes votes overall.  Countries
+    that said both yes and no on a resolution are left out.
+    """
+    keys = vote.groupBy("resolution_id", "country").agg(F.coalesce(F.max("yes"), F.lit(False)).alias("yes"), F.coalesce(F.max("no"), F.lit(False)).alias("no"))
+    # As many rows as there are countries.
+    numbers = vote.select("country").distinct().withColumn("number", F.row_number().over(Window.orderBy("country")))
+    places = dense_rank_ids(vote.select("resolution_id"), "resolution_id", "place")
+    known = checkpointed(keys.where("not (yes and no)").join(numbers, "country").join(places, "resolution_id").select(
+        "resolution_id", "country", "number", F.col("place").cast("int").alias("place"), F.when(F.col("yes") | F.col("no"), F.col("yes")).alias("decided"),
+        ((F.col("yes") | F.col("no")) & ((F.col("number") - F.col("resolution_id")) % folds == 0)).alias("withheld")))
+    lesson = known.where("decided is not null and not withheld")
+    share = lesson.agg(F.avg(F.col("decided").cast("double"))).first()[0]
+    asked = known.where("decided is null or withheld")
+    if share is None:
+        return asked.select("resolution_id", "country", "withheld", F.lit(0.5).alias("yes_probability"), "decided")
+    model = ALS(userCol="number", itemCol="place", ratingCol="lean", rank=rank, maxIter=rounds, regParam=penalty, seed=seed).fit(
+        lesson.select("number", "place", (F.col("decided").cast("double") - share).alias("lean")))
+    lean = F.coalesce(F.nanvl(F.col("prediction").cast("double"), F.lit(0.0)), F.lit(0.0))
+    return model.transform(asked).select("resolution_id", "country", "withheld", F.least(F.greatest(lean + share, F.lit(0.0)), F.lit(1.0)).alias("yes_probability"), "decided")

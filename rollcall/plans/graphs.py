@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from ..operators import alliances as al
 from ..operators import graph as gr
 from ..operators import models as md
+from ..session import new_work_dir
+from ..sources.tables import write_table
 from .alliances import AGREEMENT_RATE_MATRIX_SQL
-from .common import tables
+from .common import materialize, tables
 
 STRONG_ALLIANCE_TRIANGLES_SQL = f"""
 WITH ar AS ({AGREEMENT_RATE_MATRIX_SQL}),
@@ -76,6 +78,16 @@ def ideal_points(spark: SparkSession, root: str) -> DataFrame:
     return md.ideal_points(vote)
 
 
+def predict_missing_votes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """How likely each country would have voted yes where it did not decide; ``accuracy`` tells how often withheld votes came out right."""
+    (vote,) = tables(spark, root, "vote")
+    base = out or new_work_dir(spark, "missing-votes")
+    found = materialize(spark, md.predict_missing_votes(vote), "predictions", f"{base}/predictions")
+    right = (F.col("yes_probability") > 0.5) == F.col("decided")
+    write_table(found.where("withheld").agg(F.count(F.lit(1)).alias("n_withheld"), F.avg(right.cast("double")).alias("share_right")), f"{base}/accuracy")
+    return found.drop("decided")
+
+
 def country_alignment_with_bloc(spark: SparkSession, root: str, min_shared: int = 20,
                                 min_rate: float = 0.9) -> DataFrame:
     """Per country and year, the share of its decisive votes that match its voting bloc's majority.
