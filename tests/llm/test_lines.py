@@ -36,6 +36,21 @@ def test_blocks_leave_the_later_document(spark):
     assert got[7][0] in ([0, 1], [3])
 
 
+def removed_lines(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r["doc_id"]: r["removed"] for r in remove_shared_lines(docs).select("doc.doc_id", "removed").collect()}
+
+
+def test_repeated_and_moved_lines_find_a_later_partner(spark):
+    twice = [line(i) for i in (100, 101, 100, 101)]
+    passage, a, b = line(200), [line(i) for i in range(300, 303)], [line(i) for i in range(400, 403)]
+    got = removed_lines(spark, ["\n".join(x) for x in (
+        twice, twice, [passage, line(1), passage], [line(2), passage], [passage, line(3)], a + b, b + a, b + a)])
+    assert got[0] == got[2] == got[5] == [] and got[1] == [0, 1, 2, 3]
+    assert got[3] == [1] and got[4] == [0]
+    assert got[6] in ([0, 1, 2], [3, 4, 5]) and got[7] == list(range(6))
+
+
 def test_documents_lose_only_lines_seen_before(documents):
     rows = {r["doc_id"]: r["text"].split("\n") for r in documents.collect()}
     found = remove_shared_lines(documents).select("doc.doc_id", "n_lines", "removed", "kept").collect()
