@@ -3,7 +3,8 @@
 Lines that several documents hold lead from each of them to the first holder.  Lines
 that this pair does not take go on to their next earlier holder, until none is left
 or no holder is.  Every pair takes at least one of the lines that led to it, so there
-are never more pairs than lines.
+are never more pairs than lines.  Short lines lead to a partner together with those
+that follow them.
 
 Each pair is aligned as in patience diff: lines that occur once in both, in the
 longest order common to both, are fixed points, from which blocks of equal lines
@@ -18,16 +19,42 @@ from collections import Counter
 from collections.abc import Hashable, Iterator, Sequence
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
-from .common import WORD, staged, text_of
+from .common import staged, text_of
+
+#: Scripts written without blanks, where each character counts as a word.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+LINE_WORD = rf"[{UNSPACED}]|[^\x20\x09-\x0D{UNSPACED}]+"
 
 
 def line_keys(hashes: Sequence[int], words: Sequence[int], min_words: int) -> tuple[list[int | None], list[int]]:
-    """What each line is found by, and how many lines that covers: lines of ``min_words`` words or more have their hash."""
-    return [h if n >= min_words else None for h, n in zip(hashes, words)], [1] * len(hashes)
+    """What each line is found by, and how many lines that covers.
+
+    A line of ``min_words`` words or more has its own hash.  A shorter one is hashed
+    with the short lines after it, as many as it takes to have that many words; it has
+    no key if there are too few, unless they are the whole document.
+    """
+    keys: list[int | None] = [None] * len(hashes)
+    spans = [1] * len(hashes)
+    end = total = 0
+    whole = sum(words)
+    for i, n in enumerate(words):
+        if n >= min_words:
+            keys[i] = hashes[i]
+        if end <= i:
+            end, total = i, 0
+        while total < min_words and end < len(words) and words[end] < min_words:
+            total += words[end]
+            end += 1
+        if 0 < n < min_words and (total >= min_words or total == whole):
+            joined = b"".join(h.to_bytes(8, "little", signed=True) for h in hashes[i:end])
+            keys[i], spans[i] = xxhash.xxh64_intdigest(joined) - (1 << 63), end - i
+        total -= n
+    return keys, spans
 
 
 def fixed_points(a: Sequence[Hashable], b: Sequence[Hashable], usable: set) -> list[tuple[int, int]]:
@@ -114,9 +141,10 @@ def remove_shared_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_
     """``doc``, ``n_lines``, ``removed`` (line numbers from 0) and ``kept`` (the text left) for every row of ``docs``.
 
     The later of two documents is that with the larger id; rows without an id come
-    last, and among equal ids the order of the table decides.  Only lines of
-    ``min_words`` words or more lead to a partner or fix an alignment; shorter ones go
-    where they adjoin such a line in both documents.  Null text has one empty line.
+    last, and among equal ids the order of the table decides.  Lines of ``min_words``
+    words or more lead to a partner and fix an alignment, and so do successive shorter
+    ones that have as many words together or are the whole document; others go where
+    they adjoin such lines in both documents.  Null text has one empty line.
     """
     @F.arrow_udf("struct<keys: array<long>, spans: array<int>>")
     def keyed(hashes: pa.Array, words: pa.Array) -> pa.Array:
@@ -128,7 +156,9 @@ def remove_shared_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_
     split = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("doc"), F.col(doc_id).alias("id"),
                         F.monotonically_increasing_id().alias("row"), F.split(text_of(text), "\n").alias("lines"))
     hashes = F.transform("lines", lambda line: F.xxhash64(line))
-    words = F.transform("lines", lambda line: F.regexp_count(line, F.lit(WORD)))
+    # Most lines are long, which their first words show; only the others are counted.
+    long = rf"^[\x20\x09-\x0D]*+(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++){{{max(min_words - 1, 0)}}}[^\x20\x09-\x0D]"
+    words = F.transform("lines", lambda line: F.when(line.rlike(long), min_words).otherwise(F.regexp_count(line, F.lit(LINE_WORD))))
     rows = staged(split.select("*", hashes.alias("hashes"), keyed(hashes, words).alias("by")).select("doc", "id", "row", "lines", "hashes", "by.*"), "lines")
     order = F.struct(F.col("id").isNull().alias("no_id"), "id", "row")
     held = rows.select(order.alias("holder"), F.explode(F.array_distinct(F.array_compact("keys"))).alias("line"))

@@ -51,6 +51,13 @@ def test_repeated_and_moved_lines_find_a_later_partner(spark):
     assert got[6] in ([0, 1, 2], [3, 4, 5]) and got[7] == list(range(6))
 
 
+def test_short_lines_lead_to_a_partner_together(spark):
+    menu = ["Home", "News", "", "About us", "Contact", "Search"]
+    got = removed_lines(spark, ["\n".join(x) for x in (
+        menu, [line(1), *menu, line(2)], ["", "two", "words"], ["", "two", "words"], [line(3), "two", line(4)], ["今天天气很好"], [line(5), "今天天气很好"])])
+    assert got == {0: [], 1: [1, 2, 3, 4, 5, 6], 2: [], 3: [0, 1, 2], 4: [], 5: [], 6: [1]}
+
+
 def test_documents_lose_only_lines_seen_before(documents):
     rows = {r["doc_id"]: r["text"].split("\n") for r in documents.collect()}
     found = remove_shared_lines(documents).select("doc.doc_id", "n_lines", "removed", "kept").collect()
