@@ -45,6 +45,11 @@ def byte_grams(word: bytes, order: int) -> Iterator[bytes]:
     return (padded[i:i + order + 1] for i in range(len(word) + 1))
 
 
+def log10_sum(a: float, b: float) -> float:
+    """log10 of the sum of two numbers given by their log10."""
+    return max(a, b) + math.log10(1 + 10 ** -abs(a - b))
+
+
 class ByteTrie(dict):
     """log10 of the probability of a gram's last byte after those before it.
 
@@ -177,9 +182,9 @@ def score_documents(docs: DataFrame, train: Column, text: str = "text", doc_id:
                 grams = list(byte_grams(word, models[0].order))
                 row = []
                 for c, (held, distinct), model in zip(counts, sizes, models):
-                    spelled = 10 ** sum(map(model.__getitem__, grams))
-                    seen = (c - DISCOUNT) / held if c else 0.0
-                    row.append(math.log10(max(seen + (DISCOUNT * distinct / held if held else 1.0) * spelled, 1e-300)))
+                    spelled = sum(map(model.__getitem__, grams)) + (math.log10(DISCOUNT * distinct / held) if held else 0.0)
+                    # Long words are less probable than a float can say, so the sum stays in logarithms.
+                    row.append(log10_sum(math.log10((c - DISCOUNT) / held), spelled) if c else spelled)
                 scores.append(row)
             yield pa.RecordBatch.from_arrays([batch["word"], batch["c"], pa.array(scores, pa.list_(pa.float64()))], ["word", "c", "s"])
 

@@ -40,3 +40,9 @@ def test_odd_rows(odd_documents, no_documents):
     assert all(math.isfinite(r["s"]["score"]) and r["s"]["score"] <= 0 for r in rows)
     assert all(math.isfinite(r["score"]) for r in score_documents(odd_documents, F.lit(False), kind=None).collect())
     assert score_documents(no_documents, F.lit(True), kind="source").isEmpty()
+
+
+def test_long_unseen_words_cost_by_length(spark):
+    docs = spark.createDataFrame([(0, "some plain words to learn from")] + [(n, "q" * n) for n in (1000, 2000)], "doc_id long, text string")
+    got = {r["doc_id"]: r["score"] for r in score_documents(docs, F.col("doc_id") == 0, kind=None).select("doc.doc_id", "score").collect()}
+    assert got[1000] < -1000 and got[2000] == pytest.approx(2 * got[1000], rel=0.02)
