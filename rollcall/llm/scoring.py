@@ -135,9 +135,13 @@ def score_documents(docs: DataFrame, train: Column, text: str = "text", doc_id:
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("doc"), row_key(doc_id, text).alias("key"),
                        F.coalesce(train, F.lit(False)).alias("train"), F.col(text).cast("binary").alias("body"),
                        (F.col(kind).cast("string") if kind else F.lit(None).cast("string")).alias("kind"))
-    shares = rows.where("train").groupBy("kind").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "kind").limit(KINDS + 1).collect()
-    named = {r["kind"]: i for i, r in enumerate(shares[:KINDS])}
-    kinds = max(1, len(shares))
+    trained = rows.where("train")
+    shares = trained.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "kind").limit(KINDS).collect()
+    named = {r["kind"]: i for i, r in enumerate(shares)}
+    texts = [r["n"] for r in shares]
+    others = trained.count() - sum(texts)
+    texts = texts + [others] if others or not texts else texts
+    kinds = len(texts)
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -199,8 +203,7 @@ def score_documents(docs: DataFrame, train: Column, text: str = "text", doc_id:
         F.sum(F.when(F.col("h") == F.xxhash64(F.lit(END)), F.col("n")).otherwise(0)).alias("copies"))
     # Equal rows share a key and were summed together.
     each = lambda c: F.col(c) / F.col("copies")
-    texts = [r["n"] for r in shares] or [1]
-    joint = [each(f"s{i}") + math.log10(t / sum(texts)) for i, t in enumerate(texts)]
+    joint = [each(f"s{i}") + (math.log10(t / sum(texts)) if t else 0.0) for i, t in enumerate(texts)]
     best = F.array_max(F.array(*joint))
     mixed = best + F.log10(sum((F.pow(F.lit(10.0), j - best) for j in joint), F.lit(0.0)))
     return rows.select("doc", "key").join(totals, "key").select(

@@ -46,3 +46,11 @@ def test_long_unseen_words_cost_by_length(spark):
     docs = spark.createDataFrame([(0, "some plain words to learn from")] + [(n, "q" * n) for n in (1000, 2000)], "doc_id long, text string")
     got = {r["doc_id"]: r["score"] for r in score_documents(docs, F.col("doc_id") == 0, kind=None).select("doc.doc_id", "score").collect()}
     assert got[1000] < -1000 and got[2000] == pytest.approx(2 * got[1000], rel=0.02)
+
+
+def test_rare_kinds_share_a_model_and_its_weight(spark):
+    rows = [(i, f"word{k} and other{k} words{i}", f"kind{k:02}") for i, k in enumerate([*range(7)] * 6 + [*range(7, 12)])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kind string")
+    merged = docs.withColumn("kind", F.when(F.col("kind") >= "kind07", "rest").otherwise(F.col("kind")))
+    one, other = ({r["doc_id"]: r["score"] for r in score_documents(d, F.lit(True), kind="kind").select("doc.doc_id", "score").collect()} for d in (docs, merged))
+    assert one == pytest.approx(other)
