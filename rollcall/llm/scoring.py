@@ -4,6 +4,7 @@ The longest context of a word is the whole word: if it was seen, it has its coun
 less a half.  What that leaves over escapes to a trie of byte contexts, which
 predicts the word byte by byte from the bytes before it.  A context that lacks the
 next byte escapes to the next shorter one, where bytes it did offer are excluded.
+Contexts end at the word's start, so the order of words makes no difference.
 
 Texts of different kinds (languages, say) get a model each, and a text's probability
 is the average over the models, weighted by how common each kind is.
@@ -17,18 +18,16 @@ from collections.abc import Iterable, Iterator
 from functools import cached_property
 
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .common import row_key, staged
 
-#: Bytes of context, and the most distinct contexts with their next byte that the trie may hold; it is less deep if there are more.
+#: Bytes of context.
 ORDER = 5
-TRIE_ENTRIES = 2_000_000
-#: Probabilities that each trie remembers, at most.
-REMEMBERED = 1_000_000
+#: Contexts that end in the same so many bytes are worked out together; counts after shorter contexts go to every task.
+ENDING = 2
 HASH_SEED = 42
 #: Kinds with a model of their own, the most frequent ones; all others share one more.
 KINDS = 7
@@ -45,11 +44,6 @@ def byte_grams(word: bytes, order: int) -> Iterator[bytes]:
     return (padded[i:i + order + 1] for i in range(len(word) + 1))
 
 
-def log10_sum(a: float, b: float) -> float:
-    """log10 of the sum of two numbers given by their log10."""
-    return max(a, b) + math.log10(1 + 10 ** -abs(a - b))
-
-
 class ByteTrie(dict):
     """log10 of the probability of a gram's last byte after those before it.
 
@@ -67,8 +61,6 @@ class ByteTrie(dict):
                 after[gram[-1]] = after.get(gram[-1], 0) + n
 
     def __missing__(self, gram: bytes) -> float:
-        if len(self) >= REMEMBERED:
-            self.clear()
         self[gram] = value = self._log10(gram)
         return value
 
@@ -89,39 +81,51 @@ class ByteTrie(dict):
         return math.log10(p / (256 - len(excluded)))
 
 
-class Tries:
-    """The tries of all kinds, sent to the executors as counts and built there when first used."""
+class ShortContexts:
+    """What follows the contexts of up to ``order`` bytes, for each kind; sent as counts and built where first used."""
 
-    def __init__(self, grams: pa.Table, kinds: int, order: int) -> None:
-        self.grams, self.kinds, self.order = grams, kinds, order
+    def __init__(self, grams: list[list[tuple[bytes, int]]], order: int) -> None:
+        self.grams, self.order = grams, order
 
     @cached_property
-    def models(self) -> list[ByteTrie]:
-        parts = (self.grams.filter(pc.field("kind") == kind) for kind in range(self.kinds))
-        return [ByteTrie(zip(p["gram"].to_pylist(), p["n"].to_pylist()), self.order) for p in parts]
+    def after(self) -> list[dict[bytes, dict[int, int]]]:
+        return [ByteTrie(g, self.order).after for g in self.grams]
 
 
-def _tries(words: DataFrame, kinds: int, order: int, most: int) -> Tries:
-    """Count the byte grams of the distinct trained words of each kind and gather them, as deep as ``most`` entries allow."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grams: Counter = Counter()
-            for word, counts in zip(batch["word"].to_pylist(), batch["c"].to_pylist()):
-                for kind, c in enumerate(counts):
-                    if c:
-                        grams.update((kind, g) for g in byte_grams(word, order))
-            yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in grams], pa.int32()), pa.array([g for _, g in grams], pa.binary()),
-                                              pa.array(grams.values(), pa.int64())], ["kind", "gram", "n"])
+def gram_scores(words: DataFrame, kinds: int, order: int) -> tuple[DataFrame, DataFrame]:
+    """(h, gram) for each byte of each word, then (gram, s) with log10 of its last byte's probability for each kind.
 
-    grams = staged(words.mapInArrow(count, "kind int, gram binary, n long").groupBy("kind", "gram").agg(F.sum("n").alias("n")), "byte-contexts")
-    while order and grams.count() > most:
-        order -= 1
-        grams = grams.groupBy("kind", F.expr("substring(gram, 2)").alias("gram")).agg(F.sum("n").alias("n"))
-    return Tries(grams.toArrow(), kinds, order)
+    ``words`` has (word, c), how often each kind has the word; every distinct word of a
+    kind trains its model once.  All contexts of a byte end in the same bytes, so each
+    group of contexts with the same ending has a trie of its own.
+    """
+    edge = F.lit(EDGE)
+    padded = F.concat(*[edge] * order, "word", edge)
+    each = F.transform(F.sequence(F.lit(1), F.octet_length("word") + 1), lambda i: F.substring(padded, i, F.lit(order + 1)))
+    spelled = words.select(F.xxhash64("word").alias("h"), F.explode(each).alias("gram"))
+    learned = [((F.col("c")[k] > 0) & (F.octet_length("word") > 0)).cast("long").alias(f"n{k}") for k in range(kinds)]
+    counts = [F.sum(f"n{k}").alias(f"n{k}") for k in range(kinds)]
+    grams = staged(words.select(*learned, F.explode(each).alias("gram")).groupBy("gram").agg(*counts), "byte-contexts")
+    # One row for each string of so many bytes at most, however many texts there are.
+    short = grams.groupBy(F.substring("gram", max(order + 2 - ENDING, 1), ENDING).alias("gram")).agg(*counts).toArrow().to_pydict()
+    low = [[(g, n) for g, n in zip(short["gram"], short[f"n{k}"]) if n] for k in range(kinds)]
+    shorter = words.sparkSession.sparkContext.broadcast(ShortContexts(low, min(order, ENDING - 1)))
+
+    def score(group: pa.Table) -> pa.Table:
+        listed = group["gram"].to_pylist()
+        scores = []
+        for k in range(kinds):
+            trie = ByteTrie(((g, n) for g, n in zip(listed, group[f"n{k}"].to_pylist()) if n), order)
+            trie.after.update(shorter.value.after[k])
+            scores.append(pa.array([trie[g] for g in listed], pa.float64()))
+        return pa.table([group["gram"], *scores], ["gram", *[f"s{k}" for k in range(kinds)]])
+
+    ending = F.substring("gram", max(order + 1 - ENDING, 1), min(order, ENDING))
+    return spelled, grams.groupBy(ending.alias("ending")).applyInArrow(score, "gram binary, " + ", ".join(f"s{k} double" for k in range(kinds)))
 
 
 def score_documents(docs: DataFrame, train: Column, text: str = "text", doc_id: str = "doc_id", kind: str | None = "lang",
-                    keep: list[str] | None = None, order: int = ORDER, trie_entries: int = TRIE_ENTRIES) -> DataFrame:
+                    keep: list[str] | None = None, order: int = ORDER) -> DataFrame:
     """``doc``, n_tokens, n_known, train_tokens, base_score and score for every row of ``docs``.
 
     The model learns from the rows where ``train`` holds; ``kind`` names a column that
@@ -130,7 +134,6 @@ def score_documents(docs: DataFrame, train: Column, text: str = "text", doc_id:
     ``score`` is the model's log10 probability of the text, ``base_score`` that of
     single words with 0.1 added to each count; ``n_known`` counts tokens seen in training.
     """
-    spark = docs.sparkSession
     columns = docs.columns if keep is None else keep
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("doc"), row_key(doc_id, text).alias("key"),
                        F.coalesce(train, F.lit(False)).alias("train"), F.col(text).cast("binary").alias("body"),
@@ -176,25 +179,20 @@ def score_documents(docs: DataFrame, train: Column, text: str = "text", doc_id:
                      *[F.count_if(F.col("c")[i] > 0).alias(f"v{i}") for i in range(kinds)]).first()
     n, v = sums["n"], sums["v"]
     sizes = [(sums[f"n{i}"], sums[f"v{i}"]) for i in range(kinds)]
-    tries = spark.sparkContext.broadcast(_tries(words.where(F.octet_length("word") > 0), kinds, order, trie_entries))
-
-    def score_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = tries.value.models
-        for batch in batches:
-            scores = []
-            for word, counts in zip(batch["word"].to_pylist(), batch["c"].to_pylist()):
-                grams = list(byte_grams(word, models[0].order))
-                row = []
-                for c, (held, distinct), model in zip(counts, sizes, models):
-                    spelled = sum(map(model.__getitem__, grams)) + (math.log10(DISCOUNT * distinct / held) if held else 0.0)
-                    # Long words are less probable than a float can say, so the sum stays in logarithms.
-                    row.append(log10_sum(math.log10((c - DISCOUNT) / held), spelled) if c else spelled)
-                scores.append(row)
-            yield pa.RecordBatch.from_arrays([batch["word"], batch["c"], pa.array(scores, pa.list_(pa.float64()))], ["word", "c", "s"])
-
-    scored = words.mapInArrow(score_words, "word binary, c array<long>, s array<double>").select(
-        F.xxhash64("word").alias("h"), (total > 0).alias("known"), F.log10((total + 0.1) / F.lit(n + 0.1 * (v + 1))).alias("base"),
-        *[F.col("s")[i].alias(f"s{i}") for i in range(kinds)])
+    spelled, grams = gram_scores(words, kinds, order)
+    spelled = spelled.join(grams, "gram").groupBy("h").agg(*[F.sum(f"s{i}").alias(f"s{i}") for i in range(kinds)])
+
+    def mixed_in(i: int) -> Column:
+        """The word as a whole, if it was seen, and what that leaves over for its spelling."""
+        c, (held, distinct) = F.col("c")[i], sizes[i]
+        spelling = F.col(f"s{i}") + (math.log10(DISCOUNT * distinct / held) if held else 0.0)
+        seen = F.log10((c - DISCOUNT) / F.lit(max(held, 1)))
+        # Long words are less probable than a float can say, so the sum stays in logarithms.
+        return F.when(c > 0, F.greatest(seen, spelling) + F.log10(1 + F.pow(F.lit(10.0), -F.abs(seen - spelling)))).otherwise(spelling)
+
+    scored = staged(words.withColumn("h", F.xxhash64("word")).join(spelled, "h").select(
+        "h", (total > 0).alias("known"), F.log10((total + 0.1) / F.lit(n + 0.1 * (v + 1))).alias("base"),
+        *[mixed_in(i).alias(f"s{i}") for i in range(kinds)]), "word-scores")
     used = rows.select("key", "body").mapInArrow(list_words, "key long, h array<long>, n array<int>").select(
         "key", F.inline(F.arrays_zip("h", "n")))
     totals = used.join(scored, "h").groupBy("key").agg(

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from rollcall.llm.scoring import ByteTrie, byte_grams, score_documents
+from rollcall.llm.scoring import ByteTrie, byte_grams, gram_scores, score_documents
 
 
 def tokens(text):
@@ -54,3 +54,14 @@ def test_rare_kinds_share_a_model_and_its_weight(spark):
     merged = docs.withColumn("kind", F.when(F.col("kind") >= "kind07", "rest").otherwise(F.col("kind")))
     one, other = ({r["doc_id"]: r["score"] for r in score_documents(d, F.lit(True), kind="kind").select("doc.doc_id", "score").collect()} for d in (docs, merged))
     assert one == pytest.approx(other)
+
+
+@pytest.mark.parametrize("order", [1, 2, 5])
+def test_contexts_worked_out_apart_equal_one_trie(spark, order):
+    words = {b"banana": [2, 0], b"band": [1, 1], "bänder".encode(): [0, 3], b"cabana": [0, 0], b"": [4, 4]}
+    spelled, grams = gram_scores(spark.createDataFrame([(bytearray(w), c) for w, c in words.items()], "word binary, c array<long>"), 2, order)
+    got = {bytes(r["gram"]): (r["s0"], r["s1"]) for r in grams.collect()}
+    assert spelled.count() == sum(len(w) + 1 for w in words) and got.keys() == {g for w in words for g in byte_grams(w, order)}
+    for kind in range(2):
+        trie = ByteTrie(Counter(g for w, c in words.items() if w and c[kind] for g in byte_grams(w, order)).items(), order)
+        assert {g: s[kind] for g, s in got.items()} == pytest.approx({g: trie[g] for g in got})
