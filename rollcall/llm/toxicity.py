@@ -172,7 +172,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, train: Column, text: str
     examples = kinds.join(posterior, "votes").select(array_to_vector(inputs).alias("features"), F.inline(F.array(
         F.struct(F.lit(1.0).alias("label"), (F.col("bad") + free * F.col("toxic")).alias("weight")),
         F.struct(F.lit(0.0).alias("label"), (F.col("seen") - F.col("bad") + free * (1 - F.col("toxic"))).alias("weight")))))
-    model = LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False, maxIter=50).fit(staged(examples.where("weight > 0"), "toxic-examples").coalesce(4))
+    model = LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False, maxIter=50).fit(staged(examples.where("weight > 0"), "toxic-examples"))
     weights = F.array(*[F.lit(float(w)) for w in model.coefficients.toArray()])
     total = F.aggregate("found", F.lit(float(model.intercept)), lambda a, i: a + F.get(weights, i))
     return rows.select("doc", (1 / (1 + F.exp(-total))).alias("score"))

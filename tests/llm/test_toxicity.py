@@ -1,4 +1,6 @@
 import numpy as np
+import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from rollcall.llm.toxicity import label_model, score_toxicity
@@ -47,3 +49,21 @@ def test_odd_rows(spark, odd_documents, no_documents):
         scores = [r["score"] for r in score_toxicity(odd_documents, given, F.lit(True)).collect()]
         assert len(scores) == odd_documents.count() and all(0 <= s <= 1 for s in scores)
     assert score_toxicity(no_documents, labels, F.lit(True)).isEmpty()
+
+
+def test_examples_spread_as_they_grow(spark, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def fit(self, examples):
+        raise Seen(examples.rdd.getNumPartitions())
+
+    monkeypatch.setattr(LogisticRegression, "fit", fit)
+    docs, labels = made_up(300)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    try:
+        with pytest.raises(Seen) as seen:
+            score_toxicity(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame(labels, "doc_id long, toxic int"), F.lit(True))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert seen.value.args[0] > 4
