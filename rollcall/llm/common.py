@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +39,12 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def summed_arrays(df: DataFrame, column: str) -> np.ndarray:
+    """Sum of the equally long arrays in ``column``, entry by entry; empty without rows."""
+    sums = df.select(F.posexplode(column).alias("place", "entry")).groupBy("place").agg(F.sum("entry").alias("total"))
+    return np.array([r["total"] for r in sums.orderBy("place").collect()])
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -12,10 +12,13 @@ from .lines import remove_shared_lines
 from .mixing import mix_documents
 from .quality import judge_documents
 from .repeats import remove_repeats
+from .resampling import resample
 from .scoring import score_documents
+from .setjoin import link_documents
 from .sharding import shard_documents
 from .simhash import near_duplicates
 from .toxicity import score_toxicity
+from .whitening import whiten
 
 
 def _id_digit(modulus: int):
@@ -86,3 +89,22 @@ def line_deduplication(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the line blocks that an earlier document has too."""
     return remove_shared_lines(read(spark, folder, "documents"), keep=["doc_id"]).select(
         "doc.doc_id", "n_lines", F.size("removed").cast("long").alias("n_removed"), "kept")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of five-word shingles share 80 % of their union or more."""
+    return link_documents(read(spark, folder, "documents"), keep=["doc_id"]).select("doc.doc_id", "n_shingles", "component_id")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the 32 strongest components of all embeddings, one row for each component."""
+    found = whiten(read(spark, folder, "embeddings"), keep=["vec_id"])
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("component", "part")
+    return found.select("doc.vec_id", "n", "deviation", "identity_error", parts).select(
+        "vec_id", (F.col("component") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error")
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much their words look like those of the benchmark."""
+    return resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"), keep=["doc_id"]).select(
+        "doc.doc_id", "n_features", "weight", "score", "rank")
