@@ -18,15 +18,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
-from .common import staged, summed_arrays
+from .common import row_key, staged, summed_arrays
 
 #: Bits of an n-gram's hash that select its place in the table of counts.
 COUNT_BITS = 18
-#: N-grams of the sets that meet in one task, about (8 bytes each); a larger meeting is split.
+#: N-grams of the sets that meet in one task (8 bytes each), about; a larger meeting is split.
 BLOCK_GRAMS = 4_000_000
 #: N-grams on the first level of a trie; each level below holds twice as many.
 FIRST_STRETCH = 16
@@ -79,13 +79,16 @@ class Level:
 
 
 class PrefixTree:
-    """A trie over distinct sets, each an array of rising ranks in the global order, sorted as sequences."""
+    """A trie over distinct sets, each an array of rising ranks in the global order, sorted as sequences.
 
-    def __init__(self, sets: list[np.ndarray]):
-        self.sets = sets
-        self.sizes = np.array([len(s) for s in sets])
+    ``sizes`` holds the full size of each set, of which the array may be the beginning only.
+    """
+
+    def __init__(self, sets: list[np.ndarray], sizes: np.ndarray):
+        self.sets, self.sizes = sets, sizes
+        self.stored = stored = np.array([len(s) for s in sets])
         self.grams = np.concatenate(sets)
-        starts = np.cumsum(self.sizes) - self.sizes
+        starts = np.cumsum(stored) - stored
         shared = np.zeros(len(sets), np.int64)
         for i, (a, b) in enumerate(zip(sets, sets[1:]), 1):
             m = min(len(a), len(b))
@@ -95,24 +98,25 @@ class PrefixTree:
         depth, stretch, deep = 0, FIRST_STRETCH, np.arange(len(sets))
         above = np.array([0])
         while len(deep):
-            below = np.minimum(self.sizes[deep], depth + stretch)
+            below = np.minimum(stored[deep], depth + stretch)
             agree = np.minimum.reduceat(shared[:deep[-1] + 1], deep[:-1] + 1) if len(deep) > 1 else np.empty(0, np.int64)
             opens = np.flatnonzero(np.concatenate([[True], agree < np.maximum(below[:-1], below[1:])]))
             first = deep[opens]
             self.levels.append(Level(
                 first, deep[np.append(opens[1:], len(deep)) - 1] + 1, np.searchsorted(above, first, "right") - 1,
                 starts[first] + depth, below[opens] - depth, below[opens],
-                np.minimum.reduceat(self.sizes[deep], opens), np.maximum.reduceat(self.sizes[deep], opens)))
+                np.minimum.reduceat(sizes[deep], opens), np.maximum.reduceat(sizes[deep], opens)))
             depth, stretch, above = depth + stretch, 2 * stretch, first
-            deep = deep[self.sizes[deep] > depth]
+            deep = deep[stored[deep] > depth]
 
-    def search(self, own: np.ndarray, sought: np.ndarray, percent: int) -> np.ndarray:
-        """Which of the ``sought`` sets (a mask) link to the set ``own``."""
+    def search(self, asking: int, sought: np.ndarray, percent: int) -> np.ndarray:
+        """Which of the ``sought`` sets (a mask) link to the set ``asking``, or may link as far as they are stored."""
+        own, size = self.sets[asking], self.sizes[asking]
         holds = np.zeros(self.grams.max() + 1, bool)
         holds[own] = True
         passed = np.cumsum(holds)
         left = np.concatenate([[0], np.cumsum(sought)])
-        found, overlap, alive = [], np.array([0]), np.array([True])
+        found, overlap, compared, alive = [], np.array([0]), np.array([0]), np.array([True])
         for level in self.levels:
             at = np.flatnonzero(alive[level.parent] & (left[level.end] > left[level.first]))
             if not len(at):
@@ -121,25 +125,28 @@ class PrefixTree:
             begins = np.cumsum(length) - length
             read = self.grams[np.repeat(level.start[at] - begins, length) + np.arange(length.sum())]
             shared = overlap[level.parent[at]] + np.add.reduceat(holds[read], begins, dtype=np.int64)
-            last = read[begins + length - 1]
-            ends = sought[level.first[at]] & (self.sizes[level.first[at]] == level.below[at])
-            links = ends & (shared >= needed_overlap(len(own), level.below[at], percent))
-            found.append(level.first[at][links])
-            most = shared + np.minimum(level.longest[at] - level.below[at], len(own) - passed[last])
-            overlap, alive = np.zeros(len(level.first), np.int64), np.zeros(len(level.first), bool)
-            overlap[at] = shared
-            alive[at] = most >= needed_overlap(len(own), level.shortest[at], percent)
+            within = compared[level.parent[at]] + np.add.reduceat(read <= own[-1], begins, dtype=np.int64)
+            rest = size - passed[read[begins + length - 1]]
+            first = level.first[at]
+            ends = sought[first] & (self.stored[first] == level.below[at])
+            reachable = shared + np.minimum(self.sizes[first] - within, rest)
+            found.append(first[ends & (reachable >= needed_overlap(size, self.sizes[first], percent))])
+            reachable = shared + np.minimum(level.longest[at] - within, rest)
+            overlap, compared, alive = (np.zeros(len(level.first), kind) for kind in (np.int64, np.int64, bool))
+            overlap[at], compared[at] = shared, within
+            alive[at] = reachable >= needed_overlap(size, level.shortest[at], percent)
         return np.concatenate(found) if found else np.empty(0, np.int64)
 
 
-def linked_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+def linked_sets(sets: list[np.ndarray], percent: int, sizes: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Pairs of linked ``sets`` (each in global order, as ranks) that connect them as all linked pairs would.
 
-    A search looks only for sets that are not connected yet, so a dense group costs
-    little more than its size and yields a tree instead of all pairs.
+    With ``sizes``, the sets are the beginnings of larger ones, and pairs that may link count
+    as linked.  A search looks only for sets that are not connected yet, so a dense group
+    costs little more than its size and yields a tree instead of all pairs.
     """
     order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">u4").tobytes())
-    tree = PrefixTree([sets[i] for i in order])
+    tree = PrefixTree([sets[i] for i in order], np.array([len(sets[i]) for i in order]) if sizes is None else sizes[order])
     open_, pairs = np.ones(len(sets), bool), []
     for i in range(len(sets)):
         if open_[i]:
@@ -147,63 +154,103 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
             reached = [i]
             while reached and open_.any():
                 at = reached.pop()
-                near = tree.search(tree.sets[at], open_, percent)
+                near = tree.search(at, open_, percent)
                 open_[near] = False
                 pairs += [(order[at], order[j]) for j in near.tolist()]
                 reached += near.tolist()
     return pairs
 
 
-def _meetings(sets: DataFrame, places: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
+def _ranks(sets: pa.ChunkedArray, counts: np.ndarray) -> list[np.ndarray]:
+    """The n-grams of each set as rising ranks in the global order of all that occur in ``sets``."""
+    given = [g.values.to_numpy(zero_copy_only=False) for g in sets]
+    universe = by_rarity(np.unique(np.concatenate(given)), counts)
+    by_value = np.argsort(universe)
+    return [np.sort(by_value[np.searchsorted(universe, g, sorter=by_value)]) for g in given]
+
+
+def _possible_meetings(filed: DataFrame, members: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
+    """(meeting, row, size): the ``members`` of each n-gram's meeting in groups that may link, judged by ``filed``."""
+    def join(table: pa.Table) -> pa.Table:
+        sizes = table.column("size").to_numpy()
+        pairs = linked_sets(_ranks(table.column("filed"), counts), percent, sizes)
+        group = np.arange(len(sizes))
+        for a, b in pairs:  # a tree grows from its first set, so the near end has its group already
+            group[b] = group[a]
+        rows = table.column("row").to_numpy()
+        together = np.isin(group, [a for a, _ in pairs])
+        gram = table.column("gram").to_numpy()
+        return pa.table({"gram": gram[together], "first": rows[group[together]], "row": rows[together], "size": sizes[together]})
+
+    met = members.select("gram", "row").join(filed, "row").select("gram", "row", "size", "filed").groupBy("gram").applyInArrow(
+        join, "gram long, first long, row long, size long")
+    return met.select(F.xxhash64("gram", "first").alias("meeting"), "row", "size")
+
+
+def _set_links(places: DataFrame, sets: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
     """(a, b): links among the ``sets`` (row, grams) that ``places`` (row and key columns) bring together."""
     keys = [c for c in places.columns if c != "row"]
 
     def join(table: pa.Table) -> pa.Table:
         rows = table.column("row").to_pylist()
-        given = [g.values.to_numpy(zero_copy_only=False) for g in table.column("grams")]
-        universe = by_rarity(np.unique(np.concatenate(given)), counts)
-        by_value = np.argsort(universe)
-        ranks = [np.sort(by_value[np.searchsorted(universe, g, sorter=by_value)]) for g in given]
-        pairs = [(rows[a], rows[b]) for a, b in linked_sets(ranks, percent)]
+        pairs = [(rows[a], rows[b]) for a, b in linked_sets(_ranks(table.column("grams"), counts), percent)]
         a, b = zip(*pairs) if pairs else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     return places.distinct().join(sets, "row").select(*keys, "row", "grams").groupBy(*keys).applyInArrow(join, "a long, b long")
 
 
-def set_links(distinct: DataFrame, sets: DataFrame, counts: np.ndarray, percent: int, block_grams: int = BLOCK_GRAMS) -> DataFrame:
-    """(a, b): links that connect distinct sets as all pairs of ``percent`` % similarity or more do.
+def candidate_meetings(filed: DataFrame, counts: np.ndarray, percent: int, block_grams: int = BLOCK_GRAMS) -> DataFrame:
+    """(meeting, row, size): groups of sets outside of which no two sets link.
 
-    ``distinct`` has row, size and ``filed``, the n-grams a set is filed under; ``sets`` has row and grams.  Sets that
-    meet at the same n-grams meet once.  A meeting of more than about ``block_grams`` is split
-    into blocks with one set in all of them, the hub; afterwards only sets not connected with
-    the hub are compared with the other blocks.
+    ``filed`` has row, size and ``filed``, the rare n-grams a set is filed under.  A set stays in
+    an n-gram's meeting only if another one there is of similar size and, unless the meeting
+    is too large for one task, if what they are filed under leaves a link possible.
     """
-    filed = distinct.select("row", "size", F.explode("filed").alias("gram"))
-    met = filed.groupBy("gram").agg(
+    entries = filed.select("row", "size", F.explode("filed").alias("gram"))
+    common = entries.groupBy("gram").count().where("count > 1").select("gram")
+    by_size = Window.partitionBy("gram").orderBy("size")
+    similar = F.greatest(100 * F.lag("size").over(by_size) - percent * F.col("size"),
+                         100 * F.col("size") - percent * F.lead("size").over(by_size)) >= 0
+    members = staged(entries.join(common, "gram").withColumn("similar", similar).where("similar").drop("similar"), "set-members")
+    large = members.groupBy("gram").agg(F.sum("size").alias("total")).where(F.col("total") > block_grams).select("gram")
+    small = _possible_meetings(filed, members.join(large, "gram", "left_anti"), counts, percent)
+    return staged(small.unionByName(members.join(large, "gram").select(F.col("gram").alias("meeting"), "row", "size")), "set-meetings")
+
+
+def links_of_meetings(places: DataFrame, sets: DataFrame, counts: np.ndarray, percent: int, block_grams: int = BLOCK_GRAMS) -> DataFrame:
+    """(a, b): links that connect the ``sets`` (row, grams) as all linked pairs in the meetings of ``places`` would.
+
+    Sets that meet several times with the same others meet once.  A meeting of more than about
+    ``block_grams`` is split into blocks with one set in all of them, the hub; afterwards
+    only sets not connected with the hub are compared with the other blocks.
+    """
+    met = places.groupBy("meeting").agg(
         F.count(F.lit(1)).alias("n"), F.sum("size").alias("total"), F.min("row").alias("hub"),
-        F.bit_xor(F.xxhash64("row")).alias("x"), F.bit_xor(F.xxhash64("row", F.lit(1))).alias("y")).where("n > 1")
-    meetings = staged(met.groupBy("n", "x", "y").agg(F.min(F.struct("gram", "total", "hub")).alias("m")).select(
-        "m.gram", "m.hub", F.ceil(F.col("m.total") / block_grams).alias("blocks")), "meetings")
-    members = staged(filed.join(meetings, "gram").select("gram", "hub", "row", "size", "blocks"), "meeting-members")
-    block = F.pmod(F.xxhash64("row"), F.col("blocks"))
-    everywhere = meetings.where("blocks > 1").select("gram", F.col("hub").alias("row"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
-    known = staged(_meetings(sets, members.select("gram", "row", block.alias("block")).unionByName(everywhere), counts, percent), "set-links")
+        F.bit_xor(F.xxhash64("row")).alias("x"), F.bit_xor(F.xxhash64("row", F.lit(1))).alias("y"))
+    meetings = met.groupBy("n", "x", "y").agg(F.min(F.struct("meeting", "total", "hub")).alias("m")).select(
+        "m.meeting", "m.hub", F.ceil(F.col("m.total") / block_grams).alias("blocks"))
+    members = staged(places.join(meetings, "meeting"), "met-sets")
+    block = F.pmod(F.xxhash64("row"), F.col("blocks")).alias("block")
+
+    def each(n: str, name: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1)).alias(name)
+
     split = members.where("blocks > 1")
+    hubs = split.where("row = hub").select("meeting", "row", each("blocks", "block"))
+    known = staged(_set_links(members.select("meeting", "row", block).unionByName(hubs), sets, counts, percent), "set-links")
     if split.isEmpty():
         return known
 
     group = connected_components(known, "a", "b")
     of_hub = group.select(F.col("node").alias("hub"), F.col("component").alias("hub_group"))
     apart = split.join(group.withColumnRenamed("node", "row"), "row", "left").join(of_hub, "hub", "left").where(
-        "component is null or hub_group is null or component <> hub_group").select("gram", "row", "size")
-    rounds = apart.groupBy("gram").agg(F.ceil(F.sum("size") / block_grams).alias("rounds"))
-    asking = apart.join(rounds, "gram").join(split.select("gram", "blocks").distinct(), "gram").select(
-        "gram", "row", F.pmod(F.xxhash64("row", F.lit(1)), F.col("rounds")).alias("asked"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
-    answering = split.join(rounds, "gram").select(
-        "gram", "row", F.explode(F.sequence(F.lit(0).cast("long"), F.col("rounds") - 1)).alias("asked"), block.alias("block"))
-    return known.unionByName(_meetings(sets, asking.unionByName(answering), counts, percent))
+        "component is null or hub_group is null or component <> hub_group").select("meeting", "row", "size", "blocks")
+    rounds = apart.groupBy("meeting").agg(F.ceil(F.sum("size") / block_grams).alias("rounds"))
+    asking = apart.join(rounds, "meeting").select(
+        "meeting", "row", F.pmod(F.xxhash64("row", F.lit(1)), F.col("rounds")).alias("round"), each("blocks", "block"))
+    answering = split.join(rounds, "meeting").select("meeting", "row", each("rounds", "round"), block)
+    return known.unionByName(_set_links(asking.unionByName(answering), sets, counts, percent))
 
 
 def link_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle: int = 5, percent: int = 80,
@@ -213,43 +260,47 @@ def link_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     Documents link when the sets of their ``shingle``-word n-grams share ``percent`` % of their
     union or more.  A component is what links connect, named by its smallest document id
     (null if it has none).  A text of fewer words is one n-gram.  Texts without words, null
-    included, link with nothing; each such row is a component of its own.
+    included, link with nothing; their component holds repeats of the row alone.
     """
-    columns = docs.columns if keep is None else keep
-
-    @F.arrow_udf("struct<grams: array<long>, digest: binary>")
-    def shingles(texts: pa.Array) -> pa.Array:
-        sets = [ngrams(t.as_py(), shingle) for t in texts]
-        ends = np.cumsum([0] + [len(s) for s in sets], dtype=np.int32)
-        grams = pa.ListArray.from_arrays(ends, np.concatenate(sets) if sets else np.empty(0, np.int64))
-        return pa.StructArray.from_arrays([grams, pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary())], ["grams", "digest"])
-
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("doc"), F.col(f"`{doc_id}`").alias("id"),
-                       shingles(F.col(f"`{text}`").cast("binary")).alias("s"))
-    rows = staged(rows.select("doc", "id", "s.*", F.size("s.grams").cast("long").alias("n_shingles"),
-                              F.monotonically_increasing_id().alias("row")), "shingle-sets")
-    filled = rows.where("n_shingles > 0")
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNT_BITS, np.int64)
         for batch in batches:
-            total += np.bincount(_places(batch.column("grams").flatten().to_numpy(zero_copy_only=False)), minlength=len(total))
+            grams = [ngrams(t.as_py(), shingle) for t in batch.column(0)]
+            total += np.bincount(_places(np.concatenate(grams)), minlength=len(total)) if grams else 0
         yield pa.RecordBatch.from_pydict({"counts": [total.tolist()]})
 
-    counts = summed_arrays(filled.select("grams").mapInArrow(count, "counts array<long>"), "counts")
+    texts = F.col(f"`{text}`").cast("binary")
+    counts = summed_arrays(docs.select(texts).mapInArrow(count, "counts array<long>"), "counts")
 
-    @F.arrow_udf("array<long>")
-    def filed(sets: pa.Array) -> pa.Array:
-        ordered = (by_rarity(g.values.to_numpy(zero_copy_only=False), counts) for g in sets)
-        return pa.array([g[:len(g) + -percent * len(g) // 100 + 1] for g in ordered], pa.list_(pa.int64()))
+    @F.arrow_udf("struct<size: long, digest: binary, filed: array<long>>")
+    def file(texts: pa.Array) -> pa.Array:
+        sets = [ngrams(t.as_py(), shingle) for t in texts]
+        filed = [by_rarity(s, counts)[:len(s) + -percent * len(s) // 100 + 1] if len(s) else s for s in sets]
+        return pa.StructArray.from_arrays(
+            [pa.array([len(s) for s in sets], pa.int64()), pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
+             pa.array(filed, pa.list_(pa.int64()))], ["size", "digest", "filed"])
 
+    columns = docs.columns if keep is None else keep
+    key = row_key(f"`{doc_id}`", f"`{text}`").alias("row")
+    rows = staged(docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("doc"), F.col(f"`{doc_id}`").alias("id"), key,
+                              file(texts).alias("s")).select("doc", "id", "row", "s.*"), "filed-sets")
     # Equal sets are joined once, through the first of their rows.
-    distinct = staged(filled.select("digest", "id", "row", F.col("n_shingles").alias("size"), filed("grams").alias("filed")).groupBy("digest").agg(
+    distinct = staged(rows.where("size > 0").groupBy("digest").agg(
         F.min("id").alias("id"), F.min(F.struct("row", "size", "filed")).alias("one")).select("digest", "id", "one.*"), "distinct-sets")
-    linked = connected_components(set_links(distinct, filled.select("row", "grams"), counts, percent, block_grams), "a", "b")
+    places = candidate_meetings(distinct.select("row", "size", "filed"), counts, percent, block_grams)
+
+    @F.arrow_udf("array<long>")
+    def grams_of(texts: pa.Array) -> pa.Array:
+        return pa.array([ngrams(t.as_py(), shingle) for t in texts], pa.list_(pa.int64()))
+
+    wanted = staged(places.select("row").distinct(), "wanted-sets")
+    sets = staged(docs.select(key, texts.alias("text")).join(wanted, "row", "left_semi").dropDuplicates(["row"]).select(
+        "row", grams_of("text").alias("grams")), "met-grams")
+    linked = connected_components(links_of_meetings(places, sets, counts, percent, block_grams), "a", "b")
     members = staged(distinct.join(linked, F.col("row") == F.col("node"), "left").select(
         "digest", "id", F.coalesce("component", "row").alias("component")), "set-components")
     names = members.groupBy("component").agg(F.min("id").alias("component_id"))
     named = members.select("digest", "component").join(names, "component")
-    return filled.join(named, "digest").select("doc", "n_shingles", "component", "component_id").unionByName(
-        rows.where("n_shingles = 0").select("doc", "n_shingles", F.col("row").alias("component"), F.col("id").alias("component_id")))
+    found = rows.where("size > 0").join(named, "digest").select("doc", F.col("size").alias("n_shingles"), "component", "component_id")
+    return found.unionByName(rows.where("size = 0").select(
+        "doc", F.col("size").alias("n_shingles"), F.col("row").alias("component"), F.col("id").alias("component_id")))

@@ -40,6 +40,20 @@ def test_trees_connect_what_all_pairs_connect(sets, percent):
     assert joined == classes(sets, percent)
 
 
+@settings(max_examples=100, deadline=None)
+@given(st.sets(st.frozensets(st.integers(0, 30), min_size=1, max_size=31), min_size=2, max_size=15), st.integers(50, 100))
+def test_beginnings_miss_no_link(sets, percent):
+    sets = sorted(map(sorted, sets))
+    begun = {tuple(s[:len(s) + -percent * len(s) // 100 + 1]): len(s) for s in sets}
+    whole = [next(s for s in sets if tuple(s[:len(b)]) == b and len(s) == n) for b, n in begun.items()]
+    pairs = linked_sets([np.array(b) for b in begun], percent, np.array(list(begun.values())))
+    joined = list(range(len(begun)))
+    for a, b in pairs:
+        joined = [min(joined[a], joined[b]) if j in (joined[a], joined[b]) else j for j in joined]
+    for i, c in enumerate(classes([set(s) for s in whole], percent)):
+        assert joined[i] == joined[c]
+
+
 def altered(n_texts):
     """Made-up texts: a long one with a few words changed here and there, so that some only link through others."""
     rng = np.random.default_rng(8)
