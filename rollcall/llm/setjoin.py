@@ -22,10 +22,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
-from .common import row_key, staged, summed_arrays
-
-#: Bits of an n-gram's hash that select its place in the table of counts.
-COUNT_BITS = 18
+from .common import row_key, staged
+
+#: Bits of an n-gram's hash that select its place in the table of counts (two bytes each).  While
+#: there are few n-grams for each place, hardly any set is filed under one that another set has.
+COUNT_BITS = 24
+#: Places that are added up together.
+COUNT_CHUNK = 1 << 14
+MOST_COUNTED = 2**16 - 1
 #: N-grams of the sets that meet in one task (8 bytes each), about; a larger meeting is split.
 BLOCK_GRAMS = 4_000_000
 #: N-grams on the first level of a trie; each level below holds twice as many.
@@ -47,6 +51,31 @@ def ngrams(text: bytes | None, length: int) -> np.ndarray:
     return np.unique(grams.view(np.int64))
 
 
+def count_ngrams(texts: DataFrame, length: int) -> np.ndarray:
+    """How many of the texts, the only column, have an n-gram at each place of the table; large counts stop at the top."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNT_BITS, np.uint32)
+        for batch in batches:
+            for t in batch.column(0):
+                places, times = np.unique(_places(ngrams(t.as_py(), length)), return_counts=True)
+                total[places] += times.astype(np.uint32)
+        yield from pa.table({"chunk": np.arange(len(total) // COUNT_CHUNK), "counts": _chunks(total)}).to_batches()
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(c.as_py(), np.uint16).astype(np.int64) for c in table.column("counts"))
+        return pa.table({"chunk": table.column("chunk")[:1], "counts": _chunks(total)})
+
+    schema = "chunk long, counts binary"
+    added = texts.mapInArrow(count, schema).groupBy("chunk").applyInArrow(add, schema).toArrow().sort_by("chunk")
+    counts = b"".join(added.column("counts").to_pylist())
+    return np.frombuffer(counts, np.uint16) if counts else np.zeros(1 << COUNT_BITS, np.uint16)
+
+
+def _chunks(counts: np.ndarray) -> pa.Array:
+    kept = np.minimum(counts, MOST_COUNTED).astype(np.uint16)
+    return pa.array([c.tobytes() for c in kept.reshape(-1, COUNT_CHUNK)], pa.binary())
+
+
 def _places(grams: np.ndarray) -> np.ndarray:
     return (grams.view(np.uint64) >> np.uint64(64 - COUNT_BITS)).view(np.int64)
 
@@ -170,7 +199,7 @@ def _ranks(sets: pa.ChunkedArray, counts: np.ndarray) -> list[np.ndarray]:
 
 
 def _possible_meetings(filed: DataFrame, members: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
-    """(meeting, row, size): the ``members`` of each n-gram's meeting in groups that may link, judged by ``filed``."""
+    """(meeting, row, size): the ``members`` of each meeting in groups that may link, judged by ``filed``."""
     def join(table: pa.Table) -> pa.Table:
         sizes = table.column("size").to_numpy()
         pairs = linked_sets(_ranks(table.column("filed"), counts), percent, sizes)
@@ -179,12 +208,11 @@ def _possible_meetings(filed: DataFrame, members: DataFrame, counts: np.ndarray,
             group[b] = group[a]
         rows = table.column("row").to_numpy()
         together = np.isin(group, [a for a, _ in pairs])
-        gram = table.column("gram").to_numpy()
-        return pa.table({"gram": gram[together], "first": rows[group[together]], "row": rows[together], "size": sizes[together]})
+        return pa.table({"meeting": table.column("meeting").to_numpy()[together], "first": rows[group[together]], "row": rows[together], "size": sizes[together]})
 
-    met = members.select("gram", "row").join(filed, "row").select("gram", "row", "size", "filed").groupBy("gram").applyInArrow(
-        join, "gram long, first long, row long, size long")
-    return met.select(F.xxhash64("gram", "first").alias("meeting"), "row", "size")
+    met = members.select("meeting", "row").join(filed, "row").select("meeting", "row", "size", "filed").groupBy("meeting").applyInArrow(
+        join, "meeting long, first long, row long, size long")
+    return met.select(F.xxhash64("meeting", "first").alias("meeting"), "row", "size")
 
 
 def _set_links(places: DataFrame, sets: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
@@ -200,6 +228,15 @@ def _set_links(places: DataFrame, sets: DataFrame, counts: np.ndarray, percent:
     return places.distinct().join(sets, "row").select(*keys, "row", "grams").groupBy(*keys).applyInArrow(join, "a long, b long")
 
 
+def _meet_once(places: DataFrame) -> DataFrame:
+    """``places`` (meeting, row, size) with the meeting's ``total`` size and ``hub``, its first row; of meetings of the same rows one stays."""
+    met = places.groupBy("meeting").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("size").alias("total"), F.min("row").alias("hub"),
+        F.bit_xor(F.xxhash64("row")).alias("x"), F.bit_xor(F.xxhash64("row", F.lit(1))).alias("y"))
+    first = met.groupBy("n", "x", "y").agg(F.min(F.struct("meeting", "total", "hub")).alias("m")).select("m.*")
+    return places.join(first, "meeting")
+
+
 def candidate_meetings(filed: DataFrame, counts: np.ndarray, percent: int, block_grams: int = BLOCK_GRAMS) -> DataFrame:
     """(meeting, row, size): groups of sets outside of which no two sets link.
 
@@ -212,25 +249,21 @@ def candidate_meetings(filed: DataFrame, counts: np.ndarray, percent: int, block
     by_size = Window.partitionBy("gram").orderBy("size")
     similar = F.greatest(100 * F.lag("size").over(by_size) - percent * F.col("size"),
                          100 * F.col("size") - percent * F.lead("size").over(by_size)) >= 0
-    members = staged(entries.join(common, "gram").withColumn("similar", similar).where("similar").drop("similar"), "set-members")
-    large = members.groupBy("gram").agg(F.sum("size").alias("total")).where(F.col("total") > block_grams).select("gram")
-    small = _possible_meetings(filed, members.join(large, "gram", "left_anti"), counts, percent)
-    return staged(small.unionByName(members.join(large, "gram").select(F.col("gram").alias("meeting"), "row", "size")), "set-meetings")
+    members = staged(entries.join(common, "gram").withColumn("similar", similar).where("similar").select(
+        F.col("gram").alias("meeting"), "row", "size"), "set-members")
+    met = staged(_meet_once(members), "first-meetings")
+    small = _possible_meetings(filed, met.where(F.col("total") <= block_grams), counts, percent)
+    return staged(small.unionByName(met.where(F.col("total") > block_grams).select("meeting", "row", "size")), "set-meetings")
 
 
 def links_of_meetings(places: DataFrame, sets: DataFrame, counts: np.ndarray, percent: int, block_grams: int = BLOCK_GRAMS) -> DataFrame:
     """(a, b): links that connect the ``sets`` (row, grams) as all linked pairs in the meetings of ``places`` would.
 
-    Sets that meet several times with the same others meet once.  A meeting of more than about
+    A meeting of more than about
     ``block_grams`` is split into blocks with one set in all of them, the hub; afterwards
     only sets not connected with the hub are compared with the other blocks.
     """
-    met = places.groupBy("meeting").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("size").alias("total"), F.min("row").alias("hub"),
-        F.bit_xor(F.xxhash64("row")).alias("x"), F.bit_xor(F.xxhash64("row", F.lit(1))).alias("y"))
-    meetings = met.groupBy("n", "x", "y").agg(F.min(F.struct("meeting", "total", "hub")).alias("m")).select(
-        "m.meeting", "m.hub", F.ceil(F.col("m.total") / block_grams).alias("blocks"))
-    members = staged(places.join(meetings, "meeting"), "met-sets")
+    members = staged(_meet_once(places).withColumn("blocks", F.ceil(F.col("total") / block_grams)), "met-sets")
     block = F.pmod(F.xxhash64("row"), F.col("blocks")).alias("block")
 
     def each(n: str, name: str) -> Column:
@@ -262,15 +295,8 @@ def link_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     (null if it has none).  A text of fewer words is one n-gram.  Texts without words, null
     included, link with nothing; their component holds repeats of the row alone.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << COUNT_BITS, np.int64)
-        for batch in batches:
-            grams = [ngrams(t.as_py(), shingle) for t in batch.column(0)]
-            total += np.bincount(_places(np.concatenate(grams)), minlength=len(total)) if grams else 0
-        yield pa.RecordBatch.from_pydict({"counts": [total.tolist()]})
-
     texts = F.col(f"`{text}`").cast("binary")
-    counts = summed_arrays(docs.select(texts).mapInArrow(count, "counts array<long>"), "counts")
+    counts = count_ngrams(docs.select(texts), shingle)
 
     @F.arrow_udf("struct<size: long, digest: binary, filed: array<long>>")
     def file(texts: pa.Array) -> pa.Array:
