@@ -27,13 +27,14 @@ def dense_rank_ids(df: DataFrame, col: str, out: str = "new_id", block_bits: int
 
 
 def number_new_keys(keys: DataFrame, key_cols: list[str], base: Column | int, out: str = "id",
-                    n_buckets: int = 64) -> DataFrame:
+                    bucket_keys: int = 100_000) -> DataFrame:
     """Give each distinct key a unique id above ``base``: base + 1, base + 2, ...
 
-    Keys are spread over hash buckets, numbered in key order inside each bucket and
-    offset by the sizes of earlier buckets, so the ids are dense and repeatable for
-    the same input.
+    Keys are spread over hash buckets of about ``bucket_keys`` keys, numbered in key order
+    inside each bucket and offset by the sizes of earlier buckets, so the ids are dense
+    and repeatable for the same input.
     """
+    n_buckets = keys.count() // bucket_keys + 1
     distinct = keys.select(*key_cols).distinct().withColumn(
         "_b", F.pmod(F.xxhash64(*key_cols), F.lit(n_buckets)))
     sizes = distinct.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))

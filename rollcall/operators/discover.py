@@ -59,13 +59,13 @@ def paginate_records(catalog: DataFrame, page_size: int = PAGE_SIZE) -> DataFram
 
 def _int_param(url: Column, name: str) -> Column:
     raw = F.regexp_extract(url, f"[?&]{name}=([^&#]*)", 1)
-    return F.when(raw.rlike("^-?[0-9]{1,9}$"), raw.cast("int"))
+    return F.when(raw.rlike("^-?[0-9]+$"), raw.try_cast("long"))
 
 
 def listing_keys(listings: DataFrame) -> DataFrame:
     """Listing page rows with integer year (fct__3) and page_offset (jrec); other rows are dropped."""
-    keyed = listings.select(_int_param(F.col("url"), "fct__3").alias("year"),
-                            _int_param(F.col("url"), "jrec").cast("long").alias("page_offset"), "html", "fetched_at")
+    keyed = listings.select(_int_param(F.col("url"), "fct__3").try_cast("int").alias("year"),
+                            _int_param(F.col("url"), "jrec").alias("page_offset"), "html", "fetched_at")
     return keyed.where(F.col("year").isNotNull() & F.col("page_offset").isNotNull())
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from ..functions.keys import number_new_keys
 from ..functions.text import record_id_of
 from ..sources import fs
-from ..sources.store import TableStore
+from ..sources.store import StoredTables, TableStore
 from ..sources.tables import REJECTS, STORED_TABLES, write_table
 from .extract import HOST, explode_ballots, first_ballots
 from .graph import checkpointed
@@ -77,12 +77,13 @@ class StagedLoad:
     loaded: DataFrame
 
 
-def plan_load(links: DataFrame | None, parsed: DataFrame, pages_ident: DataFrame, store: TableStore,
+def plan_load(links: DataFrame | None, parsed: DataFrame, pages_ident: DataFrame, store: StoredTables,
               host: str = HOST) -> dict[str, DataFrame]:
     """Compute the new rows of a load (not yet written).
 
     ``links`` holds the discovered record urls to load (None loads every parsed
-    record); ``parsed`` is the parsed archive (one winning page per record id);
+    record); ``parsed`` is the parsed archive (one winning page per record id), which
+    may lack records that are stored already;
     ``pages_ident`` holds (url, record_id, status) of every fetched page, to tell
     unavailable from missing records.
     """
@@ -95,7 +96,8 @@ def plan_load(links: DataFrame | None, parsed: DataFrame, pages_ident: DataFrame
         wanted = keyed.where(F.col("record_id").isNotNull())
         first_url = wanted.groupBy("record_id").agg(F.min("url").alias("url"))
         candidates = parsed.drop("url").join(first_url.select("record_id"), "record_id", "left_semi")
-        absent = first_url.join(parsed.select("record_id"), "record_id", "left_anti")
+        usable = pages_ident.where((F.col("status") == 200) & F.col("record_id").isNotNull())
+        absent = first_url.join(usable.select("record_id"), "record_id", "left_anti")
         seen = pages_ident.where(F.col("record_id").isNotNull()).select("record_id").distinct().withColumn("_seen", F.lit(True))
         absent = absent.join(seen, "record_id", "left")
         rejects.append(_reject(absent, F.col("url"), F.col("record_id"), F.lit("unavailable"),
@@ -105,8 +107,7 @@ def plan_load(links: DataFrame | None, parsed: DataFrame, pages_ident: DataFrame
         candidates = parsed.drop("url")
         urls = pages_ident.where(F.col("record_id").isNotNull()).groupBy("record_id").agg(F.min("url").alias("url"))
 
-    stored_names = resolution.select(F.col("resolution_name").alias("record_id")).where("record_id is not null").distinct()
-    fresh = candidates.join(stored_names, "record_id", "left_anti").join(urls, "record_id", "left")
+    fresh = candidates.join(store.record_ids(), "record_id", "left_anti").join(urls, "record_id", "left")
     bad = fresh.where(F.col("reason").isNotNull())
     rejects.append(_reject(bad, F.col("url"), F.col("record_id"), F.col("reason"), F.coalesce("date_text", F.lit(""))))
     good = fresh.where(F.col("reason").isNull())

@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import corrections as co
 from ..operators import history as hi
 from ..session import new_work_dir
-from ..sources.store import TableStore
-from ..sources.tables import scan_table
+from ..sources.store import StoredTables, TableStore
 from .common import Archive, materialize, table_archive
 
 
-def sync_store_with_archive(spark: SparkSession, root: str, store: TableStore | None = None, out: str | None = None,
+def sync_store_with_archive(spark: SparkSession, root: str, store: StoredTables | None = None, out: str | None = None,
                             archive: Archive | None = None) -> DataFrame:
     """Correct stored resolutions and votes wherever their latest page differs; returns what changed, by resolution id.
 
@@ -22,8 +21,8 @@ def sync_store_with_archive(spark: SparkSession, root: str, store: TableStore |
     tables) is only read.  Syncing the new store again finds nothing to correct.
     """
     archive = archive or table_archive(spark, root)
-    agenda, resolution, vote = ((store.read(n) if store else scan_table(spark, root, n, optional=True))
-                                for n in ("agenda", "resolution", "vote"))
+    held = store or StoredTables(spark, root)
+    agenda, resolution, vote = held.agenda, held.resolution, held.vote
     stored = materialize(spark, co.stored_once(resolution), "stored-records")
     bodies = materialize(spark, hi.loadable_bodies(archive.pages, archive.host, stored), "page-bodies")
     votes = materialize(spark, hi.body_votes(bodies), "page-votes")

@@ -17,7 +17,7 @@ from ..operators import load as ld
 from ..functions.text import record_id_of
 from ..operators.incremental import AllianceMatrixStore
 from ..session import new_work_dir
-from ..sources.store import TableStore
+from ..sources.store import StoredTables, TableStore
 from ..sources.tables import scan_table
 from .common import Archive, crawl_archive, materialize, table_archive
 from .extraction import parsed_records
@@ -36,10 +36,9 @@ def linked_records(spark: SparkSession, root: str, first_year: int, last_year: i
     return materialize(spark, dc.discover_links(parsed, archive.root_url), "links")
 
 
-def run_load(spark: SparkSession, root: str, store: TableStore, links: DataFrame | None, staging: str,
-             append_tables=("agenda", "resolution", "vote"), parsed: DataFrame | None = None,
-             archive: Archive | None = None) -> ld.StagedLoad:
-    """Stage a load (once) and append it; returns the staged rows.
+def stage_load(spark: SparkSession, root: str, store: StoredTables, links: DataFrame | None, staging: str,
+               parsed: DataFrame | None = None, archive: Archive | None = None) -> ld.StagedLoad:
+    """Stage (once) the rows that a load would append to ``store``; only records that it lacks are parsed.
 
     ``parsed`` may hold an already parsed archive (see ``parsed_records``) to share one parse between loads.
     """
@@ -51,11 +50,19 @@ def run_load(spark: SparkSession, root: str, store: TableStore, links: DataFrame
             ids = None
             if links is not None:
                 ids = links.select(record_id_of(F.col("url"), archive.host).alias("record_id")).where("record_id is not null")
+                ids = ids.join(store.record_ids(), "record_id", "left_anti")
             records = parsed_records(spark, root, record_ids=ids, archive=archive)
         page_ids = ex.identify_records(archive.pages.select("url", "status", "fetched_at"), archive.host)
         return ld.plan_load(links, records, page_ids, store, archive.host)
 
-    staged = ld.stage(spark, plan, staging)
+    return ld.stage(spark, plan, staging)
+
+
+def run_load(spark: SparkSession, root: str, store: TableStore, links: DataFrame | None, staging: str,
+             append_tables=("agenda", "resolution", "vote"), parsed: DataFrame | None = None,
+             archive: Archive | None = None) -> ld.StagedLoad:
+    """Stage a load (once) and append it; returns the staged rows."""
+    staged = stage_load(spark, root, store, links, staging, parsed, archive)
     ld.append_staged(store, staged, append_tables)
     return staged
 
@@ -92,8 +99,13 @@ def backfill_all_years(spark: SparkSession, root: str, first_year: int = dc.FIRS
 
 
 def upsert_agendas(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
-    """Create agendas for agenda texts of loadable parsed records not yet stored; append them to the store."""
-    store = store or seed_store(spark, root)
+    """Create agendas for agenda texts of loadable parsed records not yet stored; append them to the store.
+
+    Without a ``store``, the new one holds agendas only: resolutions and votes are neither read nor copied.
+    """
+    if store is None:
+        store = TableStore(spark, new_work_dir(spark, "agenda-store"))
+        store.append("agenda", scan_table(spark, root, "agenda", optional=True))
     parsed = parsed_records(spark, root)
     added = materialize(spark, ld.new_agendas(parsed.where(F.col("reason").isNull()), store.agenda), "new_agendas")
     store.append("agenda", added)
@@ -133,19 +145,18 @@ def refresh_alliance_matrix(spark: SparkSession, root: str, year: int = 2009) ->
     store = seed_store(spark, root)
     matrix = AllianceMatrixStore(spark, new_work_dir(spark, "alliance-matrix"))
     matrix.apply(store.vote, 0)
-    ingest_year(spark, root, year, store)
-    matrix.apply(store.vote, 1)
+    year = ld.validate_year(year)
+    loaded = run_load(spark, root, store, linked_records(spark, root, year, year), new_work_dir(spark, f"ingest-{year}"))
+    matrix.apply(loaded.vote, 1)
     return matrix.value()
 
 
-
 def ingest_rejects_report(spark: SparkSession, root: str, year: int = 2009) -> DataFrame:
     """What a year ingest set aside, and why: its rejects (url, record_id, reason, detail).
 
     Reasons: bad_url, unavailable, no_agenda, bad_date, no_vote, repeated_country.
-    Runs the ingest into a new store and returns the staged rejects table.
+    Stages the ingest, appends nothing, and returns the staged rejects table.
     """
     year = ld.validate_year(year)
-    store = seed_store(spark, root)
     staging = new_work_dir(spark, f"ingest-{year}")
-    return run_load(spark, root, store, linked_records(spark, root, year, year), staging).rejects
+    return stage_load(spark, root, StoredTables(spark, root), linked_records(spark, root, year, year), staging).rejects

@@ -10,24 +10,22 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from . import fs
 from . import tables as tb
 
 
 @dataclass(frozen=True)
-class TableStore:
+class StoredTables:
+    """The stored tables of a folder, read only; jobs that change nothing need no copy of them."""
+
     spark: SparkSession
     root: str
 
-    def path(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{name}"
-
     def read(self, name: str) -> DataFrame:
-        """The rows of one table; none before the first load."""
-        if not fs.exists(self.spark, self.path(name)):
-            return self.spark.createDataFrame([], tb.SCHEMAS[name])
-        return self.spark.read.schema(tb.SCHEMAS[name]).parquet(self.path(name))
+        """The rows of one table; none where the folder lacks it."""
+        return tb.scan_table(self.spark, self.root, name, optional=True)
 
     @property
     def agenda(self) -> DataFrame:
@@ -41,6 +39,22 @@ class TableStore:
     def vote(self) -> DataFrame:
         return self.read("vote")
 
+    def record_ids(self) -> DataFrame:
+        """Distinct record_id of the stored resolutions."""
+        return self.resolution.where("resolution_name is not null").select(F.col("resolution_name").alias("record_id")).distinct()
+
+
+@dataclass(frozen=True)
+class TableStore(StoredTables):
+    def path(self, name: str) -> str:
+        return f"{self.root.rstrip('/')}/{name}"
+
+    def read(self, name: str) -> DataFrame:
+        """The rows of one table; none before the first load."""
+        if not fs.exists(self.spark, self.path(name)):
+            return self.spark.createDataFrame([], tb.SCHEMAS[name])
+        return self.spark.read.schema(tb.SCHEMAS[name]).parquet(self.path(name))
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Append rows to one table, in that table's column order."""
         cols = [f.name for f in tb.SCHEMAS[name].fields]

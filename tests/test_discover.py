@@ -1,6 +1,7 @@
 import datetime as dt
 import os
 import re
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -9,7 +10,7 @@ from oracle import assert_same_rows
 from rollcall.functions.html import read_listing_page
 from rollcall.operators import discover as dc
 from rollcall.plans import discovery as jobs
-from rollcall.sources.tables import LISTING_PAGES
+from rollcall.sources.tables import LISTING_PAGES, scan_table
 
 
 def crawl_by_hand(listings: pd.DataFrame):
@@ -95,15 +96,26 @@ def test_jobs_match_sql(spark, name, folder, request):
 
 def test_progress_and_refetch_agree_with_links(spark, sf01):
     links = jobs.discover_links(spark, sf01)
-    prog = jobs.ingest_progress(spark, sf01).collect()
-    assert sum(r.n_found for r in prog) == links.count()
-    assert all(r.n_left == r.n_found - r.n_loaded and r.n_loaded <= r.n_found for r in prog)
+    stored = {r.resolution_name for r in scan_table(spark, sf01, "resolution").collect()}
+    found, loaded = Counter(), Counter()
+    for r in links.collect():
+        record = re.search(r".records\.example\.org/record/([0-9]+)", r.url or "")
+        found[r.year] += 1
+        loaded[r.year] += bool(record) and record[1] in stored
+    prog = {r.year: (r.n_found, r.n_loaded, r.n_left) for r in jobs.ingest_progress(spark, sf01).collect()}
+    assert prog == {y: (n, loaded[y], n - loaded[y]) for y, n in found.items()} and any(loaded.values())
     reasons = {r.reason for r in jobs.refetch_list(spark, sf01).collect()}
     assert reasons <= {"bad_url", "unavailable", "missing"}
 
 
+def test_large_offsets_are_kept(spark):
+    urls = [f"https://records.example.org/search?fct__3={year}&jrec={at}" for year, at in
+            [(2000, 1000000001), (2000, "9" * 20), ("9" * 12, 1), (2000, "1x")]]
+    rows = spark.createDataFrame([(u, "", None) for u in urls], "url string, html string, fetched_at timestamp_ntz")
+    assert [(r.year, r.page_offset) for r in dc.listing_keys(rows).collect()] == [(2000, 1000000001)]
+
+
 def test_year_filter_before_parse_keeps_links(spark, sf01):
-    from rollcall.sources.tables import scan_table
     listings = scan_table(spark, sf01, "listing_pages")
     everything = dc.discover_links(dc.parsed_listings(listings)).where("year between 1995 and 2001")
     filtered = dc.discover_links(dc.parsed_listings(listings, (1995, 2001)))

@@ -22,7 +22,7 @@ def test_year_must_have_four_digits():
     assert ld.validate_year("2009") == 2009
 
 
-def test_ingest_twice_adds_nothing_and_keeps_ids(spark, sf01, tmp_dir):
+def test_ingest_twice_adds_nothing_and_keeps_ids(spark, sf01, tmp_dir, monkeypatch):
     store = jobs.seed_store(spark, sf01, os.path.join(tmp_dir, "store"))
     before = snapshot(store)
     base_res = store.resolution.agg(F.max("id")).first()[0]
@@ -38,8 +38,14 @@ def test_ingest_twice_adds_nothing_and_keeps_ids(spark, sf01, tmp_dir):
     stored = {name: n for name, n in store.vote.join(store.resolution.select(F.col("id").alias("resolution_id"), "resolution_name"),
                                                      "resolution_id").groupBy("resolution_name").count().collect()}
     assert all(stored.get(k, 0) == v for k, v in votes.items())
+    parses = []
+    whole = jobs.parsed_records
+    monkeypatch.setattr(jobs, "parsed_records", lambda *a, **k: parses.append(whole(*a, **k)) or parses[-1])
     assert jobs.ingest_year(spark, sf01, 2009, store, os.path.join(tmp_dir, "s2")).count() == 0
     assert snapshot(store) == after
+    # Only linked records that no load can store are read again.
+    (parsed,) = parses
+    assert parsed.where("reason is null").isEmpty() and parsed.count() < len(loaded)
 
 
 @pytest.mark.parametrize("stop_after", [("agenda",), ("agenda", "resolution")])
@@ -85,12 +91,35 @@ def test_upsert_then_again_adds_nothing(spark, sf01, tmp_dir):
     assert jobs.upsert_agendas(spark, sf01, store).count() == 0
 
 
-def test_replace_year_keeps_other_years(spark, sf01, tmp_dir):
+def test_new_agendas_leave_votes_alone(spark, sf001, monkeypatch):
+    stores = []
+    append = TableStore.append
+    monkeypatch.setattr(TableStore, "append", lambda self, name, rows: stores.append((self, name)) or append(self, name, rows))
+    added = {tuple(r) for r in jobs.upsert_agendas(spark, sf001).select("id", "title").collect()}
+    assert {name for _, name in stores} == {"agenda"}
+    stored = {tuple(r) for r in jobs.seed_store(spark, sf001).agenda.collect()}
+    assert {tuple(r) for r in stores[0][0].agenda.collect()} == stored | added and not stored & added
+
+
+def test_replace_year_keeps_other_years(spark, sf01, tmp_dir, monkeypatch):
     store = jobs.seed_store(spark, sf01, os.path.join(tmp_dir, "store"))
-    other_before = store.resolution.where(F.year("vote_date") != 2009).count()
+    before = snapshot(store)
+    made = []
+    create = TableStore.create
+    monkeypatch.setattr(TableStore, "create", lambda *a, **k: made.append(create(*a, **k)) or made[-1])
     out = jobs.replace_year(spark, sf01, 2009, store).collect()
-    assert all(r.vote_date.year == 2009 for r in out)
-    assert other_before > 0
+    after = snapshot(made[-1])
+    assert out and all(r.vote_date.year == 2009 for r in out)
+
+    def others(tables):
+        year = {r[0] for r in tables["resolution"] if r[4] is not None and r[4].year == 2009}
+        return [r for r in tables["resolution"] if r[0] not in year], [r for r in tables["vote"] if r[0] not in year]
+
+    assert others(after) == others(before)
+    titles = {(r[0], r[1]) for r in after["agenda"]}
+    assert set(before["agenda"]) <= titles and {r.agenda for r in out} <= {t for _, t in titles} | {None}
+    pages = {r.record_id: (r.title, r.agenda, r.vote_date) for r in jobs.parsed_records(spark, sf01).collect()}
+    assert all(pages[r.resolution_name] == (r.title, r.agenda, r.vote_date) for r in out)
 
 
 def test_rejects_report_agrees_with_the_parse(spark, sf01):
