@@ -8,7 +8,7 @@ stays short and a lost executor only repeats the last round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
@@ -143,3 +143,42 @@ def bloc_alignment(marks: DataFrame, blocs: DataFrame, years: DataFrame) -> Data
         F.count(F.lit(1)).cast("long").alias("n_decisive"),
         F.count_if(F.col("yes") == F.col("majority")).cast("long").alias("n_with"))
     return out.withColumn("share", (F.col("n_with") / F.col("n_decisive")).cast("double"))
+
+
+def backbone(ties: DataFrame, order: list[Column], a: str = "country1", b: str = "country2") -> DataFrame:
+    """The rows of ``ties`` that connect all their ends, each the first in ``order`` to do so (Borůvka's rounds).
+
+    ``order`` must rank every tie differently.  Each round takes the first tie that leads out of
+    every connected group, so the groups at least halve and no tie closes a ring.
+    """
+    rest = checkpointed(ties.select(F.struct(*order, F.struct(*ties.columns).alias("tie")).alias("ranked"), F.col(a).alias("a"), F.col(b).alias("b")))
+    taken = checkpointed(rest.limit(0))
+    while not rest.isEmpty():
+        out = rest.select("a", "ranked").unionByName(rest.select(F.col("b").alias("a"), "ranked"))
+        chosen = checkpointed(out.groupBy("a").agg(F.min("ranked").alias("ranked")).select("ranked").distinct().join(rest, "ranked"))
+        taken = taken.unionByName(chosen)
+        group = connected_components(chosen, "a", "b")
+        for end in ("a", "b"):
+            rest = rest.join(group.select(F.col("node").alias(end), F.col("component").alias("to")), end).withColumn(end, F.col("to")).drop("to")
+        rest = checkpointed(rest.where("a <> b"))
+    return taken.select("ranked.tie.*")
+
+
+def core_numbers(edges: DataFrame) -> DataFrame:
+    """(node, core, degree): the largest k for which a group holds the node and ties each member to k others of it.
+
+    ``edges`` holds each pair of neighbours once, as a and b.  A node's value starts as its degree
+    and becomes the largest h for which h neighbours have a value of h or more; the values
+    fall to the core numbers, and the rounds end when none changes.
+    """
+    both = checkpointed(edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))))
+    degree = both.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("degree"))
+    values = checkpointed(degree.withColumn("core", F.col("degree")))
+    from_top = Window.partitionBy("a").orderBy(F.desc("core"))
+    while True:
+        around = both.join(values.select(F.col("node").alias("b"), "core"), "b").groupBy("a", "core").count()
+        reached = around.select("a", F.least("core", F.sum("count").over(from_top)).alias("h")).groupBy("a").agg(F.max("h").alias("h"))
+        new = checkpointed(values.join(reached, F.col("node") == F.col("a")).select("node", "degree", F.col("h").alias("core"), (F.col("h") < F.col("core")).alias("fell")))
+        values = new.drop("fell")
+        if new.where("fell").isEmpty():
+            return values

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import alliances as al
+from ..operators.levels import turning_points
 from .common import materialize, tables
 
 MARKS_CTE = """m AS (SELECT DISTINCT resolution_id, country, yes FROM vote WHERE yes OR no)"""
@@ -193,3 +194,8 @@ def agenda_polarisation(spark: SparkSession, root: str) -> DataFrame:
     """Per agenda item, the share of commonly decided pairs that voted opposite: the most divisive topics."""
     vote, resolution, agenda = tables(spark, root, "vote", "resolution", "agenda")
     return al.agenda_polarisation(vote, resolution, agenda)
+
+
+def alliance_turning_points(spark: SparkSession, root: str, cost: float = 3.0) -> DataFrame:
+    """The years in which two countries' agreement moved to a new level, with the rates before and after."""
+    return turning_points(*tables(spark, root, "vote", "resolution"), cost)

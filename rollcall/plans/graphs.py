@@ -36,6 +36,20 @@ def strong_alliance_triangles(spark: SparkSession, root: str, min_shared: int =
     return gr.triangles(_strong(vote, min_shared, min_rate))
 
 
+def alliance_backbone(spark: SparkSession, root: str, min_shared: int = 20) -> DataFrame:
+    """The fewest and strongest ties that hold all countries together: a map of alliances that can be drawn."""
+    (vote,) = tables(spark, root, "vote")
+    ties = al.agreement_rate_matrix(vote).where((F.col("shared") >= min_shared) & (F.col("country1") < F.col("country2")))
+    strongest = [(-F.col("agreement_rate")).alias("rate"), (-F.col("shared")).alias("most"), F.col("country1"), F.col("country2")]
+    return gr.backbone(ties.select("country1", "country2", "agreement_rate", "shared"), strongest)
+
+
+def alliance_core(spark: SparkSession, root: str, min_shared: int = 20, min_rate: float = 0.7) -> DataFrame:
+    """How deep each country sits in the web of alliances: what remains when weakly tied countries are peeled off."""
+    (vote,) = tables(spark, root, "vote")
+    return gr.core_numbers(_strong(vote, min_shared, min_rate)).select(F.col("node").alias("country"), "core", F.col("degree").alias("n_ties"))
+
+
 def alliance_pagerank(spark: SparkSession, root: str) -> DataFrame:
     """Centrality of each country in the weighted alliance graph."""
     (vote,) = tables(spark, root, "vote")
