@@ -18,18 +18,20 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
 from .common import row_key, staged
 
-#: Bits of an n-gram's hash that select its place in the table of counts (two bytes each).  While
+#: Bits of an n-gram's hash that select its place in the table of counts (a byte each).  While
 #: there are few n-grams for each place, hardly any set is filed under one that another set has.
 COUNT_BITS = 24
 #: Places that are added up together.
 COUNT_CHUNK = 1 << 14
-MOST_COUNTED = 2**16 - 1
+#: Steps of the table's logarithmic scale for each doubling of a count.
+COUNT_STEPS = 7
 #: N-grams of the sets that meet in one task (8 bytes each), about; a larger meeting is split.
 BLOCK_GRAMS = 4_000_000
 #: N-grams on the first level of a trie; each level below holds twice as many.
@@ -51,29 +53,26 @@ def ngrams(text: bytes | None, length: int) -> np.ndarray:
     return np.unique(grams.view(np.int64))
 
 
-def count_ngrams(texts: DataFrame, length: int) -> np.ndarray:
-    """How many of the texts, the only column, have an n-gram at each place of the table; large counts stop at the top."""
+def commonness(texts: DataFrame, length: int) -> np.ndarray:
+    """How common the n-grams at each place of the table are among the texts, the only column, on a logarithmic scale."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNT_BITS, np.uint32)
         for batch in batches:
             for t in batch.column(0):
                 places, times = np.unique(_places(ngrams(t.as_py(), length)), return_counts=True)
                 total[places] += times.astype(np.uint32)
-        yield from pa.table({"chunk": np.arange(len(total) // COUNT_CHUNK), "counts": _chunks(total)}).to_batches()
+        for chunk, counts in enumerate(total.reshape(-1, COUNT_CHUNK)):
+            yield pa.RecordBatch.from_pydict({"chunk": [chunk], "counts": pa.array([counts.tobytes()], pa.binary())})
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(c.as_py(), np.uint16).astype(np.int64) for c in table.column("counts"))
-        return pa.table({"chunk": table.column("chunk")[:1], "counts": _chunks(total)})
+        total = sum(np.frombuffer(c.as_py(), np.uint32).astype(float) for c in table.column("counts"))
+        scaled = np.minimum(COUNT_STEPS * np.log2(1 + total), 255).astype(np.uint8)
+        return pa.table({"chunk": table.column("chunk")[:1], "counts": pa.array([scaled.tobytes()], pa.binary())})
 
     schema = "chunk long, counts binary"
     added = texts.mapInArrow(count, schema).groupBy("chunk").applyInArrow(add, schema).toArrow().sort_by("chunk")
-    counts = b"".join(added.column("counts").to_pylist())
-    return np.frombuffer(counts, np.uint16) if counts else np.zeros(1 << COUNT_BITS, np.uint16)
-
-
-def _chunks(counts: np.ndarray) -> pa.Array:
-    kept = np.minimum(counts, MOST_COUNTED).astype(np.uint16)
-    return pa.array([c.tobytes() for c in kept.reshape(-1, COUNT_CHUNK)], pa.binary())
+    table = b"".join(added.column("counts").to_pylist())
+    return np.frombuffer(table, np.uint8) if table else np.zeros(1 << COUNT_BITS, np.uint8)
 
 
 def _places(grams: np.ndarray) -> np.ndarray:
@@ -198,11 +197,11 @@ def _ranks(sets: pa.ChunkedArray, counts: np.ndarray) -> list[np.ndarray]:
     return [np.sort(by_value[np.searchsorted(universe, g, sorter=by_value)]) for g in given]
 
 
-def _possible_meetings(filed: DataFrame, members: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
+def _possible_meetings(filed: DataFrame, members: DataFrame, counts: Broadcast, percent: int) -> DataFrame:
     """(meeting, row, size): the ``members`` of each meeting in groups that may link, judged by ``filed``."""
     def join(table: pa.Table) -> pa.Table:
         sizes = table.column("size").to_numpy()
-        pairs = linked_sets(_ranks(table.column("filed"), counts), percent, sizes)
+        pairs = linked_sets(_ranks(table.column("filed"), counts.value), percent, sizes)
         group = np.arange(len(sizes))
         for a, b in pairs:  # a tree grows from its first set, so the near end has its group already
             group[b] = group[a]
@@ -215,13 +214,13 @@ def _possible_meetings(filed: DataFrame, members: DataFrame, counts: np.ndarray,
     return met.select(F.xxhash64("meeting", "first").alias("meeting"), "row", "size")
 
 
-def _set_links(places: DataFrame, sets: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
+def _set_links(places: DataFrame, sets: DataFrame, counts: Broadcast, percent: int) -> DataFrame:
     """(a, b): links among the ``sets`` (row, grams) that ``places`` (row and key columns) bring together."""
     keys = [c for c in places.columns if c != "row"]
 
     def join(table: pa.Table) -> pa.Table:
         rows = table.column("row").to_pylist()
-        pairs = [(rows[a], rows[b]) for a, b in linked_sets(_ranks(table.column("grams"), counts), percent)]
+        pairs = [(rows[a], rows[b]) for a, b in linked_sets(_ranks(table.column("grams"), counts.value), percent)]
         a, b = zip(*pairs) if pairs else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
@@ -237,7 +236,7 @@ def _meet_once(places: DataFrame) -> DataFrame:
     return places.join(first, "meeting")
 
 
-def candidate_meetings(filed: DataFrame, counts: np.ndarray, percent: int, block_grams: int = BLOCK_GRAMS) -> DataFrame:
+def candidate_meetings(filed: DataFrame, counts: Broadcast, percent: int, block_grams: int = BLOCK_GRAMS) -> DataFrame:
     """(meeting, row, size): groups of sets outside of which no two sets link.
 
     ``filed`` has row, size and ``filed``, the rare n-grams a set is filed under.  A set stays in
@@ -256,22 +255,29 @@ def candidate_meetings(filed: DataFrame, counts: np.ndarray, percent: int, block
     return staged(small.unionByName(met.where(F.col("total") > block_grams).select("meeting", "row", "size")), "set-meetings")
 
 
-def links_of_meetings(places: DataFrame, sets: DataFrame, counts: np.ndarray, percent: int, block_grams: int = BLOCK_GRAMS) -> DataFrame:
+def links_of_meetings(places: DataFrame, sets: DataFrame, counts: Broadcast, percent: int, block_grams: int = BLOCK_GRAMS) -> DataFrame:
     """(a, b): links that connect the ``sets`` (row, grams) as all linked pairs in the meetings of ``places`` would.
 
-    A meeting of more than about
-    ``block_grams`` is split into blocks with one set in all of them, the hub; afterwards
-    only sets not connected with the hub are compared with the other blocks.
+    Every set first goes to its largest meeting alone, which connects most copies; then only the
+    meetings of sets not connected yet are held.  A meeting of more than about ``block_grams`` is
+    split into blocks with one set in all of them, the hub; afterwards only sets not connected
+    with the hub are compared with the other blocks.
     """
-    members = staged(_meet_once(places).withColumn("blocks", F.ceil(F.col("total") / block_grams)), "met-sets")
     block = F.pmod(F.xxhash64("row"), F.col("blocks")).alias("block")
+    every = staged(_meet_once(places).withColumn("blocks", F.ceil(F.col("total") / block_grams)), "met-sets")
+    largest = every.groupBy("row").agg(F.max(F.struct("total", "meeting", "blocks")).alias("m")).select("row", "m.meeting", "m.blocks")
+    first = staged(_set_links(largest.select("meeting", "row", block), sets, counts, percent), "first-links")
+    group = connected_components(first, "a", "b").withColumnRenamed("node", "row")
+    apart = every.join(group, "row", "left").groupBy("meeting").agg(
+        F.min(F.coalesce("component", "row")).alias("low"), F.max(F.coalesce("component", "row")).alias("high")).where("low <> high")
+    members = staged(every.join(apart, "meeting", "left_semi"), "open-meetings")
 
     def each(n: str, name: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1)).alias(name)
 
     split = members.where("blocks > 1")
     hubs = split.where("row = hub").select("meeting", "row", each("blocks", "block"))
-    known = staged(_set_links(members.select("meeting", "row", block).unionByName(hubs), sets, counts, percent), "set-links")
+    known = staged(first.unionByName(_set_links(members.select("meeting", "row", block).unionByName(hubs), sets, counts, percent)), "set-links")
     if split.isEmpty():
         return known
 
@@ -296,12 +302,12 @@ def link_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     included, link with nothing; their component holds repeats of the row alone.
     """
     texts = F.col(f"`{text}`").cast("binary")
-    counts = count_ngrams(docs.select(texts), shingle)
+    counts = docs.sparkSession.sparkContext.broadcast(commonness(docs.select(texts), shingle))
 
     @F.arrow_udf("struct<size: long, digest: binary, filed: array<long>>")
     def file(texts: pa.Array) -> pa.Array:
         sets = [ngrams(t.as_py(), shingle) for t in texts]
-        filed = [by_rarity(s, counts)[:len(s) + -percent * len(s) // 100 + 1] if len(s) else s for s in sets]
+        filed = [by_rarity(s, counts.value)[:len(s) + -percent * len(s) // 100 + 1] if len(s) else s for s in sets]
         return pa.StructArray.from_arrays(
             [pa.array([len(s) for s in sets], pa.int64()), pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
              pa.array(filed, pa.list_(pa.int64()))], ["size", "digest", "filed"])
