@@ -86,7 +86,8 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MOST_BITS) -> DataFrame
     keys = F.array(*[F.struct(F.lit(k).alias("slot"), F.col("fp").bitwiseAND(F.lit(m)).alias("bytes"))
                      for k, m in enumerate(signed)])
     # Each row becomes twenty, so the rows are spread before that and not by their own small size.
-    spread = prints.repartition(shuffle_partitions(prints.sparkSession), "fp")
+    # They may lie hashed by ``fp`` already, in few tasks; a hash of another value is always dealt anew.
+    spread = prints.repartition(shuffle_partitions(prints.sparkSession), F.xxhash64("fp"))
     postings = spread.select("fp", F.explode(keys).alias("key")).groupBy("key").agg(F.collect_list("fp").alias("fps"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
