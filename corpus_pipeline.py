@@ -7,13 +7,12 @@ before the next one reads it; ``folder`` holds the tables a stage needs besides.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rollcall.llm.common import read, staged
 from rollcall.llm.decontaminate import find_benchmark_text
 from rollcall.llm.mixing import mix_documents, training_stream
 from rollcall.llm.quality import judge_documents
-from rollcall.llm.sharding import shard_documents
+from rollcall.llm.sharding import ordered_shards
 from rollcall.llm.simhash import drop_near_duplicates
 
 
@@ -34,12 +33,12 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, folder: str)
 
 def source_mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents in training order, some used twice or not at all so that sources meet their targets."""
-    return training_stream(mix_documents(docs)).withColumn("n_chars", F.length("text").cast("long"))
+    return training_stream(mix_documents(docs))
 
 
 def sharding(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents with their shard; all rows of a shard lie together."""
-    return shard_documents(docs).select("doc.*", "shard", "shard_bytes").repartition("shard")
+    """The documents with their shard and position in training; a shard's rows lie together in training order."""
+    return ordered_shards(docs)
 
 
 STAGES = [

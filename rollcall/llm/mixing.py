@@ -102,9 +102,11 @@ def mix_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", s
     return used.select("doc", "size", "source_size", "target", taken.alias("taken"), "passes")
 
 
-def training_stream(mixed: DataFrame, text: str = "text") -> DataFrame:
-    """The documents in training order, one row for each use; a document cut short keeps its first words."""
-    uses = mixed.select("doc", "size", F.explode("passes").alias("use"))
-    cut = F.array_join(F.slice(F.regexp_extract_all(F.col("doc")[text], F.lit(WORD), F.lit(0)), F.lit(1), F.col("use.words").cast("int")), " ")
-    shown = F.when(F.col("use.words") < F.col("size"), cut).otherwise(F.col("doc")[text])
-    return uses.withColumn("doc", F.col("doc").withField(f"`{text}`", shown)).orderBy("use.position", "use.pass").select("doc.*")
+def training_stream(mixed: DataFrame) -> DataFrame:
+    """The documents in training order, one whole row for each use.
+
+    The last document used of a source stays whole too, so a source may exceed its
+    target by a part of that document.
+    """
+    uses = mixed.select("doc", F.explode("passes").alias("use"))
+    return uses.orderBy("use.position", "use.pass").select("doc.*")

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,3 +86,38 @@ def _deal_copies(placed: DataFrame, max_bytes: int) -> DataFrame:
         "doc", "n_bytes", F.concat_ws("/", "shard", "piece").alias("shard"),
         (F.col("held") * F.col("n_bytes")).alias("shard_bytes"), F.explode(F.sequence(F.lit(1).cast("long"), "held")))
     return placed.where(~full).select("doc", "n_bytes", "shard", "shard_bytes").unionByName(dealt.drop("col"))
+
+
+def stored_position() -> Column:
+    """Where each row stands in a table that Spark wrote in order: a long that rises from row to row.
+
+    It is made of the numbers of the part file and of the row within it.
+    """
+    def number(pattern: str) -> Column:
+        found = F.regexp_extract(F.col("_metadata.file_name"), pattern, 1)
+        return F.coalesce(found.try_cast("long"), F.lit(0).cast("long"))
+
+    return F.shiftleft(number(r"^part-(\d+)"), 44) + F.shiftleft(number(r"-c(\d+)\."), 32) + F.col("_metadata.row_index")
+
+
+def ordered_shards(docs: DataFrame, max_bytes: int = 1 << 26, text: str = "text") -> DataFrame:
+    """``docs`` with ``position``, ``shard`` and ``shard_bytes``; a shard's rows lie together in the order of ``docs``.
+
+    Positions rise in the order of ``docs``, with gaps.  Repeated rows differ in them, so
+    they spread over the shards.  Where ``docs`` has a column of one of these names, the
+    new one ends in underscores.  Rows that do not come straight from Parquet files are
+    written to some first, which fixes their order.
+    """
+    taken, names = {c.lower() for c in docs.columns}, []
+    for name in ("position", "shard", "shard_bytes"):
+        while name in taken:
+            name += "_"
+        names.append(name)
+    position, shard, size = names
+    try:
+        numbered = docs.withColumn(position, stored_position())
+    except AnalysisException:
+        numbered = staged(docs, "documents-in-order").withColumn(position, stored_position())
+    placed = shard_documents(numbered, max_bytes, text)
+    return placed.select("doc.*", F.col("shard").alias(shard), F.col("shard_bytes").alias(size)).repartition(
+        F.col(shard)).sortWithinPartitions(shard, position)
