@@ -192,7 +192,9 @@ def remove_shared_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_
         if open_.isEmpty():
             break
     gone = aligned.groupBy(F.col("holder.row").alias("row")).agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("removed")))).alias("removed"))
-    result = rows.select("doc", "row", "lines").join(gone, "row", "left")
-    left = F.filter("lines", lambda _, i: ~F.array_contains("removed", i))
+    # A merge join needs the same disk for each byte of text at every input size.
+    result = rows.select("doc", "row", "lines").join(gone.hint("merge"), "row", "left")
+    places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
+    left = F.transform(places, lambda i: F.get("lines", i))
     return result.select("doc", F.size("lines").cast("long").alias("n_lines"), F.coalesce("removed", F.array().cast("array<int>")).alias("removed"),
                          F.array_join(F.when(F.col("removed").isNull(), F.col("lines")).otherwise(left), "\n").alias("kept"))

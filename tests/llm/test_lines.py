@@ -1,3 +1,5 @@
+from time import monotonic
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -58,6 +60,15 @@ def test_short_lines_lead_to_a_partner_together(spark):
     assert got == {0: [], 1: [1, 2, 3, 4, 5, 6], 2: [], 3: [0, 1, 2], 4: [], 5: [], 6: [1]}
 
 
+def test_very_long_copies_take_time_in_proportion(spark):
+    """80,000 made-up lines; a search of all removed lines for each of them takes over a minute."""
+    text = "\n".join(map(line, range(80_000)))
+    docs = spark.createDataFrame([(1, text), (2, f"{line(-1)}\n{text}\nend")], "doc_id long, text string")
+    started = monotonic()
+    got = {r["doc_id"]: r["kept"] for r in remove_shared_lines(docs).select("doc.doc_id", "kept").collect()}
+    assert got == {1: text, 2: f"{line(-1)}\nend"} and monotonic() - started < 40
+
+
 def test_documents_lose_only_lines_seen_before(documents):
     rows = {r["doc_id"]: r["text"].split("\n") for r in documents.collect()}
     found = remove_shared_lines(documents).select("doc.doc_id", "n_lines", "removed", "kept").collect()
