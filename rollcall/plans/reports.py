@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import coalitions
 from ..operators import tallies as tl
 from .common import tables
 
@@ -212,3 +213,9 @@ def catalog_facet_variants(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_voters_by_year(spark: SparkSession, root: str) -> DataFrame:
     vote, resolution = tables(spark, root, "vote", "resolution")
     return tl.approx_distinct_voters_by_year(vote, resolution)
+
+
+def dissent_coalitions(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of three or more countries that often vote no together against the majority."""
+    (vote,) = tables(spark, root, "vote")
+    return coalitions.dissent_coalitions(vote)
