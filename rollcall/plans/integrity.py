@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import integrity as ig
+from ..operators import rebuild as rb
 from ..operators import repair as rp
 from ..session import new_work_dir
+from ..sources.store import TableStore
 from ..sources.tables import write_table
 from .common import materialize, tables
 
@@ -120,6 +122,20 @@ SELECT id AS old_id, CAST(row_number() OVER (ORDER BY id) AS BIGINT) AS new_id
 FROM (SELECT DISTINCT id FROM resolution WHERE id IS NOT NULL) t
 """
 
+REPAIR_STORE_SQL = """
+WITH facts AS (SELECT resolution_name, coalesce(min(resolution.title) FILTER (resolution.title <> ''), '') AS title, min(agenda.title) AS agenda,
+                      min(vote_date) AS vote_date
+               FROM resolution LEFT JOIN agenda ON agenda.id = resolution.agenda_id
+               WHERE resolution_name IS NOT NULL GROUP BY resolution_name HAVING min(vote_date) IS NOT NULL),
+names AS (SELECT DISTINCT id, resolution_name FROM resolution WHERE id IS NOT NULL),
+kinds AS (SELECT resolution_name, country, CASE WHEN yes AND no THEN 'invalid' WHEN yes THEN 'yes' WHEN no THEN 'no'
+                 WHEN absent THEN 'abstain' ELSE 'nonvote' END AS kind
+          FROM vote JOIN names ON names.id = vote.resolution_id),
+agreed AS (SELECT resolution_name, country FROM kinds GROUP BY ALL HAVING min(kind) = max(kind) AND min(kind) <> 'invalid')
+SELECT resolution_name, title, agenda, vote_date, count(country) AS n_votes
+FROM facts LEFT JOIN agreed USING (resolution_name) GROUP BY ALL
+"""
+
 
 def _out(spark: SparkSession, name: str, out: str | None) -> str:
     return out or new_work_dir(spark, name)
@@ -211,3 +227,18 @@ def compact_resolution_ids(spark: SparkSession, root: str, out: str | None = Non
     write_table(new_vote, f"{base}/vote")
     write_table(orphans, f"{base}/quarantine")
     return mapping
+
+
+def repair_store(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Repair the stored tables so that a database would accept them; returns the kept resolutions.
+
+    The repaired tables are a new store at ``out``, beside what was set aside and the audit
+    of the written tables, which finds nothing.
+    """
+    base = _out(spark, "repaired-store", out)
+    report, repaired = rb.repair_store(*tables(spark, root, "agenda", "resolution", "vote"))
+    store = TableStore.create(spark, base, repaired["agenda"], repaired["resolution"], repaired["vote"])
+    for name in ("resolution_quarantine", "vote_quarantine"):
+        write_table(repaired[name], f"{base}/{name}")
+    materialize(spark, ig.integrity_audit(store.agenda, store.resolution, store.vote), "violations", f"{base}/violations")
+    return materialize(spark, report, "report", f"{base}/report")

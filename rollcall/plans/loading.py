@@ -17,8 +17,9 @@ from ..operators import load as ld
 from ..functions.text import record_id_of
 from ..operators.incremental import AllianceMatrixStore
 from ..session import new_work_dir
+from ..sources.dump import copy_blocks, dump_lines, read_dump
 from ..sources.store import StoredTables, TableStore
-from ..sources.tables import scan_table
+from ..sources.tables import STORED_TABLES, scan_table
 from .common import Archive, crawl_archive, materialize, table_archive
 from .extraction import parsed_records
 
@@ -29,6 +30,19 @@ def seed_store(spark: SparkSession, root: str, dest: str | None = None) -> Table
     return TableStore.create(spark, dest or new_work_dir(spark, "store"), agenda, resolution, vote)
 
 
+def import_dump(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Bring a database's agendas, resolutions and votes into a new store at ``out`` from its plain-text dump.
+
+    Returns every resolution row with the number of its votes by kind.
+    """
+    blocks = copy_blocks(dump_lines(spark, path))
+    store = TableStore.create(spark, out or new_work_dir(spark, "imported-store"), *(read_dump(spark, path, n, blocks) for n in STORED_TABLES))
+    kinds = ("yes", "no", "absent")
+    counts = store.vote.groupBy(F.col("resolution_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("n_votes"), *[F.count_if(k).alias(f"n_{k}") for k in kinds])
+    return store.resolution.join(counts, "id", "left").fillna(0, ["n_votes", *[f"n_{k}" for k in kinds]])
+
+
 def linked_records(spark: SparkSession, root: str, first_year: int, last_year: int, archive: Archive | None = None) -> DataFrame:
     """Discovered links of the years ``first_year`` to ``last_year``, stored once so later steps reuse them."""
     archive = archive or table_archive(spark, root)

@@ -7,7 +7,8 @@ import pytest
 
 from rollcall.functions.html import read_record_page
 from rollcall.plans import corrections as jobs
-from rollcall.plans.common import Archive
+from rollcall.operators.alliances import alliance_matrix
+from rollcall.plans.common import Archive, table_archive
 from rollcall.sources.store import TableStore
 from rollcall.sources.tables import AGENDA, LISTING_PAGES, RECORD_PAGES, RESOLUTION, VOTE, scan_table
 
@@ -127,3 +128,32 @@ def test_corrections_match_plain_python(spark, sf01, tmp_dir):
             want[i] = (record, *change)
     assert want and got == want
     assert jobs.sync_store_with_archive(spark, sf01, TableStore(spark, out)).isEmpty()
+
+
+def pairs(matrix):
+    return {(r[0], r[1]): r[2] for r in matrix.collect()}
+
+
+def test_update_moves_alliances_and_handles_each_page_once(spark, sf001, tmp_dir):
+    """The second run gets one made-up page, which turns the votes of a stored record around."""
+    first, second, third = (os.path.join(tmp_dir, n) for n in ("first", "second", "third"))
+    before = pairs(alliance_matrix(scan_table(spark, sf001, "vote")))
+    moved = {(r[0], r[1]): (r[2], r[3]) for r in jobs.update_from_archive(spark, sf001, out=first).collect()}
+    store = TableStore(spark, first)
+    after = pairs(alliance_matrix(store.vote))
+    assert moved == {p: (before.get(p, 0), after.get(p, 0)) for p in before.keys() | after.keys() if before.get(p, 0) != after.get(p, 0)} and moved
+    assert pairs(spark.read.parquet(f"{first}/alliance_matrix")) == after
+
+    archive = table_archive(spark, sf001)
+    loaded = spark.read.parquet(f"{first}/load/resolution").orderBy("id").first()
+    extra = (*page(loaded["resolution_name"], 1, votes="Y ALDOR<br>Y BREVIA")[:3], dt.datetime(2027, 1, 1))
+    news = Archive(archive.listings, archive.pages.unionByName(spark.createDataFrame([extra], RECORD_PAGES)))
+    moved = {(r[0], r[1]): (r[2], r[3]) for r in jobs.update_from_archive(spark, sf001, store, second, news).collect()}
+    assert moved["ALDOR", "BREVIA"] == (after.get(("ALDOR", "BREVIA"), 0), after.get(("ALDOR", "BREVIA"), 0) + 1)
+    newer = TableStore(spark, second)
+    assert {(r.country, r.yes) for r in newer.vote.where(f"resolution_id = {loaded['id']}").collect()} == {("ALDOR", True), ("BREVIA", True)}
+    assert pairs(spark.read.parquet(f"{second}/alliance_matrix")) == pairs(alliance_matrix(newer.vote))
+
+    assert jobs.update_from_archive(spark, sf001, newer, third, news).isEmpty()
+    for name in ("agenda", "resolution", "vote"):
+        assert Counter(newer.read(name).collect()) == Counter(TableStore(spark, third).read(name).collect())
