@@ -15,6 +15,8 @@ from .common import WORD, staged, text_of
 
 WINDOW = 8
 SYMBOLS = r"#*$%&|<>"
+#: A host's documents are dealt over so many parts when they meet its verdict.
+HOST_PARTS = 64
 
 
 def _let(value: Column, use) -> Column:
@@ -96,6 +98,9 @@ def judge_documents(docs: DataFrame, text: str = "text", host: str = "source", k
         stats = stats.withColumn("doc", F.struct(*[F.col(f"doc.{c}") for c in keep]))
     # Stored, so that no filter on the verdict is pushed below the rules and runs them many times over.
     judged = staged(stats, "document-rules")
-    bad = host_verdicts(judged).where("distrusted").select("host", F.lit(True).alias("distrusted"))
-    verdict = ~F.col("base_failed") & ~(F.coalesce("distrusted", F.lit(False)) & F.col("failed"))
-    return judged.join(bad, "host", "left").withColumn("kept", verdict).drop("distrusted", "failed", "host")
+    # Only documents with a minor flaw depend on their host; a host's documents meet its verdict in many tasks.
+    minor = F.col("failed") & ~F.col("base_failed")
+    bad = host_verdicts(judged).where("distrusted").select("host", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).alias("part"), F.lit(True).alias("distrusted"))
+    flawed = judged.where(minor).withColumn("part", F.pmod(F.xxhash64("doc"), F.lit(HOST_PARTS)).cast("int")).join(bad, ["host", "part"], "left")
+    settled = judged.where(~minor).withColumn("kept", ~F.col("base_failed"))
+    return settled.unionByName(flawed.withColumn("kept", F.col("distrusted").isNull()).drop("part", "distrusted")).drop("failed", "host")
