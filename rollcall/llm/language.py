@@ -8,7 +8,7 @@ which leans on that of its address suffix, which leans on that of all pages.
 
 from __future__ import annotations
 
-import math
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +20,8 @@ from .common import staged, text_of
 
 #: Trigrams are counted in this many cells, which bounds the model for each language.
 CELLS = 1 << 16
+#: Trigrams of a text that are looked up at once.
+PIECE = 1 << 16
 #: Trigrams overlap and repeat, so each counts as this much independent evidence.
 EVIDENCE = 0.25
 #: Pages' worth of belief that a host takes from its suffix, a suffix from all pages, and a declaration from chance.
@@ -32,11 +34,15 @@ def visible_text(html: Column) -> Column:
     return F.regexp_replace(html, _HIDDEN, " ")
 
 
-def trigram_cells(text: bytes | None) -> np.ndarray:
-    """Cell of each three successive bytes of the letters of a text, with runs of anything else as one blank."""
-    letters = b" ".join((text or b"").lower().translate(_LETTERS).split())
-    b = np.frombuffer(b" " + letters + b" ", np.uint8).astype(np.uint32)
-    return ((b[:-2] << 16 | b[1:-1] << 8 | b[2:]) * np.uint32(2654435761)) >> np.uint32(16)
+def trigram_cells(text: bytes | None) -> Iterator[np.ndarray]:
+    """Cell of each three successive bytes of the letters of a text, with runs of anything else as one blank.
+
+    Long texts come in pieces, so that memory does not grow with what is worked out for each cell.
+    """
+    letters = b" " + re.sub(rb" +", b" ", (text or b"").lower().translate(_LETTERS)).strip(b" ") + b" "
+    for first in range(0, len(letters) - 2, PIECE):
+        b = np.frombuffer(letters, np.uint8, min(PIECE + 2, len(letters) - first), first).astype(np.uint32)
+        yield ((b[:-2] << 16 | b[1:-1] << 8 | b[2:]) * np.uint32(2654435761)) >> np.uint32(16)
 
 
 _LETTERS = bytes(c if c >= 0x80 or chr(c).isalpha() else 32 for c in range(256))
@@ -48,11 +54,12 @@ def train_languages(docs: DataFrame, text: str = "text", lang: str = "lang") ->
         for batch in batches:
             totals: dict[str, np.ndarray] = {}
             for name, body in zip(batch["lang"].to_pylist(), batch["body"]):
-                cells = trigram_cells(body.as_py())
                 held = totals.setdefault(name, np.zeros(CELLS, np.int64))
-                held += np.bincount(cells, minlength=CELLS) if len(cells) > CELLS // 8 else 0
-                if len(cells) <= CELLS // 8:
-                    np.add.at(held, cells, 1)
+                for cells in trigram_cells(body.as_py()):
+                    if len(cells) > CELLS // 8:
+                        held += np.bincount(cells, minlength=CELLS)
+                    else:
+                        np.add.at(held, cells, 1)
             for name, held in totals.items():
                 at = np.flatnonzero(held)
                 yield pa.RecordBatch.from_arrays([pa.array([name] * len(at), pa.string()), pa.array(at, pa.int32()), pa.array(held[at])], ["lang", "cell", "n"])
@@ -101,7 +108,8 @@ def identify_languages(pages: DataFrame, texts: DataFrame, html: str = "html", u
 
     @F.arrow_udf("array<double>")
     def likelihood(bodies: pa.Array) -> pa.Array:
-        return pa.array([(EVIDENCE * model.value[trigram_cells(b.as_py())].sum(axis=0)).tolist() for b in bodies], pa.list_(pa.float64()))
+        sums = [sum((model.value[cells].sum(axis=0) for cells in trigram_cells(b.as_py())), np.zeros(size)) for b in bodies]
+        return pa.array([(EVIDENCE * s).tolist() for s in sums], pa.list_(pa.float64()))
 
     read_ = staged(source.withColumn("logs", likelihood("body")).drop("body").withColumn("belief", _softmax(F.col("logs"))), "page-languages")
     everywhere = [x or 0.0 for x in read_.agg(*[F.sum(F.get("belief", F.lit(i))) for i in range(size)]).first()]

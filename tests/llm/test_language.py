@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rollcall.llm.language import identify_languages, visible_text
+from rollcall.llm.language import PIECE, identify_languages, trigram_cells, visible_text
 
 
 def test_held_out_texts(documents):
@@ -40,3 +40,11 @@ def test_without_rows(spark, texts):
     assert identify_languages(none, texts).isEmpty()
     one = spark.createDataFrame([(1, None, "x", "y")], none.schema)
     assert identify_languages(one, texts.limit(0)).first()["language"] is None
+
+
+def test_long_texts_come_in_pieces_that_lose_no_trigram(spark, texts):
+    text = b"oko kok ook kko 12 " * PIECE
+    pieces = list(trigram_cells(text))
+    assert max(map(len, pieces)) == PIECE and sum(map(len, pieces)) == 16 * PIECE - 1
+    pages = spark.createDataFrame([(1, text.decode()), (2, "aba bab")], "page_id long, html string").withColumn("url", F.lit("http://same.example.net/"))
+    assert {r["page_id"]: r["text_language"] for r in identify_languages(pages, texts).select("doc.page_id", "text_language").collect()} == {1: "yy", 2: "xx"}
