@@ -10,6 +10,7 @@ longest matches.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import repeat
 
 import numpy as np
@@ -119,12 +120,23 @@ class BenchmarkSuffixes:
         return found
 
 
+class SentItems:
+    """A block of the benchmark as it is sent out; each Python worker indexes it once, for all its tasks."""
+
+    def __init__(self, items: list[tuple[str, bytes]], window: int) -> None:
+        self.items, self.window = items, window
+
+    @cached_property
+    def suffixes(self) -> BenchmarkSuffixes:
+        return BenchmarkSuffixes(self.items, self.window)
+
+
 def _search_column(spark, items: list[tuple[str, bytes]], window: int):
-    sent = spark.sparkContext.broadcast(items)
+    sent = spark.sparkContext.broadcast(SentItems(items, window))
 
     @F.arrow_udf(FOUND)
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        suffixes = BenchmarkSuffixes(sent.value, window)
+        suffixes = sent.value.suffixes
         for batch in batches:
             out: list[dict] = []
             shard: list[list[bytes]] = []
