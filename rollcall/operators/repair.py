@@ -9,6 +9,9 @@ rewritten with one join against those maps.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -234,12 +237,10 @@ def merge_duplicate_resolutions(resolution: DataFrame, vote: DataFrame):
     staying = vote.join(mapping.select(F.col("old_id").alias("resolution_id")), "resolution_id", "left_anti")
     moving = _rekey(vote.join(mapping.select(F.col("old_id").alias("resolution_id")), "resolution_id", "left_semi"),
                     "resolution_id", mapping).distinct()
-    cols = vote.columns
-    cond = [moving[c].eqNullSafe(staying[c]) for c in cols]
-    joined_cond = cond[0]
-    for c in cond[1:]:
-        joined_cond = joined_cond & c
-    new_moves = moving.join(staying.select(*cols).distinct(), joined_cond, "left_anti")
+    # Only votes of a surviving id can equal a moved one.  They may be most of the table, so they are sorted, never copied to each task.
+    there = staying.join(survivor_ids.withColumnRenamed("id", "resolution_id"), "resolution_id", "left_semi").distinct().withColumn("_there", F.lit(True))
+    same = [moving[c].eqNullSafe(there[c]) for c in vote.columns]
+    new_moves = moving.join(there.hint("merge"), reduce(and_, same), "left_anti")
     return report, new_res, staying.unionByName(new_moves)
 
 

@@ -115,3 +115,12 @@ def test_compaction_keeps_the_matrix(spark, sf001, tmp_dir):
     orphans = spark.read.parquet(f"{out}/quarantine")
     full = sorted(map(tuple, alliance_matrix(vote.unionByName(orphans)).collect()))
     assert full == before
+
+
+def test_merging_resolutions_never_copies_the_votes_to_every_task(spark):
+    resolution = spark.createDataFrame([(i, "t", None, name, None) for i, name in ((1, "x"), (2, "x"), (3, "y"))], RESOLUTION)
+    vote = spark.createDataFrame([(1, "A", True, False, None), (2, "A", True, False, None), (2, "A", True, False, True), (3, "B", False, True, None)], VOTE)
+    _, _, merged = rp.merge_duplicate_resolutions(resolution, vote)
+    joins = [x for x in merged._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in x and "LeftAnti" in x and "country" in x]
+    assert joins and all("SortMergeJoin" in x for x in joins)
+    assert sorted(map(tuple, merged.collect()), key=str) == [(1, "A", True, False, None), (1, "A", True, False, True), (3, "B", False, True, None)]
