@@ -71,36 +71,48 @@ def vote_values(vote: DataFrame) -> DataFrame:
     return marks.groupBy("country", "resolution_id").agg(F.avg(F.when(F.col("yes"), 1.0).otherwise(-1.0)).alias("v"))
 
 
+def vote_products(masks: DataFrame) -> DataFrame:
+    """(c1, c2, g): the dot product of every two countries' vote vectors, and of each with itself.
+
+    A vector holds +1 for a yes, -1 for a no and 0 otherwise, so the product is the
+    resolutions they agreed on less those they opposed each other on.
+    """
+    pairs = pair_agreement(masks).select(
+        F.col("country1").alias("c1"), F.col("country2").alias("c2"), (F.col("alliance") - F.col("opposed")).cast("double").alias("g"))
+    squares = masks.groupBy("country").agg(F.sum(F.bit_count(F.col("y").bitwiseXOR(F.col("n")))).cast("double").alias("g"))
+    return pairs.unionByName(squares.select(F.col("country").alias("c1"), F.col("country").alias("c2"), "g"))
+
+
 def kmeans_blocs(vote: DataFrame, k: int = 5, rounds: int = 15) -> DataFrame:
-    """(country, bloc, distance): k-means on vote vectors (+1 yes, -1 no, 0 otherwise), in long format.
+    """(country, bloc, distance): k-means on vote vectors (+1 yes, -1 no, 0 otherwise).
 
     Starting centres are the countries at evenly spaced ranks of mean vote value
-    (a window over one row per country).  Each round computes every
-    country-centre dot product with a join on resolution_id, assigns each country
-    to its nearest centre and averages the members' vectors.
+    (a window over one row per country).  A centre is the mean of its members, so its
+    distance to a country follows from the dot products of countries: the votes are
+    read once, and a round joins only the products with the members of the blocs.
     """
-    values = checkpointed(vote_values(vote))
-    norms = values.groupBy("country").agg(F.sum(F.col("v") * F.col("v")).alias("xx"), F.avg("v").alias("mean"))
+    masks = checkpointed(decisive_masks(vote))
+    yes, no = F.col("y"), F.col("n")
+    lean = F.sum(F.bit_count(yes).cast("long") - F.bit_count(no)) / F.sum(F.bit_count(yes.bitwiseOR(no)))
+    products = checkpointed(vote_products(masks))
+    norms = checkpointed(masks.groupBy("country").agg(lean.alias("mean")).join(
+        products.where("c1 = c2").select(F.col("c1").alias("country"), F.col("g").alias("xx")), "country"))
     n = norms.count()
     k = max(1, min(k, n))
     ranked = norms.withColumn("_r", F.row_number().over(Window.orderBy("mean", "country")) - 1)
     picks = [int(i * (n - 1) / max(1, k - 1)) if k > 1 else 0 for i in range(k)]
-    seeds = ranked.where(F.col("_r").isin(picks)).select("country", F.dense_rank().over(
-        Window.orderBy("_r")).alias("bloc"))
-    centres = checkpointed(values.join(seeds, "country").select("bloc", "resolution_id", F.col("v").alias("c")))
+    members = checkpointed(ranked.where(F.col("_r").isin(picks)).select("country", F.dense_rank().over(Window.orderBy("_r")).alias("bloc")))
     assign = None
     for _ in range(rounds):
-        cc = centres.groupBy("bloc").agg(F.sum(F.col("c") * F.col("c")).alias("cc"))
-        dots = values.join(centres, "resolution_id").groupBy("country", "bloc").agg(F.sum(F.col("v") * F.col("c")).alias("xc"))
-        grid = norms.select("country", "xx", F.explode(F.sequence(F.lit(1), F.lit(k))).alias("bloc")).join(cc, "bloc")
-        dist = grid.join(dots, ["country", "bloc"], "left").select(
+        sizes = members.groupBy("bloc").agg(F.count(F.lit(1)).alias("m"))
+        dots = (products.join(members.withColumnRenamed("country", "c2"), "c2").groupBy(F.col("c1").alias("country"), "bloc")
+                .agg(F.sum("g").alias("s")).join(sizes, "bloc").select("country", "bloc", "m", (F.col("s") / F.col("m")).alias("xc")))
+        cc = sizes.join(dots.join(members, ["country", "bloc"]).groupBy("bloc").agg((F.sum("xc") / F.first("m")).alias("cc")), "bloc").select("bloc", "cc")
+        dist = norms.select("country", "xx").crossJoin(cc).join(dots, ["country", "bloc"], "left").select(
             "country", "bloc", (F.col("xx") + F.col("cc") - 2 * F.coalesce("xc", F.lit(0.0))).alias("d2"))
         best = Window.partitionBy("country").orderBy("d2", "bloc")
         new_assign = checkpointed(dist.withColumn("_r", F.row_number().over(best)).where("_r = 1").select("country", "bloc", "d2"))
-        sizes = new_assign.groupBy("bloc").agg(F.count(F.lit(1)).alias("m"))
-        centres = checkpointed(values.join(new_assign.select("country", "bloc"), "country")
-                               .groupBy("bloc", "resolution_id").agg(F.sum("v").alias("s"))
-                               .join(sizes, "bloc").select("bloc", "resolution_id", (F.col("s") / F.col("m")).alias("c")))
+        members = new_assign.select("country", "bloc")
         if assign is not None:
             moved = new_assign.join(assign.withColumnRenamed("bloc", "_old").drop("d2"), "country").where(
                 F.col("bloc") != F.col("_old")).limit(1).count()

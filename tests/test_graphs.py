@@ -6,6 +6,7 @@ import pytest
 from oracle import assert_same_rows, duck
 from rollcall.operators import graph as gr
 from rollcall.operators import models as md
+from rollcall.operators.alliances import decisive_masks
 from rollcall.plans import alliances as alliance_jobs
 from rollcall.plans import graphs as jobs
 from rollcall.sources.tables import VOTE
@@ -162,3 +163,14 @@ def test_alignment_job_runs_over_the_tables(spark, sf01):
     df = jobs.country_alignment_with_bloc(spark, sf01)
     assert df.columns == ["country", "component", "year", "n_decisive", "n_with", "share"]
     assert df.where("share < 0 or share > 1 or n_with > n_decisive").count() == 0
+
+
+def test_vote_products_are_dot_products_of_vote_vectors(spark):
+    """Made-up votes: B says both yes and no on 70, which counts as neither."""
+    cast = {"A": {1: 1, 2: -1, 70: 1}, "B": {1: 1, 2: 1, 70: 0}, "C": {3: -1}}
+    rows = [(r, c, v >= 0, v < 0, False) for c, marks in cast.items() for r, v in marks.items()] + [(70, "B", False, True, False)]
+    vote = spark.createDataFrame(rows, VOTE)
+    got = {(r.c1, r.c2): r.g for r in md.vote_products(decisive_masks(vote)).collect()}
+    assert all(got.get((a, b), 0) == sum(v * cast[b].get(r, 0) for r, v in cast[a].items()) for a in cast for b in cast)
+    blocs = md.kmeans_blocs(vote, 3).collect()
+    assert sorted((r.country, r.distance) for r in blocs) == [("A", 0.0), ("B", 0.0), ("C", 0.0)]
