@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import fold_name
+from .graph import checkpointed
 from .pairs import block_masks, common
 
 #: A word of a title: letters, marks and digits of any script.
@@ -64,23 +65,41 @@ def word_pairs(title: Column) -> Column:
     return F.array_distinct(F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.when(b.isNotNull(), F.concat_ws(" ", a, b))))
 
 
-def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
-    """(a, b, similarity), a < b: rows of ``sets`` (id, items) that share at least ``threshold`` of their union.
+def likely_pairs(sized: DataFrame, threshold: float) -> DataFrame:
+    """(a, b), a < b: all rows of ``sized`` (id, items, n) that share ``threshold`` of their union, and few others.
 
-    All items have one order, rare ones first.  A set is filed only under its first items,
-    one more than it could miss, so similar sets meet under one that is seldom common.
+    All items have one order, rare ones first.  Similar sets have two of their first items in
+    common, so a set is filed under every two of as many first items as it could miss and two
+    more.  Sets that meet are compared by what could still be shared behind the place where
+    they met and by the parity of their hashed items, before any set is fetched.
     """
-    sized = sets.withColumn("n", F.size("items"))
     items = sized.select("id", "n", F.explode("items").alias("item"))
     counts = items.groupBy("item").agg(F.count(F.lit(1)).alias("held"))
-    ordered = items.join(counts, "item").groupBy("id", "n").agg(F.array_sort(F.collect_list(F.struct("held", "item"))).alias("items"))
+    place = F.xxhash64("item")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
+    odd = [F.bit_xor(F.when(place.bitwiseAND(64) == half, bit).otherwise(F.lit(0).cast("long"))).alias(name) for half, name in ((0, "odd1"), (64, "odd2"))]
+    ordered = items.join(counts, "item").groupBy("id", "n").agg(F.array_sort(F.collect_list(F.struct("held", "item"))).alias("items"), *odd)
     # The small term keeps a product such as 0.8 * 35 from being rounded up past its integer.
-    first = (F.col("n") - F.ceil(F.col("n") * threshold - 1e-9) + 1).cast("int")
-    filed = ordered.select("id", "n", F.explode(F.slice("items", F.lit(1), first)).alias("at")).where("at.held > 1").select("id", "n", "at.item")
-    met = filed.alias("x").join(filed.alias("y"), F.expr("x.item = y.item and x.id < y.id")).where(
-        F.expr("least(x.n, y.n)") >= F.expr("greatest(x.n, y.n)") * threshold - 1e-9).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-    both = met.join(sized.select(F.col("id").alias("a"), F.col("items").alias("p"), F.col("n").alias("np")), "a").join(
-        sized.select(F.col("id").alias("b"), F.col("items").alias("q"), F.col("n").alias("nq")), "b")
+    needed = F.ceil(F.col("n") * threshold - 1e-9).cast("int")
+    first = ordered.withColumn("needed", needed).withColumn("first", F.expr("slice(items, 1, n - needed + 2)")).withColumn(
+        "first", F.expr("filter(transform(first, (x, i) -> struct(x.held, x.item, i AS place)), x -> x.held > 1)"))
+    # ``most`` is what two sets can share if these are the first items that they share.
+    pairs = "flatten(transform(first, (x, i) -> transform(slice(first, 1, i), y -> struct(xxhash64(y.item, x.item) AS key, n - x.place + 1 AS most))))"
+    single = "if(needed < 2, transform(first, x -> struct(xxhash64(x.item) AS key, n - x.place AS most)), array())"
+    filed = first.select("id", "n", "odd1", "odd2", F.explode(F.expr(f"concat({pairs}, {single})")).alias("at")).select("id", "n", "odd1", "odd2", "at.*")
+    shared_at_least = F.ceil((F.col("x.n") + F.col("y.n")) * (threshold / (1 + threshold)) - 1e-9)
+    differ = F.expr("bit_count(x.odd1 ^ y.odd1) + bit_count(x.odd2 ^ y.odd2)")
+    return filed.alias("x").join(filed.alias("y").hint("merge"), F.expr("x.key = y.key and x.id < y.id")).where(
+        (F.expr("least(x.most, y.most)") >= shared_at_least) & (differ <= F.col("x.n") + F.col("y.n") - 2 * shared_at_least)).select(
+        F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+
+
+def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
+    """(a, b, similarity), a < b: rows of ``sets`` (id, items) that share at least ``threshold`` of their union."""
+    sized = sets.withColumn("n", F.size("items"))
+    one = sized.select(F.col("id").alias("a"), F.col("items").alias("p"), F.col("n").alias("np")).hint("merge")
+    other = sized.select(F.col("id").alias("b"), F.col("items").alias("q"), F.col("n").alias("nq")).hint("merge")
+    both = likely_pairs(sized, threshold).join(one, "a").join(other, "b")
     shared = F.size(F.array_intersect("p", "q"))
     return both.select("a", "b", (shared / (F.col("np") + F.col("nq") - shared)).alias("similarity")).where(F.col("similarity") >= threshold)
 
@@ -97,7 +116,7 @@ def retabled_resolutions(resolution: DataFrame, threshold: float = 0.8) -> DataF
     # Equal titles are compared with others once, under the smallest of their names.
     sets = titled.groupBy("items").agg(F.min("resolution_name").alias("id"))
     members = titled.join(sets, "items").select("id", "resolution_name", "day")
-    links = similar_sets(sets, threshold)
+    links = checkpointed(similar_sets(sets, threshold))
     every = links.union(links.select("b", "a", "similarity")).union(sets.select("id", F.col("id").alias("b"), F.lit(1.0)))
     return (every.join(members.select(F.col("id").alias("a"), F.col("resolution_name").alias("earlier_name"), F.col("day").alias("before")), "a")
             .join(members.select(F.col("id").alias("b"), F.col("resolution_name").alias("later_name"), F.col("day").alias("after")), "b")

@@ -1,4 +1,5 @@
 """Close names, retabled resolutions and dissenting coalitions, compared with plain Python."""
+import random
 import re
 from collections import Counter, defaultdict
 from datetime import date
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollcall.operators.coalitions import dissent_coalitions
-from rollcall.operators.resemblance import close_names, misspelled_countries, retabled_resolutions
+from rollcall.operators.resemblance import close_names, likely_pairs, misspelled_countries, retabled_resolutions
 from rollcall.plans.common import tables
 
 
@@ -95,6 +96,16 @@ def test_threshold_is_met_exactly(spark):
     assert got == {("a", "b", 0.8), ("e", "f", 0.8)}
 
 
+def test_titles_of_few_words_seldom_meet(spark):
+    """Made-up sets out of 60 items, each with a copy that lacks one item: hardly any others are compared."""
+    draw = random.Random(3)
+    sets = [(i, sorted(draw.sample(range(60), 12))) for i in range(400)]
+    sets += [(i + 1000, items[1:]) for i, items in sets]
+    met = {tuple(r) for r in likely_pairs(spark.createDataFrame(sets, "id long, items array<int>").withColumn("n", F.size("items")), 0.8).collect()}
+    alike = {(a, b) for (a, x), (b, y) in combinations(sets, 2) if 5 * len(set(x) & set(y)) >= 4 * len(set(x) | set(y))}
+    assert alike <= met and len(met) < 2 * len(alike)
+
+
 def coalitions_by_hand(rows, least):
     marks = defaultdict(set)
     for r in rows:
