@@ -46,6 +46,25 @@ def block_masks(items: DataFrame, channels: Mapping[str, Column]) -> DataFrame:
         F.shiftright("resolution_id", BLOCK_BITS).alias("blk"), "country").agg(*aggs)
 
 
+def row_masks(items: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """The distinct (resolution_id, cols) as bitmaps: one row per (blk, cols), whose mask ``held`` has a bit for each resolution.
+
+    Rows without a resolution share a block without a number.
+    """
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), F.coalesce(_bit(F.col("resolution_id")), F.lit(0)))
+    return items.groupBy(F.shiftright("resolution_id", BLOCK_BITS).alias("blk"), *cols).agg(F.bit_or(one).alias("held"))
+
+
+def each_resolution(masks: DataFrame) -> DataFrame:
+    """A row for every bit of ``held``, with its number in the block as ``place``."""
+    places = masks.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit((1 << BLOCK_BITS) - 1))))
+    return places.where("shiftright(held, place) & 1L = 1L").drop("held")
+
+
+def resolution_at(blk: str = "blk", place: str = "place") -> Column:
+    return F.shiftleft(blk, BLOCK_BITS).bitwiseOR(F.col(place)).alias("resolution_id")
+
+
 def group_masks(masks: DataFrame, groups: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """The masks of :func:`block_masks` once for each group, as (group cols, blk, country, channels).
 

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,3 +115,10 @@ def test_streaks_across_years_equal_a_walk(spark):
            for r in tl.country_yes_streaks(spark.createDataFrame(rows, VOTE), spark.createDataFrame(res, RESOLUTION)).collect()}
     want = streaks_by_hand(decisions)
     assert got == want
+
+
+@pytest.mark.parametrize("name", ["resolution_tally"])
+def test_votes_are_counted_in_blocks_of_resolutions(spark, sf001, name):
+    """No task holds a row for every ballot."""
+    plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "blk" in plan and not re.search(r"keys=\[resolution_id#\d+L?, country#", plan)
