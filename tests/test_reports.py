@@ -117,7 +117,7 @@ def test_streaks_across_years_equal_a_walk(spark):
     assert got == want
 
 
-@pytest.mark.parametrize("name", ["resolution_tally", "country_vote_profile", "close_votes", "unanimous_resolutions"])
+@pytest.mark.parametrize("name", ["resolution_tally", "country_vote_profile", "close_votes", "unanimous_resolutions", "yearly_summary"])
 def test_votes_are_counted_in_blocks_of_resolutions(spark, sf001, name):
     """No task holds a row for every ballot."""
     plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
