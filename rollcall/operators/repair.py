@@ -20,6 +20,8 @@ from pyspark.sql import types as T
 from ..functions.keys import dense_rank_ids
 from .graph import checkpointed, connected_components
 from .integrity import check_unique
+from .pairs import each_resolution, resolution_at
+from .tallies import vote_masks
 
 
 def _count_by(df: DataFrame, col: str, out: str) -> DataFrame:
@@ -208,11 +210,13 @@ def dedupe_vote_table(vote: DataFrame):
 
     Returns (kept rows, quarantined rows).
     """
-    distinct = vote.distinct()
-    per_key = distinct.groupBy("resolution_id", "country").agg(
-        F.count(F.lit(1)).alias("_versions"), F.first(F.struct("yes", "no", "absent")).alias("_row"))
-    kept = per_key.where("_versions = 1").select("resolution_id", "country", "_row.yes", "_row.no", "_row.absent")
-    bad_keys = per_key.where("_versions > 1").select("resolution_id", "country")
+    said = F.struct("yes", "no", "absent", "held")
+    # ``twice`` marks the resolutions of a block on which a country has two different rows.
+    seen = "aggregate(said, struct(0L AS any, 0L AS twice), (s, x) -> struct(s.any | x.held AS any, s.twice | (s.any & x.held) AS twice)).twice"
+    per_block = checkpointed(vote_masks(vote).groupBy("blk", "country").agg(F.collect_list(said).alias("said")).withColumn("twice", F.expr(seen)))
+    kept = each_resolution(per_block.select("blk", "country", "twice", F.inline("said")).withColumn("held", F.expr("held & ~twice"))).select(
+        resolution_at(), "country", "yes", "no", "absent")
+    bad_keys = each_resolution(per_block.where("twice <> 0").select("blk", "country", F.col("twice").alias("held"))).select(resolution_at(), "country")
     quarantined = vote.join(bad_keys, ["resolution_id", "country"], "left_semi")
     return kept, quarantined
 

@@ -124,3 +124,11 @@ def test_merging_resolutions_never_copies_the_votes_to_every_task(spark):
     joins = [x for x in merged._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in x and "LeftAnti" in x and "country" in x]
     assert joins and all("SortMergeJoin" in x for x in joins)
     assert sorted(map(tuple, merged.collect()), key=str) == [(1, "A", True, False, None), (1, "A", True, False, True), (3, "B", False, True, None)]
+
+
+def test_agreeing_votes_are_told_from_others_in_blocks_of_resolutions(spark):
+    said = [(1, "A", True, False, None), (1, "A", True, False, None), (2, "A", True, False, None), (2, "A", False, True, None), (2, "B", False, False, True), (70, "B", False, True, False)]
+    kept, refused = rp.dedupe_vote_table(spark.createDataFrame(said, VOTE))
+    assert "keys=[resolution_id" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, kept.collect()), key=str) == [said[0], said[4], said[5]]
+    assert sorted(map(tuple, refused.collect()), key=str) == sorted(said[2:4], key=str)
