@@ -44,7 +44,8 @@ def decisive_masks(vote: DataFrame, groups: DataFrame | None = None, group_cols:
     return masks if groups is None else group_masks(masks, groups, group_cols)
 
 
-def _alliance(a, b):
+def shared_side(a, b):
+    """Resolutions of a block on which both voted yes or both no."""
     return common(a("y"), b("y")) + common(a("n"), b("n"))
 
 
@@ -58,12 +59,12 @@ def _opposed(a, b):
 
 def pair_agreement(masks: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """alliance, shared and opposed for every ordered pair sharing a decided resolution."""
-    return pair_counts(masks, {"alliance": _alliance, "shared": _shared, "opposed": _opposed}, group_cols)
+    return pair_counts(masks, {"alliance": shared_side, "shared": _shared, "opposed": _opposed}, group_cols)
 
 
 def alliance_matrix(vote: DataFrame) -> DataFrame:
     """(country1, country2, alliance) for every ordered pair that agreed at least once."""
-    counts = pair_counts(decisive_masks(vote), {"alliance": _alliance})
+    counts = pair_counts(decisive_masks(vote), {"alliance": shared_side})
     return counts.where(F.col("alliance") > 0).select("country1", "country2", "alliance")
 
 
@@ -105,7 +106,7 @@ def resolution_years(resolution: DataFrame) -> DataFrame:
 
 def alliance_matrix_by_year(vote: DataFrame, resolution: DataFrame) -> DataFrame:
     masks = decisive_masks(vote, resolution_years(resolution), ["year"])
-    counts = pair_counts(masks, {"alliance": _alliance}, ["year"])
+    counts = pair_counts(masks, {"alliance": shared_side}, ["year"])
     return counts.where(F.col("alliance") > 0).select("year", "country1", "country2", "alliance")
 
 
@@ -116,7 +117,7 @@ def alliance_matrix_by_agenda(vote: DataFrame, resolution: DataFrame) -> DataFra
                       F.coalesce(F.col("agenda_id"), F.lit(0)).alias("agenda_key"),
                       F.col("agenda_id").isNull().alias("agenda_null")).distinct())
     cols = ["agenda_key", "agenda_null"]
-    counts = pair_counts(decisive_masks(vote, groups, cols), {"alliance": _alliance}, cols)
+    counts = pair_counts(decisive_masks(vote, groups, cols), {"alliance": shared_side}, cols)
     return counts.where(F.col("alliance") > 0).select(
         F.when(~F.col("agenda_null"), F.col("agenda_key")).cast("long").alias("agenda_id"),
         "country1", "country2", "alliance")
@@ -159,7 +160,7 @@ def rolling_alliance(vote: DataFrame, resolution: DataFrame, width: int = 3) ->
     windows = (years.select("resolution_id", F.explode(F.sequence(F.col("year"), F.col("year") + (width - 1))).alias("end_year"))
                .join(end_years, "end_year", "left_semi"))
     masks = decisive_masks(vote, windows, ["end_year"])
-    counts = pair_counts(masks, {"alliance": _alliance}, ["end_year"])
+    counts = pair_counts(masks, {"alliance": shared_side}, ["end_year"])
     return counts.where(F.col("alliance") > 0).select(
         F.col("end_year").cast("int").alias("end_year"), "country1", "country2", "alliance")
 

@@ -2,7 +2,7 @@
 
 A maintained result keeps, under its root folder:
 
-* ``rows/batch=<id>``   - the input rows it already covers (distinct marks or vote rows),
+* ``rows/batch=<id>``   - the input rows it already covers (votes as bitmaps over 64 resolutions each),
 * ``value/v=<id>``      - one full version of the result per applied batch,
 * ``commits/batch=<id>`` - a marker written last, after both of the above.
 
@@ -21,15 +21,19 @@ from pyspark.sql import types as T
 
 from ..sources import fs
 from ..sources.tables import VOTE, write_table
-from .alliances import alliance_matrix, decisive_marks
-from .tallies import resolution_tally
+from .alliances import shared_side, decisive_masks
+from .pairs import BLOCK_BITS, pair_counts
+from .tallies import ballot_counts, vote_masks
 
-MARK_SCHEMA = T.StructType([
-    T.StructField("resolution_id", T.LongType()),
+MARK_MASKS = T.StructType([
+    T.StructField("blk", T.LongType()),
     T.StructField("country", T.StringType()),
-    T.StructField("yes", T.BooleanType()),
+    T.StructField("y", T.LongType()),
+    T.StructField("n", T.LongType()),
 ])
 
+ROW_MASKS = T.StructType([T.StructField("blk", T.LongType()), *[f for f in VOTE.fields if f.name != "resolution_id"], T.StructField("held", T.LongType())])
+
 
 ROW_BUCKETS = 256
 
@@ -82,7 +86,8 @@ class MaintainedResult:
     def commit(self, batch: int, new_rows: DataFrame, new_value: DataFrame) -> None:
         write_table(new_value, f"{self.root}/value/v={batch}", mode="overwrite")
         if self.bucket_key is not None:
-            self.bucket_of(new_rows).write.mode("overwrite").option("compression", "zstd").partitionBy(
+            # One task for each bucket, so that a batch adds one file to it.
+            self.bucket_of(new_rows).repartition("bucket").write.mode("overwrite").option("compression", "zstd").partitionBy(
                 "bucket").parquet(f"{self.root}/rows/batch={batch}")
         else:
             write_table(new_rows, f"{self.root}/rows/batch={batch}", mode="overwrite")
@@ -90,12 +95,14 @@ class MaintainedResult:
                     mode="overwrite")
 
 
-def _null_safe_anti(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return left.join(right, cond, "left_anti")
+def with_covered(masks: DataFrame, covered: DataFrame, channels: list[str]) -> DataFrame:
+    """Per key of the masks: the bits that are covered, as ``old_<channel>``, and those that ``masks`` add, as ``new_<channel>``."""
+    keys = [c for c in masks.columns if c not in channels]
+    none = F.lit(0).cast("long")
+    both = masks.select(*keys, *[F.col(c).alias(f"new_{c}") for c in channels], *[none.alias(f"old_{c}") for c in channels]).unionByName(
+        covered.select(*keys, *[none.alias(f"new_{c}") for c in channels], *[F.col(c).alias(f"old_{c}") for c in channels]))
+    met = both.groupBy(*keys).agg(*[F.bit_or(f"{age}_{c}").alias(f"{age}_{c}") for age in ("old", "new") for c in channels])
+    return met.withColumns({f"new_{c}": F.expr(f"new_{c} & ~old_{c}") for c in channels})
 
 
 class AllianceMatrixStore(MaintainedResult):
@@ -104,38 +111,30 @@ class AllianceMatrixStore(MaintainedResult):
     def __init__(self, spark: SparkSession, root: str):
         value = T.StructType([T.StructField("country1", T.StringType()), T.StructField("country2", T.StringType()),
                               T.StructField("alliance", T.LongType())])
-        super().__init__(spark, root, MARK_SCHEMA, value, bucket_key="resolution_id")
+        super().__init__(spark, root, MARK_MASKS, value, bucket_key="blk")
 
     def apply(self, vote_rows: DataFrame, batch: int) -> None:
         """Merge the effect of ``vote_rows`` (any vote rows, repeats welcome) as batch ``batch``.
 
-        Only the covered marks in the hash buckets of the batch's resolutions are read.
+        Only the covered marks in the hash buckets of the batch's resolutions are read, and
+        pairs are counted only in blocks of resolutions with a new mark, once with and once
+        without the new marks.
         """
         done = self.committed()
         if batch in done:
             return
-        marks = decisive_marks(vote_rows).cache()
-        covered = self.covered(done, self.touched_buckets(marks) if done else None)
-        new = marks.join(covered, ["resolution_id", "country", "yes"], "left_anti")
-        new = new.cache()
+        marks = decisive_masks(vote_rows).cache()
+        met = with_covered(marks, self.covered(done, self.touched_buckets(marks) if done else None), ["y", "n"]).cache()
         try:
-            if not done:
-                value = alliance_matrix(new.select("resolution_id", "country", "yes", (~F.col("yes")).alias("no")))
-            else:
-                keys = new.select("resolution_id", "yes").distinct()
-                old = covered.join(keys, ["resolution_id", "yes"], "left_semi").withColumn("is_new", F.lit(False))
-                both = old.unionByName(new.withColumn("is_new", F.lit(True)))
-                a = both.select("resolution_id", "yes", F.col("country").alias("country1"), F.col("is_new").alias("n1"))
-                b = both.select("resolution_id", "yes", F.col("country").alias("country2"), F.col("is_new").alias("n2"))
-                delta = (a.join(b, ["resolution_id", "yes"]).where((F.col("country1") != F.col("country2"))
-                                                                   & (F.col("n1") | F.col("n2")))
-                         .groupBy("country1", "country2").agg(F.count(F.lit(1)).alias("d")))
-                merged = self.value(done).join(delta, ["country1", "country2"], "full")
-                value = merged.select("country1", "country2",
-                                      (F.coalesce("alliance", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("long").alias("alliance"))
-            self.commit(batch, new, value)
+            new = met.where("new_y <> 0 or new_n <> 0").select("blk", "country", F.col("new_y").alias("y"), F.col("new_n").alias("n"))
+            changed = met.join(new.select("blk").distinct(), "blk", "left_semi").select(
+                "blk", "country", "old_y", "old_n", F.expr("old_y | new_y").alias("y"), F.expr("old_n | new_n").alias("n"))
+            delta = pair_counts(changed, {"d": lambda a, b: shared_side(a, b) - shared_side(lambda c: a(f"old_{c}"), lambda c: b(f"old_{c}"))})
+            merged = self.value(done).join(delta, ["country1", "country2"], "full")
+            value = merged.select("country1", "country2", (F.coalesce("alliance", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("long").alias("alliance"))
+            self.commit(batch, new, value.where("alliance > 0"))
         finally:
-            new.unpersist()
+            met.unpersist()
             marks.unpersist()
 
 
@@ -145,23 +144,21 @@ class VoteTallyStore(MaintainedResult):
     def __init__(self, spark: SparkSession, root: str):
         value = T.StructType([T.StructField(n, T.LongType()) for n in
                               ("resolution_id", "n_yes", "n_no", "n_abstain", "n_nonvote", "n_countries")])
-        super().__init__(spark, root, VOTE, value, bucket_key="resolution_id")
+        super().__init__(spark, root, ROW_MASKS, value, bucket_key="blk")
 
     def apply(self, vote_rows: DataFrame, batch: int) -> None:
-        """Merge ``vote_rows`` as batch ``batch``, reading only the covered rows of touched buckets."""
+        """Merge ``vote_rows`` as batch ``batch``; only blocks of resolutions with a new row are counted again."""
         done = self.committed()
         if batch in done:
             return
-        cols = ["resolution_id", "country", "yes", "no", "absent"]
-        rows_in = vote_rows.select(*cols).distinct().cache()
-        covered = self.covered(done, self.touched_buckets(rows_in) if done else None)
-        new = _null_safe_anti(rows_in, covered, cols).cache()
+        rows_in = vote_masks(vote_rows).cache()
+        met = with_covered(rows_in, self.covered(done, self.touched_buckets(rows_in) if done else None), ["held"]).cache()
         try:
-            touched = new.select("resolution_id").distinct()
-            rows = covered.join(touched, "resolution_id", "left_semi").unionByName(new)
-            fresh = resolution_tally(rows)
-            untouched = self.value(done).join(touched, "resolution_id", "left_anti")
-            self.commit(batch, new, untouched.unionByName(fresh))
+            new = met.where("new_held <> 0").withColumnRenamed("new_held", "held").drop("old_held")
+            touched = new.select(F.col("blk").alias("_blk")).distinct()
+            rows = met.join(touched, F.col("blk").eqNullSafe(F.col("_blk")), "left_semi").withColumn("held", F.expr("old_held | new_held")).drop("old_held", "new_held")
+            untouched = self.value(done).join(touched, F.shiftright("resolution_id", BLOCK_BITS).eqNullSafe(F.col("_blk")), "left_anti")
+            self.commit(batch, new, untouched.unionByName(ballot_counts(rows).drop("n_rows")))
         finally:
-            new.unpersist()
+            met.unpersist()
             rows_in.unpersist()
