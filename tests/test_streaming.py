@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from rollcall.operators import extract as ex
 from rollcall.operators.alliances import alliance_matrix
 from rollcall.operators.discover import discover_links, parsed_listings
+from rollcall.operators.incremental import AllianceMatrixStore, VoteTallyStore
 from rollcall.operators.tallies import resolution_tally
-from rollcall.sources.tables import scan_table
+from rollcall.sources.tables import VOTE, scan_table
 from rollcall.streaming import jobs as sj
 
 
@@ -97,3 +98,15 @@ def test_hourly_counts_cover_the_fetches(spark, sf001, tmp_dir):
     total = scan_table(spark, sf001, "record_pages").count()
     assert got.agg(F.sum("n_fetches")).first()[0] == total
     assert got.where(F.col("window_end") != F.col("window_start") + F.expr("INTERVAL 1 HOUR")).count() == 0
+
+
+def test_later_batches_add_only_their_new_votes(spark, tmp_dir):
+    """Made-up votes: a batch repeats some votes, turns one around and adds a country; covered votes are kept as bitmaps."""
+    first = [(i, c, i % 3 > 0, i % 3 == 0, None) for i in range(200) for c in "AB"]
+    later = first[:50] + [(0, "A", True, False, None)] + [(i, "C", True, False, True) for i in range(150, 260)]
+    batches = [spark.createDataFrame(rows, VOTE) for rows in (first, later, later)]
+    for store, whole in ((AllianceMatrixStore(spark, f"{tmp_dir}/m"), alliance_matrix), (VoteTallyStore(spark, f"{tmp_dir}/t"), resolution_tally)):
+        for i, votes in enumerate(batches):
+            store.apply(votes, i)
+        assert rows(store.value()) == rows(whole(batches[0].unionByName(batches[1])))
+        assert store.covered([0]).count() <= 16 and store.covered([2]).isEmpty()
