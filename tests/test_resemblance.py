@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from rollcall.operators.coalitions import dissent_coalitions
+from rollcall.operators.coalitions import dissent_coalitions, dissent_masks
 from rollcall.operators.resemblance import close_names, likely_pairs, misspelled_countries, retabled_resolutions
 from rollcall.plans.common import tables
 
@@ -143,3 +143,13 @@ def test_dissent_coalitions_of_stored_votes(spark, sf001):
     (vote,) = tables(spark, sf001, "vote")
     got = {(tuple(r.countries), r.n_resolutions, r.share) for r in dissent_coalitions(vote, min_resolutions=6).collect()}
     assert got == coalitions_by_hand(vote.collect(), 6) and got
+
+
+def test_dissent_is_counted_on_bitmaps(spark):
+    """Made-up votes on ids that lie far apart: a country has one row for 64 resolutions, and all ranges of ids add up."""
+    ids = [first + i for first in (0, 70_000, 900_000_000) for i in range(8)]
+    votes = [(i, c, c not in "ABC", c in "ABC", False) for i in ids for c in "ABCDEFGH"]
+    vote = spark.createDataFrame(votes, "resolution_id long, country string, yes boolean, no boolean, absent boolean")
+    carried, dissent = dissent_masks(vote)
+    assert carried.count() == 3 and dissent.count() == 9
+    assert [tuple(r) for r in dissent_coalitions(vote).collect()] == [(["A", "B", "C"], 24, 1.0)]
