@@ -182,8 +182,11 @@ def stream_record_ingest(spark: SparkSession, root: str, store: TableStore | Non
                     f"{work}/quarantine/batch={bid}", mode="overwrite")
 
         def plan():
-            usable = ident.where(F.col("reason").isNull()).select("record_id", "url", "html").distinct()
-            parsed = ex.typed_records(ex.read_records(usable))
+            usable = ident.where(F.col("reason").isNull()).select("record_id", "url", "html")
+            wanted = usable.join(store.record_ids(), "record_id", "left_anti").distinct()
+            # All staged tables read the parsed pages, so they are written once.
+            write_table(ex.typed_records(ex.read_records(wanted)), f"{staging}/parsed", mode="overwrite")
+            parsed = spark.read.parquet(f"{staging}/parsed")
             loadable = parsed.where(F.col("reason").isNull())
             pick = loadable.groupBy("record_id").agg(F.min(F.struct("url", "title", "agenda", "date_text", "vote_date",
                                                                      "has_vote", "ballots", "reason")).alias("p"))

@@ -110,3 +110,11 @@ def test_later_batches_add_only_their_new_votes(spark, tmp_dir):
             store.apply(votes, i)
         assert rows(store.value()) == rows(whole(batches[0].unionByName(batches[1])))
         assert store.covered([0]).count() <= 16 and store.covered([2]).isEmpty()
+
+
+def test_stream_record_ingest_parses_only_records_that_the_store_lacks(spark, sf001, tmp_dir):
+    loaded = sj.stream_record_ingest(spark, sf001, work=tmp_dir)
+    parsed = spark.read.parquet(f"{tmp_dir}/staging/*/parsed").select("record_id").distinct()
+    stored = scan_table(spark, sf001, "resolution").select(F.col("resolution_name").alias("record_id"))
+    assert parsed.join(stored, "record_id", "left_semi").isEmpty()
+    assert loaded.select(F.col("resolution_name").alias("record_id")).join(parsed, "record_id", "left_anti").isEmpty() and not loaded.isEmpty()
