@@ -122,3 +122,11 @@ def test_votes_are_counted_in_blocks_of_resolutions(spark, sf001, name):
     """No task holds a row for every ballot."""
     plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "blk" in plan and not re.search(r"keys=\[resolution_id#\d+L?, country#", plan)
+
+
+def test_votes_in_no_order_meet_before_they_are_counted(spark):
+    """Made-up votes: the rows of a country and 64 resolutions share a task, and the tasks share the countries."""
+    votes = [(i * 37 % 640, f"C{i % 30}", i % 3 == 0, i % 3 == 1, i % 3 == 2) for i in range(6000)]
+    masks = tl.vote_masks(spark.createDataFrame(votes, VOTE)).withColumn("task", F.spark_partition_id())
+    assert masks.select("task").distinct().count() > 4
+    assert masks.groupBy("blk", "country").agg(F.count_distinct("task").alias("n")).where("n > 1").isEmpty()
