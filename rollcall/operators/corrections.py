@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .history import VOTES
+from .history import VOTES, listed_votes
 from .load import agenda_lookup, new_agendas
 
 BALLOT = ("country", *VOTES)
@@ -30,7 +30,7 @@ def differences(current: DataFrame, votes: DataFrame, stored: DataFrame, agenda:
                 vote: DataFrame) -> DataFrame:
     """What the ``current`` page of each ``stored`` record changes, one row for each id with any change.
 
-    ``votes`` holds the first ballot of every country by page body.  n_removed counts distinct stored
+    ``votes`` holds the first ballots of every country by page body.  n_removed counts distinct stored
     ballots that the page lacks, n_added page ballots that are not stored.
     """
     page = stored.join(current, "record_id").select(
@@ -46,7 +46,7 @@ def differences(current: DataFrame, votes: DataFrame, stored: DataFrame, agenda:
         F.bool_or(~F.col("vote_date").eqNullSafe(F.col("page_date"))).alias("date_changed"))
 
     voting = page.select("resolution_id", "body").join(votes.select("body").distinct(), "body", "left_semi")
-    shown = voting.join(votes, "body").select("resolution_id", *BALLOT, F.lit(1).alias("side"))
+    shown = listed_votes(voting.join(votes, "body")).select("resolution_id", *BALLOT, F.lit(1).alias("side"))
     held = vote.select("resolution_id", "country", "yes", "no", F.coalesce("absent", F.lit(False)).alias("absent")).distinct().join(
         voting.select("resolution_id"), "resolution_id", "left_semi").withColumn("side", F.lit(-1))
     changed = shown.unionByName(held).groupBy("resolution_id", *BALLOT).agg(F.sum("side").alias("side")).groupBy("resolution_id").agg(
@@ -75,6 +75,6 @@ def corrected_tables(changes: DataFrame, current: DataFrame, votes: DataFrame, a
         F.when(F.col("agenda_changed"), F.col("page_agenda_id")).otherwise(F.col("agenda_id")).alias("agenda_id"),
         "resolution_name", F.when(F.col("corrected"), F.col("page_date")).otherwise(F.col("vote_date")).alias("vote_date"))
     recast = changes.where("n_removed + n_added > 0").select("resolution_id", "body")
-    ballots = recast.join(votes, "body").select("resolution_id", *BALLOT)
+    ballots = listed_votes(recast.join(votes, "body")).select("resolution_id", *BALLOT)
     return {"agenda": agenda.unionByName(added), "resolution": fixed,
             "vote": vote.join(recast, "resolution_id", "left_anti").unionByName(ballots)}

@@ -184,7 +184,7 @@ def record_rows(parsed: DataFrame) -> DataFrame:
     return parsed.select("record_id", "title", "agenda", "vote_date", "has_vote", "reason")
 
 
-def _ballot_country(ballot: Column) -> Column:
+def ballot_country(ballot: Column) -> Column:
     voter = F.length(F.substring_index(ballot, " ", 1)) <= 1
     return F.when(voter, ballot.substr(F.lit(3), F.length(ballot))).otherwise(ballot)
 
@@ -202,7 +202,7 @@ def decode_ballots(ballots: DataFrame, col: str = "ballot") -> DataFrame:
     return ballots.select(
         "*",
         code.alias("code"),
-        _ballot_country(b).alias("country"),
+        ballot_country(b).alias("country"),
         (voter & (code == "Y")).alias("yes"),
         (voter & (code == "N")).alias("no"),
         (voter & (code == "A")).alias("absent"),
@@ -238,7 +238,7 @@ def reject_summary(pages: DataFrame, host: str = HOST) -> DataFrame:
     unavailable = per_record.where(~F.col("ok")).agg(F.count(F.lit(1)).alias("n")).select(
         F.lit("unavailable").alias("reason"), F.lit("record").alias("unit"), "n")
     # All counts of parsed records come from one aggregate, so every page is parsed once.
-    countries = F.transform("ballots", _ballot_country)
+    countries = F.transform("ballots", ballot_country)
     repeats = F.when(F.col("has_vote"), F.size("ballots") - F.size(F.array_distinct(countries))).otherwise(0)
     totals = parse_archive(pages, host).agg(
         F.count_if(F.col("reason") == "no_agenda").alias("no_agenda"), F.count_if(F.col("reason") == "bad_date").alias("bad_date"),

@@ -11,7 +11,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .extract import HOST, decode_ballots, read_records, typed_records, usable_pages
+from ..session import new_work_dir
+from ..sources.tables import write_table
+from .extract import HOST, ballot_country, decode_ballots, read_records, typed_records, usable_pages
+from .graph import checkpointed
 
 VOTES = ("yes", "no", "absent")
 
@@ -20,6 +23,12 @@ def _body() -> Column:
     return F.sha2("html", 256).alias("body")
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    path = new_work_dir(df.sparkSession, name)
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def page_fetches(pages: DataFrame, host: str = HOST, record_ids: DataFrame | None = None) -> DataFrame:
     """Distinct (record_id, fetched_at, url, body) of usable pages, with ``place``.
 
@@ -31,8 +40,9 @@ def page_fetches(pages: DataFrame, host: str = HOST, record_ids: DataFrame | Non
     if record_ids is not None:
         usable = usable.join(record_ids.select("record_id").distinct(), "record_id", "left_semi")
     fetch = ["record_id", "fetched_at", "url"]
-    fetches = usable.select(*fetch, _body()).distinct()
-    several = fetches.groupBy(*fetch).count().where("count > 1").select(*fetch)
+    fetches = _stored(usable.select(*fetch, _body()).distinct(), "page-fetches")
+    # Few fetches need their text.  Stored, they are known to be few, and the pages are not shuffled to meet them.
+    several = _stored(fetches.groupBy(*fetch).count().where("count > 1").select(*fetch), "ambiguous-fetches")
     by_text = F.row_number().over(Window.partitionBy(*fetch).orderBy("html"))
     places = usable.join(several, fetch, "left_semi").select(*fetch, "html").distinct().select(*fetch, _body(), by_text.alias("place"))
     return fetches.join(places, [*fetch, "body"], "left").fillna(1, ["place"])
@@ -48,13 +58,27 @@ def loadable_bodies(pages: DataFrame, host: str = HOST, record_ids: DataFrame |
 
 
 def body_votes(bodies: DataFrame) -> DataFrame:
-    """(body, country, yes, no, absent): each country's first ballot on every body that decides or abstains at all."""
-    pieces = bodies.where("has_vote").select("body", F.posexplode("ballots").alias("pos", "ballot"))
-    first = decode_ballots(pieces).groupBy("body", "country").agg(F.min(F.struct("pos", *VOTES)).alias("b"))
-    votes = first.select("body", "country", *[f"b.{flag}" for flag in VOTES])
+    """(body, ballots): each country's first ballot on every body that decides or abstains at all.
+
+    A body keeps its ballots in one row, in order of country; :func:`listed_votes` gives a row for each.
+    Codes other than Y, N and A are written as ``-``.
+    """
+    def known(ballot: Column) -> Column:
+        return F.substring_index(ballot, " ", 1).isin("Y", "N", "A")
+
     # A page counts by all of its ballots, a country's repeated ones included.
-    cast = decode_ballots(pieces).where("yes or no or absent").select("body").distinct()
-    return votes.join(cast, "body", "left_semi")
+    cast = bodies.where("has_vote").where(F.exists("ballots", known))
+    ranked = cast.select("body", F.array_sort(F.transform("ballots", lambda b, pos: F.struct(
+        ballot_country(b).alias("country"), pos.alias("pos"), F.when(known(b), F.substring(b, 1, 1)).otherwise("-").alias("code")))).alias("ranked"))
+    first = F.filter("ranked", lambda b, i: (i == 0) | (b["country"] != F.get("ranked", i - 1)["country"]))
+    return ranked.select("body", first.alias("first")).select(
+        "body", F.transform("first", lambda b: F.concat_ws(" ", b["code"], b["country"])).alias("ballots"))
+
+
+def listed_votes(votes: DataFrame) -> DataFrame:
+    """A row for each of the ``ballots``, with its country, yes, no and absent."""
+    others = [c for c in votes.columns if c != "ballots"]
+    return decode_ballots(votes.select(*others, F.explode("ballots").alias("ballot"))).select(*others, "country", *VOTES)
 
 
 def vote_history(fetches: DataFrame, votes: DataFrame) -> DataFrame:
@@ -64,18 +88,23 @@ def vote_history(fetches: DataFrame, votes: DataFrame) -> DataFrame:
     longer listed it; null while the latest page still shows it.  Fetches whose body has no
     ``votes`` show nothing and change nothing.
     """
-    shown = fetches.join(votes.select("body").distinct(), "body", "left_semi")
+    shown = fetches.join(votes.select("body"), "body", "left_semi")
     order = Window.partitionBy("record_id").orderBy("fetched_at", F.desc("url"), F.desc("place"))
     changes = shown.withColumn("before", F.lag("body").over(order)).where("before is null or before <> body")
-    versions = changes.select("record_id", "fetched_at", "body", F.row_number().over(order).alias("n"),
-                              F.lead("fetched_at").over(order).alias("next"))
-    vote = F.when(F.col("yes"), "yes").when(F.col("no"), "no").when(F.col("absent"), "abstain").otherwise("nonvote")
-    listed = versions.join(votes, "body").select("record_id", "country", "n", "fetched_at", "next", vote.alias("vote"))
+    versions = checkpointed(changes.select("record_id", "fetched_at", "body", F.row_number().over(order).alias("n"),
+                                           F.lead("fetched_at").over(order).alias("next")))
+    vote = F.when(F.col("yes"), "yes").when(F.col("no"), "no").when(F.col("absent"), "abstain").otherwise("nonvote").alias("vote")
+    # Only the votes of pages that changed are compared.
+    only = F.col("next").isNull() & (F.col("n") == 1)
+    unchanged = listed_votes(versions.where(only).join(votes, "body")).select(
+        "record_id", "country", vote, F.col("fetched_at").alias("since"), F.col("next").alias("until"))
+    listed = listed_votes(versions.where(~only).join(votes, "body")).select("record_id", "country", "n", "fetched_at", "next", vote)
     by_country = Window.partitionBy("record_id", "country").orderBy("n")
     same = (F.lag("vote").over(by_country) == F.col("vote")) & (F.lag("n").over(by_country) == F.col("n") - 1)
     period = F.sum(F.when(same, 0).otherwise(1)).over(by_country)
-    return listed.withColumn("period", period).groupBy("record_id", "country", "vote", "period").agg(
+    periods = listed.withColumn("period", period).groupBy("record_id", "country", "vote", "period").agg(
         F.min("fetched_at").alias("since"), F.max_by("next", "n").alias("until")).drop("period")
+    return unchanged.unionByName(periods)
 
 
 def votes_on(history: DataFrame, day: dt.date) -> DataFrame:

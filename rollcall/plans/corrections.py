@@ -35,7 +35,7 @@ def sync_store_with_archive(spark: SparkSession, root: str, store: StoredTables
     stored = materialize(spark, co.stored_once(resolution), "stored-records")
     bodies = materialize(spark, hi.loadable_bodies(archive.pages, archive.host, stored), "page-bodies")
     votes = materialize(spark, hi.body_votes(bodies), "page-votes")
-    current = materialize(spark, co.current_pages(hi.page_fetches(archive.pages, archive.host, stored), bodies), "current-pages")
+    current = materialize(spark, co.current_pages(hi.page_fetches(archive.pages, archive.host, stored), bodies.drop("has_vote", "ballots")), "current-pages")
     changes = materialize(spark, co.differences(current, votes, stored, agenda, resolution, vote), "corrections")
     TableStore.create(spark, out or new_work_dir(spark, "corrected-store"),
                       **co.corrected_tables(changes, current, votes, agenda, resolution, vote))

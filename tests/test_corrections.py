@@ -7,6 +7,7 @@ import pytest
 
 from rollcall.functions.html import read_record_page
 from rollcall.plans import corrections as jobs
+from rollcall.operators import history as hi
 from rollcall.operators.alliances import alliance_matrix
 from rollcall.plans.common import Archive, table_archive
 from rollcall.sources.store import TableStore
@@ -77,6 +78,16 @@ def page(record, hour, title="Trade", agenda="Item 1", date="2001-02-03", votes=
             dt.datetime(2026, 1, 1, hour))
 
 
+def test_pages_are_parsed_once_and_keep_their_votes_in_one_row(spark):
+    """Made-up pages: the second one decides nothing."""
+    pages = [page(1, 1, votes="X BREVIA<br>Y ALDOR<br>N ALDOR<br>CORVA"), page(2, 1, votes="ALDOR")]
+    votes = hi.body_votes(hi.loadable_bodies(spark.createDataFrame(pages, RECORD_PAGES)))
+    assert votes._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert [r.ballots for r in votes.collect()] == [["Y ALDOR", "- BREVIA", "- CORVA"]]
+    assert {tuple(r)[1:] for r in hi.listed_votes(votes).collect()} == {
+        ("ALDOR", True, False, False), ("BREVIA", False, False, False), ("CORVA", False, False, False)}
+
+
 def test_made_up_corrections(spark, tmp_dir):
     """Made-up pages and store: each record shows one kind of change."""
     day = dt.date(2001, 2, 3)
