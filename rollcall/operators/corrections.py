@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .graph import checkpointed
 from .history import VOTES, listed_votes
 from .load import agenda_lookup, new_agendas
+from .pairs import each_resolution, resolution_at
+from .tallies import vote_masks
 
 BALLOT = ("country", *VOTES)
 
@@ -26,6 +29,23 @@ def current_pages(fetches: DataFrame, bodies: DataFrame) -> DataFrame:
     return latest.join(bodies, "body")
 
 
+def ballot_changes(shown: DataFrame, vote: DataFrame) -> DataFrame:
+    """(resolution_id, n_removed, n_added) of the resolutions in ``shown`` whose distinct ballots differ from those in ``vote``.
+
+    Both sides meet as bitmaps over 64 resolutions, so only ballots that differ get rows of their own.
+    """
+    stored = vote.withColumn("absent", F.coalesce("absent", F.lit(False)))
+    none = F.lit(0).cast("long")
+    sides = vote_masks(shown).withColumnRenamed("held", "page").withColumn("stored", none).unionByName(
+        vote_masks(stored).withColumnRenamed("held", "stored").withColumn("page", none))
+    met = checkpointed(sides.groupBy("blk", *BALLOT).agg(F.bit_or("page").alias("page"), F.bit_or("stored").alias("stored")))
+    covered = met.groupBy("blk").agg(F.bit_or("page").alias("covered"))
+    differing = met.join(covered, "blk").withColumn("held", F.expr("(page ^ stored) & covered")).where("held <> 0")
+    return each_resolution(differing.select("blk", "page", "held")).groupBy(resolution_at()).agg(
+        F.count_if(F.expr("shiftright(page, place) & 1L = 0L")).alias("n_removed"),
+        F.count_if(F.expr("shiftright(page, place) & 1L = 1L")).alias("n_added"))
+
+
 def differences(current: DataFrame, votes: DataFrame, stored: DataFrame, agenda: DataFrame, resolution: DataFrame,
                 vote: DataFrame) -> DataFrame:
     """What the ``current`` page of each ``stored`` record changes, one row for each id with any change.
@@ -45,12 +65,8 @@ def differences(current: DataFrame, votes: DataFrame, stored: DataFrame, agenda:
         F.bool_or(F.col("titled").isNull()).alias("agenda_changed"),
         F.bool_or(~F.col("vote_date").eqNullSafe(F.col("page_date"))).alias("date_changed"))
 
-    voting = page.select("resolution_id", "body").join(votes.select("body").distinct(), "body", "left_semi")
-    shown = listed_votes(voting.join(votes, "body")).select("resolution_id", *BALLOT, F.lit(1).alias("side"))
-    held = vote.select("resolution_id", "country", "yes", "no", F.coalesce("absent", F.lit(False)).alias("absent")).distinct().join(
-        voting.select("resolution_id"), "resolution_id", "left_semi").withColumn("side", F.lit(-1))
-    changed = shown.unionByName(held).groupBy("resolution_id", *BALLOT).agg(F.sum("side").alias("side")).groupBy("resolution_id").agg(
-        F.count_if(F.col("side") < 0).alias("n_removed"), F.count_if(F.col("side") > 0).alias("n_added"))
+    shown = listed_votes(page.select("resolution_id", "body").join(votes, "body"))
+    changed = ballot_changes(shown.select("resolution_id", *BALLOT), vote)
     return fields.join(changed, "resolution_id", "left").fillna(0, ["n_removed", "n_added"]).where(
         "title_changed or agenda_changed or date_changed or n_removed + n_added > 0")
 

@@ -7,6 +7,7 @@ import pytest
 
 from rollcall.functions.html import read_record_page
 from rollcall.plans import corrections as jobs
+from rollcall.operators import corrections as co
 from rollcall.operators import history as hi
 from rollcall.operators.alliances import alliance_matrix
 from rollcall.plans.common import Archive, table_archive
@@ -88,6 +89,15 @@ def test_pages_are_parsed_once_and_keep_their_votes_in_one_row(spark):
         ("ALDOR", True, False, False), ("BREVIA", False, False, False), ("CORVA", False, False, False)}
 
 
+def test_only_ballots_that_differ_leave_the_bitmaps(spark):
+    """Made-up ballots: 1 and 70 differ, 2 agrees, 3 has no page."""
+    yes, no = (True, False, False), (False, True, False)
+    shown = [(1, "ALDOR", *yes), (1, "BREVIA", *no), (2, "ALDOR", *yes), (70, "ALDOR", *yes)]
+    stored = [(1, "ALDOR", *no), (1, "BREVIA", *no), (2, "ALDOR", True, False, None), (3, "ALDOR", *yes)]
+    got = co.ballot_changes(spark.createDataFrame(shown, VOTE), spark.createDataFrame(stored * 2, VOTE))
+    assert {tuple(r) for r in got.collect()} == {(1, 1, 1), (70, 0, 1)}
+
+
 def test_made_up_corrections(spark, tmp_dir):
     """Made-up pages and store: each record shows one kind of change."""
     day = dt.date(2001, 2, 3)
