@@ -2,15 +2,60 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.keys import number_new_keys
 from ..functions.text import fold_name
-from .graph import checkpointed
+from ..session import work_partitions
+from .graph import checkpointed, stored
 from .load import agenda_lookup
+from .pairs import BLOCK_BITS, each_resolution, resolution_at
+from .tallies import vote_masks
 
 BALLOT = ("country", "yes", "no", "absent")
+#: What a stored vote can say, each with its ``absent`` flag.
+SAID = ("yes_null", "yes_false", "yes_true", "no_null", "no_false", "no_true", "abstain_true", "nonvote_null", "nonvote_false", "invalid")
+
+
+def kind_masks(vote: DataFrame) -> DataFrame:
+    """(blk, country) with a bitmap over 64 resolutions for each entry of ``SAID``."""
+    yes, no = (F.coalesce(c, F.lit(False)) for c in ("yes", "no"))
+    kind = F.when(yes & no, "invalid").when(yes, "yes").when(no, "no").when(F.col("absent"), "abstain").otherwise("nonvote")
+    absent = F.coalesce(F.col("absent").cast("string"), F.lit("null"))
+    said = vote_masks(vote).withColumn("said", F.when(kind == "invalid", kind).otherwise(F.concat_ws("_", kind, absent)))
+    return checkpointed(said.groupBy("blk", "country").agg(*[
+        F.bit_or(F.when(F.col("said") == k, F.col("held")).otherwise(F.lit(0).cast("long"))).alias(k) for k in SAID]))
+
+
+def votes_by_name(masks: DataFrame, names: DataFrame) -> DataFrame:
+    """(resolution_name, country, vote, absent) and what else ``names`` tells of each (resolution_id, resolution_name).
+
+    ``vote`` is null where the votes under all ids of the name contradict each other or say yes
+    and no at once.  ``absent`` is the smallest flag stored with the vote.  Only votes of names with
+    several ids are shuffled to meet each other.
+    """
+    facts = [c for c in names.columns if c not in ("resolution_id", "resolution_name")]
+    several = F.count(F.lit(1)).over(Window.partitionBy("resolution_name")) > 1
+    parts = work_partitions(masks.sparkSession)
+    places = names.select("resolution_name", *facts, F.shiftright("resolution_id", BLOCK_BITS).alias("blk"),
+                          F.col("resolution_id").bitwiseAND((1 << BLOCK_BITS) - 1).cast("int").alias("place"), several.alias("several"))
+    said = reduce(Column.bitwiseOR, [F.expr(f"shiftleft(cast(shiftright({k}, place) & 1L as int), {i})") for i, k in enumerate(SAID)])
+    met = masks.repartition(parts, "blk").join(places.repartition(parts, "blk"), "blk").select(
+        "resolution_name", "country", *facts, "several", said.alias("said")).where("said <> 0")
+    key = ["resolution_name", "country", *facts]
+    groups = met.where("not several").select(*key, "said").unionByName(
+        met.where("several").groupBy(*key).agg(F.bit_or("said").alias("said")))
+    vote, absent = F.lit(None).cast("string"), F.lit(None).cast("boolean")
+    for kind in ("yes", "no", "abstain", "nonvote"):
+        own = sum(1 << i for i, k in enumerate(SAID) if k.startswith(f"{kind}_"))
+        vote = F.when(F.col("said").bitwiseAND(~own) == 0, kind).otherwise(vote)
+    for flag in ("true", "false", "null"):
+        own = sum(1 << i for i, k in enumerate(SAID) if k.endswith(f"_{flag}"))
+        absent = F.when(F.col("said").bitwiseAND(own) != 0, F.lit({"true": True, "false": False}.get(flag))).otherwise(absent)
+    return groups.select(*key, vote.alias("vote"), absent.alias("absent"))
 
 
 def publish_roll_calls(agenda: DataFrame, resolution: DataFrame, vote: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -25,17 +70,16 @@ def publish_roll_calls(agenda: DataFrame, resolution: DataFrame, vote: DataFrame
     facts = named.join(titles, "agenda_id", "left").groupBy("resolution_name").agg(
         F.min("vote_date").alias("vote_date"), F.min("agenda").alias("agenda"))
     names = named.where("id is not null").select(F.col("id").alias("resolution_id"), "resolution_name").distinct()
-    kind = (F.when(F.col("yes") & F.col("no"), "invalid").when(F.col("yes"), "yes").when(F.col("no"), "no")
-            .when(F.col("absent"), "abstain").otherwise("nonvote"))
-    # Rows repeated by reruns shrink before they meet their resolution.
-    kinds = vote.select("resolution_id", "country", kind.alias("vote")).distinct()
-    groups = kinds.join(names, "resolution_id").groupBy("resolution_name", "country").agg(
-        F.min("vote").alias("vote"), F.max("vote").alias("other"))
-    agreed = (F.col("vote") == F.col("other")) & (F.col("vote") != "invalid")
-    calls = groups.where(agreed).join(facts, "resolution_name").select("resolution_name", "country", "vote_date", "agenda", "vote")
-    refused = groups.where(~agreed).join(names, "resolution_name").select("resolution_id", "country").distinct()
+    masks = kind_masks(vote)
+    groups = votes_by_name(masks, names.join(facts, "resolution_name"))
+    calls = groups.where("vote is not null").select("resolution_name", "country", "vote_date", "agenda", "vote")
+    # What is refused is little next to the votes.  Stored, it is known to be, and the votes are not shuffled to meet it.
+    refused = stored(groups.where("vote is null").join(names, "resolution_name").select("resolution_id", "country").distinct(), "refused-votes")
+    present = masks.groupBy("blk").agg(F.bit_or(reduce(Column.bitwiseOR, [F.col(k) for k in SAID])).alias("held"))
+    orphans = stored(each_resolution(present).select(resolution_at()).join(names, "resolution_id", "left_anti").withColumnRenamed(
+        "resolution_id", "orphan"), "orphan-ids")
     quarantine = (vote.join(refused, ["resolution_id", "country"], "left_semi").withColumn("reason", F.lit("conflict"))
-                  .unionByName(vote.join(names, "resolution_id", "left_anti").withColumn("reason", F.lit("orphan"))))
+                  .unionByName(vote.join(orphans, F.col("resolution_id").eqNullSafe(F.col("orphan")), "left_semi").withColumn("reason", F.lit("orphan"))))
     return calls, quarantine
 
 

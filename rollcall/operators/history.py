@@ -11,10 +11,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import new_work_dir
-from ..sources.tables import write_table
 from .extract import HOST, ballot_country, decode_ballots, read_records, typed_records, usable_pages
-from .graph import checkpointed
+from .graph import checkpointed, stored
 
 VOTES = ("yes", "no", "absent")
 
@@ -23,12 +21,6 @@ def _body() -> Column:
     return F.sha2("html", 256).alias("body")
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = new_work_dir(df.sparkSession, name)
-    write_table(df, path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def page_fetches(pages: DataFrame, host: str = HOST, record_ids: DataFrame | None = None) -> DataFrame:
     """Distinct (record_id, fetched_at, url, body) of usable pages, with ``place``.
 
@@ -40,9 +32,9 @@ def page_fetches(pages: DataFrame, host: str = HOST, record_ids: DataFrame | Non
     if record_ids is not None:
         usable = usable.join(record_ids.select("record_id").distinct(), "record_id", "left_semi")
     fetch = ["record_id", "fetched_at", "url"]
-    fetches = _stored(usable.select(*fetch, _body()).distinct(), "page-fetches")
+    fetches = stored(usable.select(*fetch, _body()).distinct(), "page-fetches")
     # Few fetches need their text.  Stored, they are known to be few, and the pages are not shuffled to meet them.
-    several = _stored(fetches.groupBy(*fetch).count().where("count > 1").select(*fetch), "ambiguous-fetches")
+    several = stored(fetches.groupBy(*fetch).count().where("count > 1").select(*fetch), "ambiguous-fetches")
     by_text = F.row_number().over(Window.partitionBy(*fetch).orderBy("html"))
     places = usable.join(several, fetch, "left_semi").select(*fetch, "html").distinct().select(*fetch, _body(), by_text.alias("place"))
     return fetches.join(places, [*fetch, "body"], "left").fillna(1, ["place"])

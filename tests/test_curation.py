@@ -33,6 +33,16 @@ def test_conflicting_and_orphan_votes_are_set_aside(spark):
     assert sorted((r.resolution_id, r.country, r.reason) for r in quarantine.collect()) == [(1, "X", "conflict"), (2, "X", "conflict"), (9, "Y", "orphan")]
 
 
+def test_votes_of_all_ids_of_a_name_meet(spark):
+    """Made-up votes: r has two ids far apart, s has one."""
+    votes = spark.createDataFrame([(1, "X", True, False, None), (900, "X", True, False, True), (1, "Y", True, False, None), (900, "Y", False, False, True),
+                                   (2, "X", False, False, False), (2, "Y", True, True, False), (7, "X", True, False, False)], tb.VOTE)
+    names = spark.createDataFrame([(1, "r"), (900, "r"), (2, "s")], "resolution_id long, resolution_name string")
+    masks = cu.kind_masks(votes)
+    assert masks.count() == 4
+    assert rows(cu.votes_by_name(masks, names)) == [("r", "X", "yes", None), ("r", "Y", None, None), ("s", "X", "nonvote", False), ("s", "Y", None, None)]
+
+
 def test_country_renames_match_sql_and_a_second_run_renames_nothing(spark, sf01, odd, tmp_dir):
     for root in (sf01, odd):
         out = os.path.join(tmp_dir, os.path.basename(root))
