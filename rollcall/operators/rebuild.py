@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.keys import number_new_keys
-from .curate import publish_roll_calls
-from .graph import checkpointed
+from .curate import kind_masks, votes_by_name
+from .graph import checkpointed, stored
 
 FACTS = ("title", "agenda", "vote_date")
 
@@ -40,8 +40,8 @@ def repair_store(agenda: DataFrame, resolution: DataFrame, vote: DataFrame) -> t
     (``no resolution``) and votes that contradict each other (``conflict``).
     """
     titles = checkpointed(settle_ids(agenda.where("title is not null"), "title", last_id(agenda.select("id"), resolution.select("agenda_id"))))
-    stored = agenda.where("title is not null").groupBy(F.col("id").alias("agenda_id")).agg(F.min("title").alias("agenda"))
-    named = resolution.join(stored, "agenda_id", "left")
+    agendas = agenda.where("title is not null").groupBy(F.col("id").alias("agenda_id")).agg(F.min("title").alias("agenda"))
+    named = resolution.join(agendas, "agenda_id", "left")
     facts = named.where("resolution_name is not null").groupBy("resolution_name").agg(
         F.coalesce(F.min(F.when(F.col("title") != "", F.col("title"))), F.lit("")).alias("title"),
         F.min("agenda").alias("agenda"), F.min("vote_date").alias("vote_date")).where("vote_date is not null")
@@ -49,15 +49,13 @@ def repair_store(agenda: DataFrame, resolution: DataFrame, vote: DataFrame) -> t
     ids = settle_ids(held, "resolution_name", last_id(resolution.select("id"), vote.select("resolution_id")))
     kept = checkpointed(facts.join(ids, "resolution_name"))
 
-    calls, _ = publish_roll_calls(agenda, resolution, vote)
-    agreed = checkpointed(calls.select("resolution_name", "country").join(kept.select("resolution_name", F.col("id").alias("kept_id")), "resolution_name"))
     old_ids = held.where("id is not null").withColumnRenamed("id", "resolution_id")
+    # A vote counts with those of all ids of its name.
+    agreed = stored(votes_by_name(kind_masks(vote), old_ids.join(kept.select("resolution_name", F.col("id").alias("kept_id")), "resolution_name")).where(
+        "vote is not null"), "agreed-votes")
     places = agreed.join(old_ids, "resolution_name").select("resolution_id", "country", "kept_id")
     # All rows of a kept vote say the same; of those that differ in a flag that does not count, the smallest stands for all.
-    flags = [F.coalesce("yes", F.lit(False)).alias("yes"), F.coalesce("no", F.lit(False)).alias("no"), "absent"]
-    votes = vote.select("resolution_id", "country", *flags).distinct().join(places, ["resolution_id", "country"]).groupBy(
-        F.col("kept_id").alias("resolution_id"), "country").agg(F.min(F.struct("yes", "no", "absent")).alias("v")).select(
-        "resolution_id", "country", "v.*")
+    votes = agreed.select(F.col("kept_id").alias("resolution_id"), "country", (F.col("vote") == "yes").alias("yes"), (F.col("vote") == "no").alias("no"), "absent")
 
     known = old_ids.select("resolution_id").distinct().withColumn("known", F.lit(True))
     refused = vote.join(places.select("resolution_id", "country"), ["resolution_id", "country"], "left_anti").join(known, "resolution_id", "left").select(

@@ -30,6 +30,11 @@ def test_repaired_store_has_no_violation_and_stays_as_it_is(spark, folder, reque
     assert all(spark.read.parquet(f"{twice}/{name}_quarantine").isEmpty() for name in ("resolution", "vote"))
 
 
+def test_repaired_votes_are_written_without_another_shuffle(spark, sf001):
+    _, made = repair_store(*(tb.scan_table(spark, sf001, name) for name in ("agenda", "resolution", "vote")))
+    assert "Exchange" not in made["vote"]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_made_up_damage(spark):
     """Made-up rows: ids with two titles or names, names with two ids, undated names, contradicting and orphan votes."""
     agenda = [(1, "a"), (1, "b"), (2, "c"), (3, "c"), (None, "d"), (5, None)]
