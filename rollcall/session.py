@@ -73,3 +73,13 @@ def work_partitions(spark: SparkSession) -> int:
     """
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     return max(spark.sparkContext.defaultParallelism * 2, shuffle)
+
+
+def direct_partitions(spark: SparkSession) -> int:
+    """Partitions for a shuffle of plain rows that no aggregate has shrunk.
+
+    Up to ``spark.shuffle.sort.bypassMergeThreshold`` partitions, a task writes such rows
+    straight to files; beyond, it gathers all rows that it reads in memory to sort them.
+    """
+    limit = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return min(work_partitions(spark), limit) if limit > 0 else work_partitions(spark)

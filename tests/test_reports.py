@@ -130,3 +130,16 @@ def test_votes_in_no_order_meet_before_they_are_counted(spark):
     masks = tl.vote_masks(spark.createDataFrame(votes, VOTE)).withColumn("task", F.spark_partition_id())
     assert masks.select("task").distinct().count() > 4
     assert masks.groupBy("blk", "country").agg(F.count_distinct("task").alias("n")).where("n > 1").isEmpty()
+
+
+@pytest.mark.parametrize("name", ["close_votes"])
+def test_votes_are_dealt_without_gathering_them_in_memory(spark, sf001, name):
+    """A task that writes plain rows to more partitions than the threshold first holds all of them."""
+    shuffled = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "211")
+    try:
+        plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", shuffled)
+    dealt = re.findall(r"hashpartitioning\(shiftright\(.*, (\d+)\), REPARTITION", plan)
+    assert dealt and max(map(int, dealt)) <= 200
