@@ -132,7 +132,7 @@ def test_votes_in_no_order_meet_before_they_are_counted(spark):
     assert masks.groupBy("blk", "country").agg(F.count_distinct("task").alias("n")).where("n > 1").isEmpty()
 
 
-@pytest.mark.parametrize("name", ["close_votes", "unanimous_resolutions"])
+@pytest.mark.parametrize("name", ["close_votes", "unanimous_resolutions", "yearly_summary"])
 def test_votes_are_dealt_without_gathering_them_in_memory(spark, sf001, name):
     """A task that writes plain rows to more partitions than the threshold first holds all of them."""
     shuffled = spark.conf.get("spark.sql.shuffle.partitions")
