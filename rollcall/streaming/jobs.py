@@ -27,6 +27,8 @@ from ..sources.tables import LISTING_PAGES, RECORD_PAGES, VOTE, scan_table, tabl
 
 #: New files that one micro-batch takes, at most.
 FILES_PER_BATCH = 100
+#: Bytes of new vote files that one micro-batch takes, at most.  Votes often arrive in many small files.
+VOTES_PER_BATCH = 1 << 27
 
 
 def stream_path(spark: SparkSession, root: str, name: str) -> str:
@@ -42,6 +44,11 @@ def read_stream(spark: SparkSession, root: str, name: str, schema: T.StructType,
             .parquet(stream_path(spark, root, name)))
 
 
+def read_votes(spark: SparkSession, root: str) -> DataFrame:
+    """The vote stream in batches of one size, since merging a batch costs about the same for few votes as for many."""
+    return spark.readStream.schema(VOTE).option("maxBytesPerTrigger", VOTES_PER_BATCH).parquet(stream_path(spark, root, "vote"))
+
+
 def run_batches(stream: DataFrame, checkpoint: str, fn) -> None:
     """Run ``fn(batch_df, batch_id)`` over everything available, then stop."""
     query = (stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
@@ -53,7 +60,7 @@ def stream_alliance_matrix(spark: SparkSession, root: str, work: str | None = No
     """Keep the alliance matrix current as vote files arrive; returns the matrix after all of them."""
     work = work or new_work_dir(spark, "stream-alliance-matrix")
     store = AllianceMatrixStore(spark, f"{work}/matrix")
-    run_batches(read_stream(spark, root, "vote", VOTE), f"{work}/checkpoint", lambda df, bid: store.apply(df, bid))
+    run_batches(read_votes(spark, root), f"{work}/checkpoint", lambda df, bid: store.apply(df, bid))
     return store.value()
 
 
@@ -61,7 +68,7 @@ def stream_vote_tally(spark: SparkSession, root: str, work: str | None = None) -
     """Keep per-resolution ballot counts of distinct vote rows current as vote files arrive."""
     work = work or new_work_dir(spark, "stream-vote-tally")
     store = VoteTallyStore(spark, f"{work}/tally")
-    run_batches(read_stream(spark, root, "vote", VOTE), f"{work}/checkpoint", lambda df, bid: store.apply(df, bid))
+    run_batches(read_votes(spark, root), f"{work}/checkpoint", lambda df, bid: store.apply(df, bid))
     return store.value()
 
 

@@ -118,3 +118,12 @@ def test_stream_record_ingest_parses_only_records_that_the_store_lacks(spark, sf
     stored = scan_table(spark, sf001, "resolution").select(F.col("resolution_name").alias("record_id"))
     assert parsed.join(stored, "record_id", "left_semi").isEmpty()
     assert loaded.select(F.col("resolution_name").alias("record_id")).join(parsed, "record_id", "left_anti").isEmpty() and not loaded.isEmpty()
+
+
+def test_many_small_vote_files_are_one_batch(spark, tmp_dir):
+    """Made-up votes, one in each of 120 files."""
+    votes = spark.createDataFrame([(i, "A", True, False, None) for i in range(120)], VOTE)
+    votes.repartitionByRange(120, "resolution_id").write.option("maxRecordsPerFile", 1).parquet(f"{tmp_dir}/vote")
+    got = sj.stream_vote_tally(spark, tmp_dir, f"{tmp_dir}/work")
+    assert rows(got) == rows(resolution_tally(votes))
+    assert VoteTallyStore(spark, f"{tmp_dir}/work/tally").committed() == [0]
