apply_country_renames: gather votes under current names only once

Symptom: Renaming a few countries shuffled nearly the whole vote table again and again; a 3 MB table of 5.9 million votes caused 774 MB of shuffle.
Evidence: Votes under a current name were grouped by resolution and country, then joined with the groups, and all of that ran once each for the new table, the quarantine and the report.
Fix: These votes are shuffled once, compared in a window over resolution and country, and stored; all three results read the stored rows.
Effect: at 1 GB of input CPU 1626 -> 882 s, shuffle 8.31 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.38 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 872 -> 369 MB; at 6 GB of input CPU 8330 -> 4109 s, shuffle 49.72 -> 8.53 GB, spill 14.02 -> 0.00 GB, read 1.51 -> 2.57 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 1007 -> 336 MB; with hot keys, at 1 GB of input CPU 1703 -> 842 s, shuffle 7.28 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.40 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 872 -> 369 MB.

@@ -100,19 +100,21 @@ def rename_countries(vote: DataFrame, renames: DataFrame) -> tuple[DataFrame, Da
     targets = changes.select(F.col("new_country").alias("country")).distinct().withColumn("target", F.lit(True))
     renamed = (vote.join(changes, F.col("country") == F.col("old_country"), "left")
                .withColumn("country", F.coalesce("new_country", "country")).drop("new_country").join(targets, "country", "left"))
-    key = ["resolution_id", "country"]
-    # Only rows under a current name can meet a renamed row; all others pass without a shuffle.
-    groups = renamed.where("target").groupBy(*key, "yes", "no", "absent").agg(F.count("old_country").alias("n")) \
-        .groupBy(*key).agg((F.sum("n") > 0).alias("touched"), (F.count(F.lit(1)) > 1).alias("differs"))
-    touched = groups.where("touched").select(*key, "differs")
-    marked = renamed.where("target").join(touched, key, "left")
     columns = vote.columns
-    kept = (renamed.where("target is null").select(*columns)
-            .unionByName(marked.where("differs is null").select(*columns))
-            .unionByName(marked.where("not differs").select(*columns).distinct()))
-    quarantine = marked.where("differs").select("old_country", *columns)
-    report = marked.where("old_country is not null").groupBy("old_country", F.col("country").alias("new_country")).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_distinct(F.when(F.col("differs"), F.col("resolution_id"))).alias("n_conflicts"))
+    # Only rows under a current name can meet a renamed row; all others pass without a shuffle.
+    # Those that can are shuffled once and stored, as all three results read them.
+    ranked = Window.partitionBy("resolution_id", "country").orderBy("old_country")
+    together = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    said = F.struct("yes", "no", "absent")
+    met = stored(renamed.where("target").select(
+        "old_country", *columns, F.row_number().over(ranked).alias("n"),
+        (F.col("resolution_id").isNotNull() & (F.count("old_country").over(together) > 0)).alias("touched"),
+        (~F.min(said).over(together).eqNullSafe(F.max(said).over(together))).alias("differs")), "met-votes")
+    kept = renamed.where("target is null").select(*columns).unionByName(
+        met.where("not touched or (not differs and n = 1)").select(*columns))
+    quarantine = met.where("touched and differs").select("old_country", *columns)
+    report = met.where("old_country is not null").groupBy("old_country", F.col("country").alias("new_country")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct(F.when(F.expr("touched and differs"), F.col("resolution_id"))).alias("n_conflicts"))
     return report, kept, quarantine
 
 

@@ -62,6 +62,24 @@ def test_renamed_rows_merge_when_equal_and_leave_when_not(spark):
     assert sorted(r.resolution_id for r in quarantine.collect()) == [2, 2]
 
 
+def test_renamed_rows_without_a_resolution_stay_as_they_are(spark):
+    """Made-up votes: rows without a resolution never meet; those of resolution 1 differ in a flag that one of them lacks."""
+    vote = spark.createDataFrame([(None, "old", True, False, None), (None, "old", True, False, None), (None, "new", False, True, None), (None, None, True, False, None),
+                                  (1, "old", True, False, None), (1, "new", True, False, False), (1, "new", True, False, False)], tb.VOTE)
+    report, kept, quarantine = cu.rename_countries(vote, spark.createDataFrame([("old", "new")], "old_country string, new_country string"))
+    assert rows(report) == [("old", "new", 3, 1)]
+    assert sorted((str(r.country), r.yes) for r in kept.collect()) == [("None", True), ("new", False), ("new", True), ("new", True)]
+    assert rows(quarantine) == [("old", 1, "new", True, False, None), (None, 1, "new", True, False, False), (None, 1, "new", True, False, False)]
+
+
+def test_votes_are_gathered_once_for_all_results_of_a_rename(spark, sf001):
+    vote = tb.scan_table(spark, sf001, "vote")
+    name = vote.where("country is not null").first().country
+    renames = spark.range(1).selectExpr("'no such name' as old_country", f"'{name}' as new_country")
+    for result in cu.rename_countries(vote, renames)[1:]:
+        assert "hashpartitioning(resolution_id" not in result._jdf.queryExecution().executedPlan().toString()
+
+
 def test_merged_store_keeps_the_first_and_adds_each_missing_name_once(spark, tmp_dir):
     day = dt.date(2001, 2, 3)
     first = store(spark, [(1, "a")], [(1, "t", 1, "r1", day), (2, "t", 7, "r2", day)], [(1, "X", True, False, None), (8, "X", True, False, None)])
